@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carewatch.config import Params
 from carewatch.plans import metrics as M
+from carewatch.plans import reports as R
 from carewatch.sources.tables import Tables
 
 
@@ -99,3 +100,101 @@ def nurse_opt_outs(spark: SparkSession, location: str, as_of=None, days=None) ->
 def nurse_opt_out_reasons(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
     """Nurse opt-outs per reason, given as code or exact label."""
     return M.nurse_opt_out_reasons(*_ctx(spark, location, as_of, days))
+
+
+# Reports over the stored facts ------------------------------------------------------------------
+
+def targets_by_subdistrict(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Registrations against targets per province, district and sub-district, with total rows."""
+    return R.targets_by_subdistrict(*_ctx(spark, location, as_of, None))
+
+
+def targets_by_facility(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
+    """Registrations against targets per district, sub-district and facility under one province."""
+    t, p = _ctx(spark, location, as_of, None)
+    return R.targets_by_facility(t, p, root=root)
+
+
+def display_achievement_table(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """The sub-district target table as display text in tree order."""
+    return R.display_achievement_table(*_ctx(spark, location, as_of, None))
+
+
+def gestation_national(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Gestation bands, shares and warnings for depths 1-3, with the national grouped median."""
+    return R.gestation_national(*_ctx(spark, location, as_of, None))
+
+
+def gestation_drilldown(spark: SparkSession, location: str, as_of=None, root: int | None = None,
+                        hide_zero: bool = True) -> DataFrame:
+    """Gestation bands for the units below a province, with that province's grouped median."""
+    t, p = _ctx(spark, location, as_of, None)
+    return R.gestation_drilldown(t, p, root=root, hide_zero=hide_zero)
+
+
+def helpdesk_satisfaction(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Compliments, complaints, satisfaction and a warning for depths 1-3."""
+    return R.helpdesk_satisfaction(*_ctx(spark, location, as_of, None))
+
+
+def nurse_national(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Nurse registrations by tier for depths 1-3 with shares of the national value."""
+    return R.nurse_national(*_ctx(spark, location, as_of, None))
+
+
+def nurse_drilldown(spark: SparkSession, location: str, as_of=None, hide_zero: bool = True) -> DataFrame:
+    """Provincial and facility nurse registrations for depths 2-5 with shares of the parent."""
+    t, p = _ctx(spark, location, as_of, None)
+    return R.nurse_drilldown(t, p, hide_zero=hide_zero)
+
+
+def conversion_funnel(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """National conversion funnel by channel and lag band."""
+    return R.conversion_funnel(*_ctx(spark, location, as_of, None))
+
+
+def monthly_targets(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
+    """Registrations and target for each of the last twelve months below a root."""
+    t, p = _ctx(spark, location, as_of, None)
+    return R.monthly_targets(t, p, root=root)
+
+
+def child_achievement(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
+    """Last month's registrations, target and achievement per child of a root."""
+    t, p = _ctx(spark, location, as_of, None)
+    return R.child_achievement(t, p, root=root)
+
+
+def hierarchy_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Own and subtree totals of every stored series at every unit."""
+    return R.hierarchy_rollup(Tables(spark, location))
+
+
+def metric_slice(spark: SparkSession, location: str) -> DataFrame:
+    """Stored facts of some metrics in a subtree and months, summed by month and unit."""
+    return R.metric_slice(Tables(spark, location))
+
+
+def registration_share_of_total(spark: SparkSession, location: str) -> DataFrame:
+    """Each province's registrations as a percentage of all provinces."""
+    return R.registration_share_of_total(Tables(spark, location))
+
+
+def rating_satisfaction_by_province(spark: SparkSession, location: str) -> DataFrame:
+    """Satisfied share per rating question and province."""
+    return R.rating_satisfaction_by_province(Tables(spark, location))
+
+
+def opt_out_reason_shares(spark: SparkSession, location: str) -> DataFrame:
+    """Each opt-out reason's share per province."""
+    return R.opt_out_reason_shares(Tables(spark, location))
+
+
+def conversion_rate_by_province(spark: SparkSession, location: str) -> DataFrame:
+    """Subscriptions, conversions and rate per province, channel and year."""
+    return R.conversion_rate_by_province(Tables(spark, location))
+
+
+def registrations_year_pivot(spark: SparkSession, location: str) -> DataFrame:
+    """Stored registrations per province, one column per year."""
+    return R.registrations_year_pivot(Tables(spark, location))

@@ -85,6 +85,13 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.location, name)
         return self._cache[name]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A DataFrame built once from these tables (for example the org paths) and reused."""
+        key = f"derived:{name}"
+        if key not in self._cache:
+            self._cache[key] = build(self)
+        return self._cache[key]
+
     def override(self, name: str, df: DataFrame) -> "Tables":
         """Use ``df`` in place of the stored table (for example a freshly merged store)."""
         self._cache[name] = df
