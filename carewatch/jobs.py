@@ -9,11 +9,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carewatch import config as C
 from carewatch.config import Params
+from carewatch.plans import event_reports as E
 from carewatch.plans import metrics as M
+from carewatch.plans import overviews as O
+from carewatch.plans import quality as Q
+from carewatch.plans import refresh as RF
 from carewatch.plans import reports as R
-from carewatch.sources.tables import Tables
+from carewatch.session import scratch_path
+from carewatch.sources import exports as X
+from carewatch.sources import grids as G
+from carewatch.sources import ingest as I
+from carewatch.sources import store as S
+from carewatch.sources.tables import Tables, table_path
+from carewatch.streaming import events as ST
 
 
 def _ctx(spark: SparkSession, location: str, as_of: dt.date | None, days: int | None):
@@ -198,3 +210,246 @@ def conversion_rate_by_province(spark: SparkSession, location: str) -> DataFrame
 def registrations_year_pivot(spark: SparkSession, location: str) -> DataFrame:
     """Stored registrations per province, one column per year."""
     return R.registrations_year_pivot(Tables(spark, location))
+
+
+# Overviews, event reports and data quality ------------------------------------------------------
+
+def national_overview(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """One-row national summary of cumulative totals and the latest data date."""
+    return O.national_overview(*_ctx(spark, location, as_of, None))
+
+
+def nurse_overview(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """One-row nurse summary over the last five years."""
+    return O.nurse_overview(*_ctx(spark, location, as_of, None))
+
+
+def data_freshness(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Latest day with data before ``as_of`` per stage."""
+    return O.data_freshness(*_ctx(spark, location, as_of, None))
+
+
+def unique_phones(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct phone numbers overall and per programme."""
+    return O.unique_phones(Tables(spark, location))
+
+
+def active_facilities(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Facilities by month of first registration, and cumulatively."""
+    return O.active_facilities(*_ctx(spark, location, as_of, None))
+
+
+def report_months(spark: SparkSession, location: str, as_of=None, include_current: bool = False) -> DataFrame:
+    """Report months from the report start to the month before ``as_of``."""
+    t, p = _ctx(spark, location, as_of, None)
+    return O.report_months(t, p, include_current=include_current)
+
+
+def helpdesk_listing(spark: SparkSession, location: str, as_of=None, kind: str = "compliment") -> DataFrame:
+    """Numbered listing of helpdesk events of a kind with response days."""
+    t, p = _ctx(spark, location, as_of, None)
+    return E.helpdesk_listing(t, p, kind=kind)
+
+
+def complaints_pivot(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Complaints of the last twelve months by province, district, year and month."""
+    return E.complaints_pivot(*_ctx(spark, location, as_of, None))
+
+
+def feedback_trend(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Compliment and complaint events per month over the last six months."""
+    return E.feedback_trend(*_ctx(spark, location, as_of, None))
+
+
+def complaints_by_unit(spark: SparkSession, location: str, as_of=None, level: int = 2) -> DataFrame:
+    """Complaint events per month and unit at a level over the last six months."""
+    t, p = _ctx(spark, location, as_of, None)
+    return E.complaints_by_unit(t, p, level=level)
+
+
+def event_ancestry(spark: SparkSession, location: str) -> DataFrame:
+    """Helpdesk events with the names of their unit's ancestors."""
+    return E.event_ancestry(Tables(spark, location))
+
+
+def event_counts_by_field(spark: SparkSession, location: str, stage: str = "helpdesk",
+                          field: str = "helpdesk_category") -> DataFrame:
+    """Events of a stage by month, unit and field value."""
+    return E.event_counts_by_field(Tables(spark, location), stage=stage, field=field)
+
+
+def stage_counts_by_province_month(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly event counts per stage and province, dense."""
+    return E.stage_counts_by_province_month(Tables(spark, location))
+
+
+def response_time_by_province(spark: SparkSession, location: str) -> DataFrame:
+    """Answered share and mean response days per province and month."""
+    return E.response_time_by_province(Tables(spark, location))
+
+
+def approx_response_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of response days per province."""
+    return E.approx_response_quantiles(Tables(spark, location))
+
+
+def approx_active_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct enrollments with events per province and month."""
+    return E.approx_active_enrollments(Tables(spark, location))
+
+
+def late_event_report(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+    """Events received too late for the window refresh, per stage and month."""
+    return E.late_event_report(Tables(spark, location), days=days)
+
+
+def field_completeness(spark: SparkSession, location: str) -> DataFrame:
+    """Events of each stage with and without each field."""
+    return Q.field_completeness(Tables(spark, location))
+
+
+def never_registered_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments with CHW or public events that never registered."""
+    return Q.never_registered_enrollments(Tables(spark, location))
+
+
+def invalid_field_values(spark: SparkSession, location: str) -> DataFrame:
+    """Unusable field values by field and reason."""
+    return Q.invalid_field_values(Tables(spark, location))
+
+
+def conflicting_event_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Events holding one field in several rows."""
+    return Q.conflicting_event_fields(Tables(spark, location))
+
+
+def orphan_events(spark: SparkSession, location: str) -> DataFrame:
+    """Events without enrollment, person, unit or time, per stage."""
+    return Q.orphan_events(Tables(spark, location))
+
+
+def dedupe_program_events(spark: SparkSession, location: str, conflicts_path: str | None = None) -> DataFrame:
+    """One row per event with its copy count; disagreeing copies are written to a side table."""
+    deduped, conflicts = Q.dedupe_program_events(Tables(spark, location).program_events)
+    conflicts.write.mode("errorifexists").parquet(conflicts_path or scratch_path(spark, "event-conflicts"))
+    return deduped
+
+
+# Store, refresh and sources ---------------------------------------------------------------------
+
+def _working_store(spark: SparkSession, t: Tables, store: str | None) -> str:
+    """The store to merge into: the given one, or a new store made from the extracted facts."""
+    if store is not None:
+        return store
+    return S.init_store(t.metric_values, scratch_path(spark, "store"))
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
+def refresh_metrics(spark: SparkSession, location: str, as_of=None, days=None, store: str | None = None,
+                    run_ts: dt.datetime | None = None) -> DataFrame:
+    """Recount every series over the window, merge into the store and return the audit log."""
+    t, p = _ctx(spark, location, as_of, days)
+    return RF.refresh(t, p, _working_store(spark, t, store), run_ts or _now())
+
+
+def restate_signups(spark: SparkSession, location: str, as_of=None, days=None, store: str | None = None,
+                    run_ts: dt.datetime | None = None) -> DataFrame:
+    """Recount the window's daily signups, merge them and return their audit rows."""
+    t, p = _ctx(spark, location, as_of, days)
+    return RF.restate_signups(t, p, _working_store(spark, t, store), run_ts or _now())
+
+
+def merged_signup_store(spark: SparkSession, location: str, as_of=None, days=None, store: str | None = None,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
+    """The store after merging the window's daily signups."""
+    t, p = _ctx(spark, location, as_of, days)
+    path = _working_store(spark, t, store)
+    RF.restate_signups(t, p, path, run_ts or _now())
+    return S.read_store(spark, path).select(
+        "metric", "category", "period_type", "period_start", "org_unit_id", "value", "stored_by", "followup", "deleted")
+
+
+def purge_opt_out_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """The store without any opt-out series, written as a new store version."""
+    t = Tables(spark, location)
+    return RF.purge(t, t.metric_values, target or scratch_path(spark, "purged-store"))
+
+
+def backfill_signups(spark: SparkSession, location: str, as_of=None, target: str | None = None,
+                     run_ts: dt.datetime | None = None) -> DataFrame:
+    """Full-history recount of daily signups; the store with those series replaced is written to ``target``."""
+    t, p = _ctx(spark, location, as_of, None)
+    return RF.backfill_signups(t, p, t.metric_values, target or scratch_path(spark, "backfilled-store"),
+                              run_ts or _now())
+
+
+def stale_signup_facts(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Stored daily signup counts that a full recount contradicts."""
+    return RF.stale_signup_facts(*_ctx(spark, location, as_of, None))
+
+
+def resolve_fact_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Stored facts with catalog and calendar ids."""
+    return RF.resolve_fact_keys(Tables(spark, location))
+
+
+def store_series_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each series the store holds."""
+    return RF.store_series_coverage(Tables(spark, location))
+
+
+def monthly_regrain(spark: SparkSession, location: str) -> DataFrame:
+    """Stored daily facts re-aggregated by month and year."""
+    return RF.monthly_regrain(Tables(spark, location))
+
+
+def read_exported_grids(spark: SparkSession, location: str, mismatches_path: str | None = None) -> DataFrame:
+    """Exported result grids as one named cell per row and header; height mismatches go to a side table."""
+    grids = Tables(spark, location).exported_grids
+    G.height_mismatches(grids).write.mode("errorifexists").parquet(
+        mismatches_path or scratch_path(spark, "grid-height-mismatches"))
+    return G.grid_cells(grids)
+
+
+def export_registrations(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Registration events with due and birth dates, also written as CSV and JSON."""
+    t = Tables(spark, location)
+    extract = X.registrations_extract(t.program_events, t.event_values)
+    X.write_extract(extract, out or scratch_path(spark, "registrations-extract"))
+    return extract
+
+
+def ingest_program_data(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Validated canonical copies of the extracts with quarantined key breakers, and the counts."""
+    return I.ingest(spark, location, out or scratch_path(spark, "canonical"))
+
+
+def streaming_event_ingest(spark: SparkSession, location: str, canonical: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Read the events as a stream and append each event once to a month-partitioned canonical table."""
+    canonical = canonical or scratch_path(spark, "canonical-events")
+    query = ST.start_event_ingest(ST.event_stream(spark, table_path(location, "program_events")), canonical,
+                                  checkpoint or scratch_path(spark, "ingest-checkpoint"))
+    query.awaitTermination()
+    return ST.read_canonical(spark, canonical).select(*ST.EVENT_COLS)
+
+
+def streaming_daily_signups(spark: SparkSession, location: str, store: str | None = None,
+                            canonical: str | None = None, checkpoint: str | None = None,
+                            run_ts: dt.datetime | None = None) -> DataFrame:
+    """Daily signup counts kept current from the event stream; returns the counted series."""
+    t = Tables(spark, location)
+    store = store or scratch_path(spark, "stream-store")
+    series = RF.catalog_series(t, [RF.SIGNUP_FAMILY])
+    query = ST.start_daily_signups(
+        ST.event_stream(spark, table_path(location, "program_events")), t.enrollments,
+        canonical or scratch_path(spark, "stream-events"), store, series,
+        checkpoint or scratch_path(spark, "signups-checkpoint"), run_ts or _now())
+    query.awaitTermination()
+    return (S.read_store(spark, store)
+            .filter(F.col("metric").isin(list(C.SIGNUP_METRICS.values())) & (F.col("period_type") == C.DAY))
+            .select("metric", "category", "period_type", "period_start", "org_unit_id",
+                    F.col("value").cast("bigint").alias("value")))

@@ -28,13 +28,13 @@ def _stage_metric(mapping: dict[str, str]):
     return decode(F.col("stage"), mapping)
 
 
-def signups(t: Tables, p: Params, start: dt.date | None = None) -> DataFrame:
+def signups(t: Tables, p: Params, full_history: bool = False) -> DataFrame:
     """Registrations, CHW identifications and public subscriptions per unit and day.
 
-    Counts distinct events whose enrollment exists, with ``start <= event_ts < as_of``
-    (``start`` defaults to the window start; pass it explicitly for a full-history recount).
+    Counts distinct events whose enrollment exists, with ``as_of - days <= event_ts < as_of``, or
+    every event before ``as_of`` with ``full_history``.
     """
-    lower = p.window_start if start is None else start
+    lower = None if full_history else p.window_start
     ev = distinct_events(t.program_events, C.SIGNUP_METRICS, lower, p.as_of,
                          cols=("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts"))
     ev = with_enrollment(ev, t.enrollments)
