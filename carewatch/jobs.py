@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carewatch import config as C
 from carewatch.config import Params
+from carewatch.operators.hierarchy import org_paths
 from carewatch.plans import event_reports as E
 from carewatch.plans import metrics as M
 from carewatch.plans import overviews as O
@@ -453,3 +454,8 @@ def streaming_daily_signups(spark: SparkSession, location: str, store: str | Non
             .filter(F.col("metric").isin(list(C.SIGNUP_METRICS.values())) & (F.col("period_type") == C.DAY))
             .select("metric", "category", "period_type", "period_start", "org_unit_id",
                     F.col("value").cast("bigint").alias("value")))
+
+
+def org_unit_paths(spark: SparkSession, location: str) -> DataFrame:
+    """Depth, root-to-unit path and l1..l5 of every unit, rebuilt from parent links."""
+    return org_paths(Tables(spark, location).org_units)
