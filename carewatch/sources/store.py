@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carewatch.functions.values import stored_number
-from carewatch.session import scratch_path
+from carewatch.session import path_exists, scratch_path
 from carewatch.sources.tables import SCHEMAS, STORE_KEY
 
 MONTH_COL = "period_month"
@@ -98,13 +98,18 @@ def audit(classified: DataFrame, series: DataFrame, run_ts: dt.datetime) -> Data
 
 def merge(spark: SparkSession, path: str, tally: DataFrame, series: DataFrame, run_ts: dt.datetime,
           stored_by: str = "refresh") -> DataFrame:
-    """Merge a tally into the store at ``path`` and return the audit (already materialised).
+    """Merge a tally into the store at ``path`` (created by the first merge) and return the audit.
+
+    The audit is materialised before the store is written.
 
     ``series`` lists the (metric, category) pairs the tally covers, for zero rows in the audit.
     """
     staged_tally = tally.checkpoint(eager=True)
     months = [r[0] for r in staged_tally.select(F.trunc("period_start", "month")).distinct().collect()]
-    existing = read_store(spark, path, months)
+    if path_exists(spark, path):
+        existing = read_store(spark, path, months)
+    else:
+        existing = spark.createDataFrame([], SCHEMAS["metric_values"])
     staging = scratch_path(spark, "merge")
     (_with_month(classify(existing, staged_tally, run_ts, stored_by))
      .write.mode("errorifexists").partitionBy(MONTH_COL).parquet(staging))

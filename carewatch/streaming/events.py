@@ -102,8 +102,6 @@ def start_daily_signups(stream: DataFrame, enrollments: DataFrame, canonical: st
         if days.limit(1).count() == 0:
             return
         tally = recount_days(spark, canonical, enrollments, days)
-        if not path_exists(spark, store_path):
-            S.write_store(spark.createDataFrame([], S.STORE_SCHEMA).select(*S.STORE_COLS), store_path)
         S.merge(spark, store_path, tally, series, run_ts)
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
