@@ -20,17 +20,22 @@ EVENT_COLS = ("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts")
 
 def distinct_events(events: DataFrame, stages: Iterable[str] | None = None,
                     start: dt.date | None = None, end: dt.date | None = None,
-                    cols: Iterable[str] = EVENT_COLS, require_time: bool = False) -> DataFrame:
+                    cols: Iterable[str] = EVENT_COLS, require_time: bool = False,
+                    unique: bool = False) -> DataFrame:
     """One row per event of the given stages, optionally within ``start <= event_ts < end``.
 
-    With a bound, or ``require_time``, events without a time are dropped. Adds ``day``.
+    With a bound, or ``require_time``, events without a time are dropped. Adds ``day``. Copies of
+    an event are identical, so filtering before de-duplication gives the same rows and lets the
+    filters reach the scan. ``unique`` says the input holds each event once already.
     """
     df = events
     if stages is not None:
         df = df.filter(F.col("stage").isin(list(stages)))
     if start is not None or end is not None or require_time:
         df = df.filter(in_window("event_ts", start, end))
-    df = df.select(*cols).dropDuplicates(["event_id"])
+    df = df.select(*cols)
+    if not unique:
+        df = df.dropDuplicates(["event_id"])
     if "event_ts" in cols:
         df = df.withColumn("day", day_of("event_ts"))
     return df

@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewatch.session import checkpoint_dir
+
 MAX_LEVELS = 5
 
 
@@ -23,15 +25,18 @@ def org_paths(org_units: DataFrame) -> DataFrame:
     The chain is followed one parent per step until every unit has reached the root, met a
     parent missing from the table, or come back to a unit already on its chain. Units whose chain
     never reaches the root get null depth, path and levels. The number of steps equals the depth
-    of the tree; each step is a join of the unresolved units with the (small) unit table.
+    of the tree; each step is a join of the unresolved units with the (small) unit table. The
+    result is checkpointed to the shared checkpoint folder and the step frames are released.
     """
     units = org_units.select("org_unit_id", "parent_id").dropDuplicates(["org_unit_id"])
     parents = units.select(F.col("org_unit_id").alias("__pid"), F.col("parent_id").alias("__next"))
     frontier = units.select("org_unit_id", F.array("org_unit_id").alias("up"),
                             F.col("parent_id").alias("cursor"))
-    finished = []
+    finished, persisted = [], []
+    checkpoint_dir(org_units.sparkSession)
     while True:
         frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(frontier)
         finished.append(frontier.filter(F.col("cursor").isNull())
                         .select("org_unit_id", "up"))
         active = frontier.filter(F.col("cursor").isNotNull())
@@ -49,19 +54,15 @@ def org_paths(org_units: DataFrame) -> DataFrame:
         resolved = resolved.unionByName(part)
     path = F.reverse("up")
     depth = F.size(path)
-    return resolved.select(
+    out = resolved.select(
         "org_unit_id",
         F.when(path.isNotNull(), depth).cast("int").alias("depth"),
         path.alias("path"),
         *[F.when(depth >= i, F.element_at(path, i)).alias(f"l{i}") for i in range(1, MAX_LEVELS + 1)],
-    )
-
-
-def unit_tree(org_units: DataFrame) -> DataFrame:
-    """Paths joined with each unit's name and flags; the working dimension of the reports."""
-    attrs = org_units.select("org_unit_id", "name", "parent_id", "is_unallocated").dropDuplicates(
-        ["org_unit_id"])
-    return org_paths(org_units).join(attrs, "org_unit_id", "inner")
+    ).checkpoint(eager=True)
+    for frame in persisted:
+        frame.unpersist()
+    return out
 
 
 def ancestors(paths: DataFrame) -> DataFrame:

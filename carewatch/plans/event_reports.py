@@ -15,8 +15,7 @@ from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
                                        response_days)
-from carewatch.operators.events import (contains_ci, distinct_events, events_with_value_matching,
-                                        single_values)
+from carewatch.operators.events import contains_ci, events_with_value_matching, single_values
 from carewatch.operators.ordering import number_rows
 from carewatch.plans.reports import tree_of
 from carewatch.sources.tables import Tables
@@ -43,7 +42,7 @@ def _kind_events(t: Tables, word: str) -> DataFrame:
 
 
 def _helpdesk(t: Tables, start: dt.date | None, end: dt.date | None, require_time: bool = True) -> DataFrame:
-    return distinct_events(t.program_events, [C.HELPDESK], start, end, require_time=require_time,
+    return t.events([C.HELPDESK], start, end, require_time=require_time,
                            cols=("event_id", "org_unit_id", "event_ts"))
 
 
@@ -123,7 +122,7 @@ def event_ancestry(t: Tables) -> DataFrame:
 
 def event_counts_by_field(t: Tables, stage: str = C.HELPDESK, field: str = "helpdesk_category") -> DataFrame:
     """Events of a stage per month, unit and value of one field (null for events without it)."""
-    ev = distinct_events(t.program_events, [stage], require_time=True, cols=("event_id", "org_unit_id", "event_ts"))
+    ev = t.events([stage], require_time=True, cols=("event_id", "org_unit_id", "event_ts"))
     vals = t.event_values.filter(F.col("field") == field).select("event_id", "value").distinct()
     return (ev.join(vals, "event_id", "left")
             .groupBy(F.trunc("day", "month").alias("month"), "org_unit_id", "value")
@@ -139,7 +138,7 @@ def stage_counts_by_province_month(t: Tables, first: dt.date = dt.date(2019, 1,
                                    stages=(C.REGISTRATION, C.CHW_IDENTIFICATION, C.PUBLIC_SUBSCRIPTION,
                                            C.OPT_OUT, C.HELPDESK)) -> DataFrame:
     """Events per province, stage and month, dense over every depth-2 unit, stage and month."""
-    ev = distinct_events(t.program_events, stages, first, add_months(first, months),
+    ev = t.events(stages, first, add_months(first, months),
                          cols=("event_id", "stage", "org_unit_id", "event_ts"))
     per_unit = ev.groupBy("org_unit_id", "stage", F.trunc("day", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     counts = (per_unit.join(_province_of(t), "org_unit_id", "inner")
@@ -192,7 +191,7 @@ def approx_active_enrollments(t: Tables, rsd: float = 0.01) -> DataFrame:
 
 def late_event_report(t: Tables, days: int = 30) -> DataFrame:
     """Per stage and month: events, events received more than ``days`` days late, and the largest delay."""
-    ev = distinct_events(t.program_events, None, require_time=True,
+    ev = t.events(None, require_time=True,
                          cols=("event_id", "stage", "event_ts", "created_ts"))
     delay = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("created_ts"))
     whole_days = F.floor(delay / F.lit(86_400_000_000))

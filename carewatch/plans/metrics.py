@@ -16,11 +16,11 @@ from carewatch import config as C
 from carewatch.config import Params, series_name
 from carewatch.functions.dates import month_index, offset_in_month, parse_iso_date, in_window
 from carewatch.functions.values import NUMBER, decode, stored_number
-from carewatch.operators.events import (distinct_events, single_values, with_enrollment,
+from carewatch.operators.events import (single_values, with_enrollment,
                                         with_person)
-from carewatch.operators.hierarchy import org_paths
 from carewatch.operators.pairs import lag_threshold_counts, per_enrollment_counts
 from carewatch.operators.tally import daily_tally, stack
+from carewatch.plans.tree import unit_paths
 from carewatch.sources.tables import Tables
 
 
@@ -35,19 +35,22 @@ def signups(t: Tables, p: Params, full_history: bool = False) -> DataFrame:
     every event before ``as_of`` with ``full_history``.
     """
     lower = None if full_history else p.window_start
-    ev = distinct_events(t.program_events, C.SIGNUP_METRICS, lower, p.as_of,
-                         cols=("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts"))
-    ev = with_enrollment(ev, t.enrollments)
-    return daily_tally(ev, _stage_metric(C.SIGNUP_METRICS))
+    ev = t.events(C.SIGNUP_METRICS, lower, p.as_of,
+                  cols=("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts"))
+    # Counted per enrollment first: an enrollment with many events is one row per unit and day
+    # before it meets the enrollment table.
+    per_enrollment = ev.groupBy("enrollment_id", "stage", "org_unit_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    kept = with_enrollment(per_enrollment, t.enrollments)
+    return daily_tally(kept, _stage_metric(C.SIGNUP_METRICS), weight=F.col("n"))
 
 
 def _registrations_in_window(t: Tables, p: Params) -> DataFrame:
-    return distinct_events(t.program_events, [C.REGISTRATION], p.window_start, p.as_of,
+    return t.events([C.REGISTRATION], p.window_start, p.as_of,
                            cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
 
 
 def _subscriptions(t: Tables) -> DataFrame:
-    return (distinct_events(t.program_events, C.CHANNELS, require_time=True,
+    return (t.events(C.CHANNELS, require_time=True,
                             cols=("event_id", "enrollment_id", "stage", "event_ts"))
             .select("enrollment_id", decode(F.col("stage"), C.CHANNELS).alias("channel"), "event_ts"))
 
@@ -110,7 +113,7 @@ def conversion_lags(t: Tables, p: Params) -> DataFrame:
 
 
 def _registrations_with(t: Tables, p: Params, fld: str, start: dt.date) -> DataFrame:
-    ev = distinct_events(t.program_events, [C.REGISTRATION], start, p.as_of,
+    ev = t.events([C.REGISTRATION], start, p.as_of,
                          cols=("event_id", "org_unit_id", "event_ts"))
     vals = single_values(t.event_values, [fld]).select(
         "event_id", parse_iso_date(F.col(fld)).alias("value_date"))
@@ -171,7 +174,7 @@ def antenatal_targets(t: Tables, p: Params, lookback_days: int | None = None) ->
 
 def service_ratings(t: Tables, p: Params) -> DataFrame:
     """Answers per rating question (the metric) and satisfaction level (the category)."""
-    ev = distinct_events(t.program_events, [C.SERVICE_RATING], p.window_start_from(C.MOTHER_START),
+    ev = t.events([C.SERVICE_RATING], p.window_start_from(C.MOTHER_START),
                          p.as_of, cols=("event_id", "org_unit_id", "event_ts"))
     vals = single_values(t.event_values, C.RATING_FIELDS)
     answers = F.array(*[F.struct(F.lit(f).alias("metric"), decode(F.col(f), C.RATING_LEVELS).alias("category"))
@@ -191,7 +194,7 @@ def _reason_codes(fld: str, mapping: dict[str, str], prefix: str, labels_too: bo
 
 
 def _opt_outs_with_reason(t: Tables, p: Params) -> DataFrame:
-    ev = distinct_events(t.program_events, [C.OPT_OUT], p.window_start, p.as_of,
+    ev = t.events([C.OPT_OUT], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     vals = single_values(t.event_values, ["opt_out_reason"])
     return (ev.join(vals, "event_id", "inner")
@@ -230,7 +233,7 @@ def attributed_opt_outs(t: Tables, p: Params) -> DataFrame:
     outs = (_opt_outs_with_reason(t, p)
             .groupBy("enrollment_id", "reason", "day").agg(F.count(F.lit(1)).alias("o")))
     origin_kind = {C.REGISTRATION: "registered", **C.CHANNELS}
-    origins = (distinct_events(t.program_events, origin_kind, cols=("event_id", "enrollment_id", "stage", "org_unit_id"))
+    origins = (t.events(origin_kind, cols=("event_id", "enrollment_id", "stage", "org_unit_id"))
                .select("enrollment_id", "org_unit_id", decode(F.col("stage"), origin_kind).alias("kind")))
     registered = origins.filter(F.col("kind") == "registered").select("enrollment_id").distinct()
     kept = origins.filter(F.col("kind") == "registered").unionByName(
@@ -245,7 +248,7 @@ def attributed_opt_outs(t: Tables, p: Params) -> DataFrame:
 
 def helpdesk_feedback(t: Tables, p: Params) -> DataFrame:
     """Helpdesk compliments and complaints by the lower-cased, untrimmed prefix of their type."""
-    ev = distinct_events(t.program_events, [C.HELPDESK], p.window_start, p.as_of,
+    ev = t.events([C.HELPDESK], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     ev = with_enrollment(ev, t.enrollments)
     kind = F.lower(F.col("helpdesk_type"))
@@ -265,7 +268,7 @@ def first_nurse_registrations(t: Tables, p: Params) -> DataFrame:
     nurse programme start and before ``as_of``. ``min_by`` aggregates partially on the map side,
     so a key shared by many events is reduced before the shuffle.
     """
-    ev = distinct_events(t.program_events, [C.NURSE_REGISTRATION],
+    ev = t.events([C.NURSE_REGISTRATION],
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     ev = with_person(ev, t.enrollments)
     keys = (t.person_attributes.filter((F.col("attribute") == "nurse_key") & F.col("value").isNotNull())
@@ -285,7 +288,7 @@ def nurse_registrations(t: Tables, p: Params) -> DataFrame:
 
 def nurse_registrations_by_tier(t: Tables, p: Params, paths: DataFrame | None = None) -> DataFrame:
     """First nurse registrations at national (depth 1) and facility (depth 5) units."""
-    paths = org_paths(t.org_units) if paths is None else paths
+    paths = unit_paths(t) if paths is None else paths
     regs = first_nurse_registrations(t, p).join(paths.select("org_unit_id", "depth"), "org_unit_id", "inner")
     metric = (F.when(F.col("depth") == 1, F.lit("nurse_registrations_national"))
               .when(F.col("depth") == 5, F.lit("nurse_registrations_facility")))
@@ -294,14 +297,14 @@ def nurse_registrations_by_tier(t: Tables, p: Params, paths: DataFrame | None =
 
 def nurse_registrations_provincial(t: Tables, p: Params, paths: DataFrame | None = None) -> DataFrame:
     """First nurse registrations at depths 2-4, credited to their depth-2 ancestor."""
-    paths = org_paths(t.org_units) if paths is None else paths
+    paths = unit_paths(t) if paths is None else paths
     regs = (first_nurse_registrations(t, p)
             .join(paths.filter(F.col("depth").between(2, 4)).select("org_unit_id", "l2"), "org_unit_id", "inner"))
     return daily_tally(regs, "nurse_registrations_provincial", unit="l2")
 
 
 def _nurse_opt_out_events(t: Tables, p: Params) -> DataFrame:
-    ev = distinct_events(t.program_events, [C.NURSE_OPT_OUT], p.window_start, None,
+    ev = t.events([C.NURSE_OPT_OUT], p.window_start, None,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     return ev
 

@@ -15,7 +15,6 @@ from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import add_months, first_of_month, in_window, month_key, month_name
 from carewatch.functions.values import NUMBER
-from carewatch.operators.events import distinct_events
 from carewatch.operators.ordering import combine_rows
 from carewatch.plans.reports import stored, tree_of
 from carewatch.sources.tables import Tables
@@ -31,7 +30,7 @@ def national_overview(t: Tables, p: Params) -> DataFrame:
     """Cumulative programme totals and the date of the latest registration, as one row."""
     stages = {C.REGISTRATION: "registrations", C.CHW_IDENTIFICATION: "chw_identifications",
               C.PUBLIC_SUBSCRIPTION: "public_subscriptions", C.SERVICE_RATING: "ratings"}
-    ev = distinct_events(t.program_events, stages, C.MOTHER_START, p.as_of,
+    ev = t.events(stages, C.MOTHER_START, p.as_of,
                          cols=("event_id", "stage", "org_unit_id", "event_ts"))
     counts = ev.groupBy().agg(*[F.count_if(F.col("stage") == s).cast("bigint").alias(n) for s, n in stages.items()])
     facilities = tree_of(t).filter(F.col("depth") == 5).select("org_unit_id")
@@ -68,7 +67,7 @@ def nurse_overview(t: Tables, p: Params) -> DataFrame:
 
 def data_freshness(t: Tables, p: Params) -> DataFrame:
     """Per reported stage: latest day before ``as_of`` (or the floor date) and events dated later."""
-    ev = distinct_events(t.program_events, C.REPORTED_STAGES, require_time=True,
+    ev = t.events(C.REPORTED_STAGES, require_time=True,
                          cols=("event_id", "stage", "event_ts"))
     before = F.col("event_ts") < F.lit(p.as_of.isoformat()).cast("timestamp_ntz")
     agg = ev.groupBy("stage").agg(F.max(F.when(before, F.col("day"))).alias("latest_day"),
@@ -100,7 +99,7 @@ def active_facilities(t: Tables, p: Params) -> DataFrame:
 
     The running total is a window over the per-month counts, which hold one row per month.
     """
-    regs = distinct_events(t.program_events, [C.REGISTRATION], None, p.as_of, cols=("event_id", "org_unit_id", "event_ts"))
+    regs = t.events([C.REGISTRATION], None, p.as_of, cols=("event_id", "org_unit_id", "event_ts"))
     first = regs.groupBy("org_unit_id").agg(F.min("day").alias("first_day"))
     facilities = tree_of(t).filter(F.col("depth") == 5).select("org_unit_id")
     per_month = (first.join(facilities, "org_unit_id", "inner")

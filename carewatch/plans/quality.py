@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from carewatch import config as C
 from carewatch.functions.dates import ISO_DATE
-from carewatch.operators.events import distinct_events
 from carewatch.sources.tables import SCHEMAS, Tables
 
 SENTINEL_DATE = "0000-00-00"
@@ -19,7 +18,7 @@ SENTINEL_DATE = "0000-00-00"
 
 def field_completeness(t: Tables) -> DataFrame:
     """Per stage and field it carries: events, with a value, blank only, missing, and held in several rows."""
-    ev = distinct_events(t.program_events, cols=("event_id", "stage"))
+    ev = t.events(cols=("event_id", "stage"))
     per_stage = ev.groupBy("stage").agg(F.count(F.lit(1)).alias("events"))
     filled = F.trim(F.col("value")) != ""
     per_event = (t.event_values.groupBy("event_id", "field")
@@ -38,7 +37,7 @@ def field_completeness(t: Tables) -> DataFrame:
 
 def never_registered_enrollments(t: Tables) -> DataFrame:
     """Enrollments with CHW or public events and no registration at any time."""
-    ev = distinct_events(t.program_events, [C.REGISTRATION, *C.CHANNELS],
+    ev = t.events([C.REGISTRATION, *C.CHANNELS],
                          cols=("event_id", "enrollment_id", "stage", "event_ts"))
     sub = F.col("stage") != C.REGISTRATION
     agg = ev.groupBy("enrollment_id").agg(
@@ -96,7 +95,7 @@ def conflicting_event_fields(t: Tables) -> DataFrame:
 
 def orphan_events(t: Tables) -> DataFrame:
     """Per stage: events without an enrollment, a person, a known unit or a time."""
-    ev = distinct_events(t.program_events, cols=("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts"))
+    ev = t.events(cols=("event_id", "enrollment_id", "stage", "org_unit_id", "event_ts"))
     enr = t.enrollments.select("enrollment_id", "entity_id", F.lit(True).alias("has_enrollment")).dropDuplicates(["enrollment_id"])
     people = t.persons.select("entity_id", F.lit(True).alias("has_person")).dropDuplicates(["entity_id"])
     units = t.org_units.select("org_unit_id", F.lit(True).alias("has_unit")).dropDuplicates(["org_unit_id"])

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.values import stored_number
-from carewatch.operators.hierarchy import org_paths
+from carewatch.operators.events import EVENT_COLS
 from carewatch.operators.tally import stack
 from carewatch.plans import metrics as M
+from carewatch.plans.tree import unit_paths
 from carewatch.sources import store as S
 from carewatch.sources.tables import STORE_KEY, Tables
 
@@ -31,10 +32,23 @@ def catalog_series(t: Tables, families) -> DataFrame:
             .select("metric", "category").distinct())
 
 
+def with_staged_events(t: Tables) -> Tables:
+    """The tables with the event log de-duplicated once into the shared checkpoint folder.
+
+    Families read events in different windows and stages; staging the distinct events once (only
+    the columns the families use) replaces one de-duplication shuffle per family by a single one.
+    The checkpoint is reliable, so a lost executor re-reads it instead of recomputing the shuffle.
+    """
+    if t.unique_events:
+        return t
+    staged = t.program_events.select(*EVENT_COLS).dropDuplicates(["event_id"]).checkpoint(eager=True)
+    return t.copy().with_unique_events(staged)
+
+
 def family_tallies(t: Tables, p: Params, families=None) -> DataFrame:
     """All tallies of the chosen families (default: every refreshed family), stacked."""
     names = list(M.FAMILIES) if families is None else list(families)
-    paths = org_paths(t.org_units)
+    paths = unit_paths(t)
     parts = []
     for name in names:
         fn = M.FAMILIES[name]
@@ -49,6 +63,8 @@ def family_tallies(t: Tables, p: Params, families=None) -> DataFrame:
 def refresh(t: Tables, p: Params, store_path: str, run_ts: dt.datetime, families=None) -> DataFrame:
     """Recount the families over the window, merge into the store and return the audit log."""
     names = list(M.FAMILIES) if families is None else list(families)
+    if len(names) > 1:
+        t = with_staged_events(t)
     tally = family_tallies(t, p, names)
     return S.merge(t.spark, store_path, tally, catalog_series(t, names), run_ts, p.stored_by).orderBy("metric", "category")
 

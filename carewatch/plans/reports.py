@@ -16,17 +16,12 @@ from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import add_months, first_of_month
 from carewatch.functions.values import NUMBER, display_number, percent, stored_number
-from carewatch.operators.hierarchy import ancestors, unit_tree
+from carewatch.operators.analysis import in_periods, pivot_table
+from carewatch.operators.hierarchy import ancestors
+from carewatch.operators.ordering import number_rows
+from carewatch.plans.tree import tree_of
 from carewatch.sources.tables import Tables
 
-TREE = "tree"
-
-
-def tree_of(t: Tables) -> DataFrame:
-    """Units with depth, path, l1..l5, name, parent and unallocated flag (built once per run)."""
-    return t.derived(TREE, lambda tt: unit_tree(tt.org_units))
-
-
 def stored(t: Tables, metrics=None, start: dt.date | None = None, before: dt.date | None = None,
            through: dt.date | None = None) -> DataFrame:
     """Numeric stored facts: (metric, category, period_type, period_start, org_unit_id, num).
@@ -165,20 +160,20 @@ def display_achievement_table(t: Tables, p: Params) -> DataFrame:
     Numbers are rounded half up to one decimal, grouped by thousands, a trailing ``.0`` dropped
     and zero blank; achievement keeps its decimal and gets a ``%``. Order: each province followed
     by its districts, each district by its sub-districts (siblings by id); the unallocated unit
-    after the provinces; the grand total last. The table has one row per unit down to depth 4,
-    so numbering it in one ordered window is bounded by the size of the tree.
+    after the provinces; the grand total last.
     """
     rows = targets_by_subdistrict(t, p)
     tree = tree_of(t).select("org_unit_id", "l2", "l3", "l4", "is_unallocated")
-    keyed = rows.join(tree, "org_unit_id", "left")
-    order = Window.orderBy(
-        F.col("org_unit_id").isNull().asc(),
-        F.coalesce(F.col("is_unallocated"), F.lit(False)).asc(),
-        F.col("l2").asc_nulls_first(), F.col("l3").asc_nulls_first(), F.col("l4").asc_nulls_first())
+    keyed = rows.join(tree, "org_unit_id", "left").select(
+        "*", F.col("org_unit_id").isNull().alias("__total"),
+        F.coalesce(F.col("is_unallocated"), F.lit(False)).alias("__unallocated"))
+    order = [F.col("__total").asc(), F.col("__unallocated").asc(), F.col("l2").asc_nulls_first(),
+             F.col("l3").asc_nulls_first(), F.col("l4").asc_nulls_first()]
+    numbered = number_rows(keyed, order)
     ach = F.when(F.col("achievement").isNotNull(),
                  F.concat(F.format_number(F.round(F.col("achievement").cast(NUMBER), 1), 1), F.lit("%")))
-    return keyed.select(
-        F.row_number().over(order).cast("bigint").alias("row_no"), "org_unit_id",
+    return numbered.select(
+        "row_no", "org_unit_id",
         display_number(F.col("registrations")).alias("registrations"),
         display_number(F.col("prior_year_visits")).alias("prior_year_visits"),
         display_number(F.col("target")).alias("target"),
@@ -411,12 +406,18 @@ def hierarchy_rollup(t: Tables) -> DataFrame:
 
 
 def metric_slice(t: Tables, metrics=("registrations", "compliments"), root: int | None = None,
-                 first_month: dt.date = dt.date(2019, 1, 1), last_month: dt.date = dt.date(2019, 12, 1)) -> DataFrame:
-    """Stored facts of some metrics in a subtree and month range, summed by month and unit."""
+                 first_month: dt.date = dt.date(2019, 1, 1), last_month: dt.date = dt.date(2019, 12, 1),
+                 periods: list[str] | None = None) -> DataFrame:
+    """Stored facts of some metrics in a subtree and month range, summed by month and unit.
+
+    ``periods`` (``yyyy`` or ``yyyyMM`` texts) narrows the range to those periods.
+    """
     root = lowest_province(t) if root is None else root
     inside = tree_of(t).filter(F.array_contains("path", F.lit(root))).select("org_unit_id")
     facts = (stored(t, metrics, start=first_month, before=add_months(last_month, 1))
              .join(inside, "org_unit_id", "left_semi"))
+    if periods is not None:
+        facts = facts.filter(in_periods("period_start", periods))
     return (facts.groupBy("metric", "category", F.trunc("period_start", "month").alias("month"), "org_unit_id")
             .agg(F.sum("num").cast("double").alias("value")))
 
@@ -483,11 +484,11 @@ def conversion_rate_by_province(t: Tables) -> DataFrame:
 
 def registrations_year_pivot(t: Tables, years=range(2014, 2021)) -> DataFrame:
     """Stored registrations per province, one column per year and a total."""
+    years = list(years)
     facts = stored(t, ["registrations"]).withColumn("year", F.year("period_start"))
     sums = _by_province(t, facts, keys=("year",))
-    wide = sums.groupBy("org_unit_id").agg(
-        *[F.sum(F.when(F.col("year") == y, F.col("num"))).cast("double").alias(f"y{y}") for y in years],
-        F.sum("num").alias("all_years"))
-    return (provinces(t).join(wide, "org_unit_id", "left")
-            .select("org_unit_id", "name", *[f"y{y}" for y in years],
+    wide = pivot_table(sums, ["org_unit_id"], "year", years, "num", agg="sum")
+    totals = sums.groupBy("org_unit_id").agg(F.sum("num").alias("all_years"))
+    return (provinces(t).join(wide, "org_unit_id", "left").join(totals, "org_unit_id", "left")
+            .select("org_unit_id", "name", *[F.col(str(y)).cast("double").alias(f"y{y}") for y in years],
                     F.coalesce(F.col("all_years"), F.lit(0)).cast("double").alias("total")))

@@ -18,6 +18,18 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Additional settings for a large cluster (hundreds of executors, tens of terabytes of events):
+# many initial shuffle partitions that adaptive execution coalesces to about 256 MB each, scan
+# splits of the same size, and skew splitting of partitions five times the median.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "carewatch",
                   extra: dict | None = None) -> SparkSession:

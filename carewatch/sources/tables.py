@@ -70,13 +70,18 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
+_SHARED: dict[tuple, DataFrame] = {}
+
+
 class Tables:
     """Lazy access to the extracts of one location; each table is read at most once per instance."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.unique_events = False
         self._cache: dict[str, DataFrame] = {}
+        self._overridden: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -86,13 +91,43 @@ class Tables:
         return self._cache[name]
 
     def derived(self, name: str, build) -> DataFrame:
-        """A DataFrame built once from these tables (for example the org paths) and reused."""
+        """A dimension built once from these tables (for example the org paths) and reused.
+
+        Built from unmodified extracts, it is shared by every ``Tables`` of the same location in
+        the same Spark application, so consecutive jobs do not rebuild it.
+        """
         key = f"derived:{name}"
         if key not in self._cache:
-            self._cache[key] = build(self)
+            shared_key = None if self._overridden else (self.spark.sparkContext.applicationId, self.location, name)
+            if shared_key is not None and shared_key in _SHARED:
+                self._cache[key] = _SHARED[shared_key]
+            else:
+                self._cache[key] = build(self)
+                if shared_key is not None:
+                    _SHARED[shared_key] = self._cache[key]
         return self._cache[key]
 
+    def events(self, stages=None, start=None, end=None, cols=None, require_time: bool = False) -> DataFrame:
+        """Distinct program events of some stages and window (see ``operators.events.distinct_events``)."""
+        from carewatch.operators.events import EVENT_COLS, distinct_events
+        return distinct_events(self.program_events, stages, start, end, cols or EVENT_COLS, require_time,
+                               unique=self.unique_events)
+
+    def copy(self) -> "Tables":
+        other = Tables(self.spark, self.location)
+        other._cache = dict(self._cache)
+        other._overridden = set(self._overridden)
+        other.unique_events = self.unique_events
+        return other
+
+    def with_unique_events(self, events: DataFrame) -> "Tables":
+        """Use ``events``, which holds each event once, as the event table (no de-duplication needed)."""
+        self._cache["program_events"] = events
+        self.unique_events = True
+        return self
+
     def override(self, name: str, df: DataFrame) -> "Tables":
         """Use ``df`` in place of the stored table (for example a freshly merged store)."""
+        self._overridden.add(name)
         self._cache[name] = df
         return self
