@@ -459,3 +459,19 @@ def streaming_daily_signups(spark: SparkSession, location: str, store: str | Non
 def org_unit_paths(spark: SparkSession, location: str) -> DataFrame:
     """Depth, root-to-unit path and l1..l5 of every unit, rebuilt from parent links."""
     return org_paths(Tables(spark, location).org_units)
+
+
+def helpdesk_operator_load(spark: SparkSession, location: str) -> DataFrame:
+    """Helpdesk events, answered events and mean response days per operator and month."""
+    return E.helpdesk_operator_load(Tables(spark, location))
+
+
+def opt_out_lag_bands(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
+    """Opt-outs per unit and month by whole months since the enrollment's first registration."""
+    return E.opt_out_lag_bands(*_ctx(spark, location, as_of, days))
+
+
+def silent_facilities(spark: SparkSession, location: str, as_of=None, months: int = 3) -> DataFrame:
+    """Facilities without registrations in the last whole months, with their last registration."""
+    t, p = _ctx(spark, location, as_of, None)
+    return O.silent_facilities(t, p, months=months)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
-                                       response_days)
+                                       response_days, whole_months)
 from carewatch.operators.events import contains_ci, events_with_value_matching, single_values
 from carewatch.operators.ordering import number_rows
+from carewatch.plans.metrics import opt_outs_with_reason
 from carewatch.plans.reports import tree_of
 from carewatch.sources.tables import Tables
 
@@ -199,3 +200,48 @@ def late_event_report(t: Tables, days: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("events"),
                  F.count_if(delay > F.lit(days * 86_400_000_000)).cast("bigint").alias("late"),
                  F.greatest(F.coalesce(F.max(whole_days), F.lit(0)), F.lit(0)).cast("bigint").alias("max_delay_days")))
+
+
+def helpdesk_operator_load(t: Tables) -> DataFrame:
+    """Per helpdesk operator and month: events, answered events and mean response days.
+
+    The operator is the event's single ``helpdesk_operator`` text (null when absent or given with
+    differing values, a group of its own).
+    """
+    ev = _helpdesk(t, None, None)
+    operator = single_values(t.event_values, ["helpdesk_operator"])
+    rows = (ev.join(operator, "event_id", "left").join(_answered(t), "event_id", "left")
+            .select(F.col("helpdesk_operator").alias("operator"), F.trunc("day", "month").alias("month"),
+                    response_days("event_ts", "response_ts").alias("response_days")))
+    return (rows.groupBy("operator", "month")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("events"),
+                 F.count("response_days").cast("bigint").alias("answered"),
+                 F.avg("response_days").cast("double").alias("mean_days")))
+
+
+OPT_OUT_LAG_BANDS = (("under_3", None), ("3_5", 3), ("6_8", 6), ("9_plus", 9))
+
+
+def opt_out_lag_bands(t: Tables, p: Params) -> DataFrame:
+    """Opt-outs per unit and month, banded by whole months since the enrollment's first registration.
+
+    Opt-outs are those the opt-out series count (window, a single valid reason). The first
+    registration is the earliest timed registration of the enrollment at any date; opt-outs
+    without one fall in ``no_registration``. A registration after the opt-out gives a negative lag
+    and the band ``under_3``. Each enrollment's first registration is one aggregated row before the
+    join, so a heavy enrollment is not repeated.
+    """
+    outs = opt_outs_with_reason(t, p).join(
+        t.events([C.OPT_OUT], p.window_start, p.as_of, cols=("event_id", "event_ts")).select("event_id", "event_ts"),
+        "event_id", "inner")
+    first = (t.events([C.REGISTRATION], require_time=True, cols=("event_id", "enrollment_id", "event_ts"))
+             .groupBy("enrollment_id").agg(F.min("event_ts").alias("first_registration")))
+    lag = whole_months("first_registration", "event_ts")
+    band = None
+    for name, lower in reversed(OPT_OUT_LAG_BANDS):
+        cond = F.lit(True) if lower is None else lag >= lower
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    rows = outs.join(first, "enrollment_id", "left").select(
+        "org_unit_id", F.trunc("day", "month").alias("month"),
+        F.when(F.col("first_registration").isNull(), F.lit("no_registration")).otherwise(band).alias("band"))
+    return rows.groupBy("org_unit_id", "month", "band").agg(F.count(F.lit(1)).cast("bigint").alias("opt_outs"))

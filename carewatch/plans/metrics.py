@@ -193,7 +193,8 @@ def _reason_codes(fld: str, mapping: dict[str, str], prefix: str, labels_too: bo
     return decode(F.col(fld), named)
 
 
-def _opt_outs_with_reason(t: Tables, p: Params) -> DataFrame:
+def opt_outs_with_reason(t: Tables, p: Params) -> DataFrame:
+    """Opt-outs in the window with a single valid reason: (event_id, enrollment_id, org_unit_id, day, reason)."""
     ev = t.events([C.OPT_OUT], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     vals = single_values(t.event_values, ["opt_out_reason"])
@@ -215,7 +216,7 @@ def opt_out_reasons(t: Tables, p: Params, attribute: str | None = None) -> DataF
     if attribute is not None:
         attrs = attrs.filter(F.col("attribute") == attribute)
     per_person = attrs.groupBy("entity_id").agg(F.count(F.lit(1)).alias("w"))
-    ev = with_person(_opt_outs_with_reason(t, p), t.enrollments)
+    ev = with_person(opt_outs_with_reason(t, p), t.enrollments)
     weighted = ev.join(per_person, "entity_id", "inner")
     rows = weighted.select("org_unit_id", "day", "w",
                            F.explode(F.array(F.concat(F.lit("opt_outs_"), F.col("reason")),
@@ -230,7 +231,7 @@ def attributed_opt_outs(t: Tables, p: Params) -> DataFrame:
     time; CHW and public origins count only in enrollments that never registered. Opt-outs per
     (enrollment, reason, day) are joined with origins per (enrollment, kind, unit).
     """
-    outs = (_opt_outs_with_reason(t, p)
+    outs = (opt_outs_with_reason(t, p)
             .groupBy("enrollment_id", "reason", "day").agg(F.count(F.lit(1)).alias("o")))
     origin_kind = {C.REGISTRATION: "registered", **C.CHANNELS}
     origins = (t.events(origin_kind, cols=("event_id", "enrollment_id", "stage", "org_unit_id"))

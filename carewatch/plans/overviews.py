@@ -125,3 +125,22 @@ def report_months(t: Tables, p: Params, start: dt.date = C.REPORT_START, include
     return months.join(periods, "month", "left").select(
         "month", month_key("month").alias("key"), month_name("month").alias("month_name"),
         (F.col("month") == F.lit(current)).alias("partial"), F.col("period_id").cast("bigint"))
+
+
+def silent_facilities(t: Tables, p: Params, months: int = 3) -> DataFrame:
+    """Facilities that registered mothers before but none in the last ``months`` whole months.
+
+    Months are counted back from ``as_of``'s month, which is left out as partial. Returns the
+    facility, its stored name, the day of its last registration before ``as_of`` and the number
+    of whole months since the month of that day.
+    """
+    current = first_of_month(p.as_of)
+    quiet_from = add_months(current, -months)
+    regs = t.events([C.REGISTRATION], None, current, cols=("event_id", "org_unit_id", "event_ts"))
+    last = regs.groupBy("org_unit_id").agg(F.max("day").alias("last_registration"))
+    facilities = tree_of(t).filter(F.col("depth") == 5).select("org_unit_id", "name")
+    return (last.filter(F.col("last_registration") < F.lit(quiet_from))
+            .join(facilities, "org_unit_id", "inner")
+            .select("org_unit_id", "name", "last_registration",
+                    (F.lit(current.year * 12 + current.month) - F.year("last_registration") * 12
+                     - F.month("last_registration") - 1).cast("int").alias("months_silent")))
