@@ -475,3 +475,8 @@ def silent_facilities(spark: SparkSession, location: str, as_of=None, months: in
     """Facilities without registrations in the last whole months, with their last registration."""
     t, p = _ctx(spark, location, as_of, None)
     return O.silent_facilities(t, p, months=months)
+
+
+def rating_response_trend(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
+    """National monthly answers and satisfied share per rating question, from the events."""
+    return E.rating_response_trend(*_ctx(spark, location, as_of, days))

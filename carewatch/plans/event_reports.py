@@ -15,9 +15,10 @@ from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
                                        response_days, whole_months)
+from carewatch.functions.values import percent
 from carewatch.operators.events import contains_ci, events_with_value_matching, single_values
 from carewatch.operators.ordering import number_rows
-from carewatch.plans.metrics import opt_outs_with_reason
+from carewatch.plans.metrics import opt_outs_with_reason, service_ratings
 from carewatch.plans.reports import tree_of
 from carewatch.sources.tables import Tables
 
@@ -245,3 +246,17 @@ def opt_out_lag_bands(t: Tables, p: Params) -> DataFrame:
         "org_unit_id", F.trunc("day", "month").alias("month"),
         F.when(F.col("first_registration").isNull(), F.lit("no_registration")).otherwise(band).alias("band"))
     return rows.groupBy("org_unit_id", "month", "band").agg(F.count(F.lit(1)).cast("bigint").alias("opt_outs"))
+
+
+def rating_response_trend(t: Tables, p: Params) -> DataFrame:
+    """National monthly answers and satisfied share per rating question, recounted from the events.
+
+    Uses the answers the rating series count (window, a single valid answer per question); the
+    daily per-unit counts are summed by month, so the month totals come from partial aggregates.
+    """
+    daily = service_ratings(t, p)
+    satisfied = F.col("category").isin("satisfied", "very_satisfied")
+    agg = daily.groupBy(F.col("metric").alias("question"), F.trunc("period_start", "month").alias("month")).agg(
+        F.sum("value").alias("answers"), F.sum(F.when(satisfied, F.col("value")).otherwise(0)).alias("satisfied"))
+    return agg.select("question", "month", F.col("answers").cast("bigint"), F.col("satisfied").cast("bigint"),
+                      percent(F.col("satisfied"), F.col("answers"), 1, zero_as=0).alias("share"))
