@@ -235,8 +235,10 @@ def gestation_drilldown(t: Tables, p: Params, root: int | None = None, hide_zero
     tree = tree_of(t)
     facts = stored(t, GESTATION_COLUMNS.values(), start=start, before=_report_end(p))
     sums = subtree_sums(facts, tree, GESTATION_COLUMNS)
+    # The root's id read from each unit's own path keeps the median join an equi-join on a column.
+    root_in_path = F.element_at("path", F.array_position("path", F.lit(root)).cast("int"))
     units = (tree.filter(F.col("depth").between(3, 5) & F.array_contains("path", F.lit(root)))
-             .select("org_unit_id", "depth", F.lit(root).cast("bigint").alias("root_id")))
+             .select("org_unit_id", "depth", root_in_path.alias("root_id")))
     roots = sums.filter(F.col("org_unit_id") == F.lit(root))
     out = _gestation_rows(units, sums, roots, "root_id")
     if hide_zero:
