@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,50 +18,55 @@ from carewatch.session import checkpoint_dir
 MAX_LEVELS = 5
 
 
-def org_paths(org_units: DataFrame) -> DataFrame:
+def org_paths(org_units: DataFrame, steps_per_pass: int = 8) -> DataFrame:
     """Depth, root-to-unit path and ``l1``..``l5`` for every unit, rebuilt from parent links.
 
-    The chain is followed one parent per step until every unit has reached the root, met a
-    parent missing from the table, or come back to a unit already on its chain. Units whose chain
-    never reaches the root get null depth, path and levels. The number of steps equals the depth
-    of the tree; each step is a join of the unresolved units with the (small) unit table. The
-    result is checkpointed to the shared checkpoint folder and the step frames are released.
+    Every unit carries the chain walked so far (``up``, itself first) and a cursor on the next
+    parent. One step looks the cursor up in the unit table: the chain grows by one unit, or the
+    unit stops at the root (no parent), at a parent missing from the table, or at a unit already
+    on its chain. Units whose chain never reaches the root get null depth, path and levels.
+
+    Steps are chained lazily, ``steps_per_pass`` of them in one plan (a linear series of lookups
+    into the small unit table, each planned as a broadcast or a shuffled join by its measured
+    size); the state is then checkpointed to the shared checkpoint folder, and another pass runs
+    only while some chain is still open. A tree of the usual five levels takes one pass.
     """
+    spark = org_units.sparkSession
     units = org_units.select("org_unit_id", "parent_id").dropDuplicates(["org_unit_id"])
     parents = units.select(F.col("org_unit_id").alias("__pid"), F.col("parent_id").alias("__next"))
-    frontier = units.select("org_unit_id", F.array("org_unit_id").alias("up"),
-                            F.col("parent_id").alias("cursor"))
-    finished, persisted = [], []
-    checkpoint_dir(org_units.sparkSession)
+    state = units.select("org_unit_id", F.array("org_unit_id").alias("up"), F.col("parent_id").alias("cursor"),
+                         F.lit(False).alias("broken"))
+    checkpoint_dir(spark)
     while True:
-        frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(frontier)
-        finished.append(frontier.filter(F.col("cursor").isNull())
-                        .select("org_unit_id", "up"))
-        active = frontier.filter(F.col("cursor").isNotNull())
-        if active.limit(1).count() == 0:
+        for _ in range(steps_per_pass):
+            state = _walk_up(state, parents)
+        state = state.checkpoint(eager=True)
+        if state.filter(F.col("cursor").isNotNull() & ~F.col("broken")).limit(1).count() == 0:
             break
-        stepped = active.join(parents, active["cursor"] == parents["__pid"], "left")
-        # Missing parent or a unit met twice: the chain never reaches the root.
-        broken = F.col("__pid").isNull() | F.array_contains("up", F.col("cursor"))
-        finished.append(stepped.filter(broken).select("org_unit_id", F.lit(None).cast("array<bigint>").alias("up")))
-        frontier = stepped.filter(~broken).select(
-            "org_unit_id", F.concat("up", F.array("cursor")).alias("up"),
-            F.col("__next").alias("cursor"))
-    resolved = finished[0]
-    for part in finished[1:]:
-        resolved = resolved.unionByName(part)
-    path = F.reverse("up")
+    reached = F.col("cursor").isNull() & ~F.col("broken")
+    path = F.when(reached, F.reverse("up"))
     depth = F.size(path)
-    out = resolved.select(
+    return state.select(
         "org_unit_id",
-        F.when(path.isNotNull(), depth).cast("int").alias("depth"),
+        F.when(reached, depth).cast("int").alias("depth"),
         path.alias("path"),
-        *[F.when(depth >= i, F.element_at(path, i)).alias(f"l{i}") for i in range(1, MAX_LEVELS + 1)],
-    ).checkpoint(eager=True)
-    for frame in persisted:
-        frame.unpersist()
-    return out
+        *[F.when(reached & (depth >= i), F.element_at(path, i)).alias(f"l{i}") for i in range(1, MAX_LEVELS + 1)],
+    )
+
+
+def _walk_up(state: DataFrame, parents: DataFrame) -> DataFrame:
+    """One step of every open chain: append the cursor and move it to its parent, or mark it broken."""
+    stepped = state.join(parents, state["cursor"] == parents["__pid"], "left")
+    open_chain = F.col("cursor").isNotNull() & ~F.col("broken")
+    # Missing parent or a unit met twice: the chain never reaches the root.
+    breaks = open_chain & (F.col("__pid").isNull() | F.array_contains("up", F.col("cursor")))
+    moves = open_chain & ~breaks
+    return stepped.select(
+        "org_unit_id",
+        F.when(moves, F.concat("up", F.array("cursor"))).otherwise(F.col("up")).alias("up"),
+        F.when(moves, F.col("__next")).otherwise(F.col("cursor")).alias("cursor"),
+        (F.col("broken") | breaks).alias("broken"),
+    )
 
 
 def ancestors(paths: DataFrame) -> DataFrame:

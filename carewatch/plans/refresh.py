@@ -19,6 +19,7 @@ from carewatch.operators.events import EVENT_COLS
 from carewatch.operators.tally import stack
 from carewatch.plans import metrics as M
 from carewatch.plans.tree import unit_paths
+from carewatch.session import checkpoint_dir
 from carewatch.sources import store as S
 from carewatch.sources.tables import STORE_KEY, Tables
 
@@ -41,6 +42,7 @@ def with_staged_events(t: Tables) -> Tables:
     """
     if t.unique_events:
         return t
+    checkpoint_dir(t.spark)
     staged = t.program_events.select(*EVENT_COLS).dropDuplicates(["event_id"]).checkpoint(eager=True)
     return t.copy().with_unique_events(staged)
 
@@ -90,6 +92,7 @@ def backfill_signups(t: Tables, p: Params, store: DataFrame, target_path: str, r
 
     Returns the recount. The new store version is written to ``target_path``.
     """
+    checkpoint_dir(t.spark)
     tally = full_signups(t, p).checkpoint(eager=True)
     metrics = list(C.SIGNUP_METRICS.values())
     S.write_store(S.replace_series(store, tally, metrics, run_ts, p.stored_by), target_path)

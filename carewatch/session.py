@@ -53,7 +53,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
+    already_set = spark.sparkContext.getCheckpointDir()
+    if already_set:
+        return already_set
     local = tempfile.mkdtemp(prefix="carewatch-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carewatch.functions.values import stored_number
-from carewatch.session import path_exists, scratch_path
+from carewatch.session import checkpoint_dir, path_exists, scratch_path
 from carewatch.sources.tables import SCHEMAS, STORE_KEY
 
 MONTH_COL = "period_month"
@@ -104,6 +104,7 @@ def merge(spark: SparkSession, path: str, tally: DataFrame, series: DataFrame, r
 
     ``series`` lists the (metric, category) pairs the tally covers, for zero rows in the audit.
     """
+    checkpoint_dir(spark)
     staged_tally = tally.checkpoint(eager=True)
     months = [r[0] for r in staged_tally.select(F.trunc("period_start", "month")).distinct().collect()]
     if path_exists(spark, path):
