@@ -10,6 +10,7 @@ rerun on the same input writes the same tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +29,34 @@ INGESTED = ("org_units", "persons", "person_attributes", "enrollments", "program
             "metric_values")
 
 
-def split_table(df: DataFrame, key: tuple[str, ...] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(kept distinct rows, quarantined rows, per-table counts) of one table.
+def split_table(df: DataFrame, key: tuple[str, ...] | None) -> tuple[DataFrame, DataFrame]:
+    """(kept distinct rows, quarantined distinct rows) of one table, each with ``__copies``.
 
-    Rows are grouped by all columns first (a partial aggregation), so each distinct row is one
-    record with its copy count before the per-key check.
+    With a key, rows are grouped by the key alone, keeping the lowest and highest whole row and
+    the number of rows: equal bounds mean every row of the key is a copy of one row, which is
+    kept. The aggregation is partial on the map side, so copies of a hot key are folded before the
+    shuffle, and the table is shuffled once. Keys with two or more versions are few; only their
+    rows are re-read (a semi join) and counted per distinct row for the quarantine. A row with a
+    null in its key shares that key with no other row, so such rows are de-duplicated as whole
+    rows and kept.
     """
     cols = df.columns
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     if key is None:
-        kept = variants
-        quarantined = variants.limit(0)
-    else:
-        per_key = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("__versions"))
-        bad_keys = per_key.filter(F.col("__versions") > 1).select(*key)
-        # A null key value never matches in the join, so such rows are kept as they are.
-        marked = variants.join(bad_keys.withColumn("__bad", F.lit(True)), list(key), "left")
-        kept = marked.filter(F.col("__bad").isNull()).drop("__bad")
-        quarantined = marked.filter(F.col("__bad").isNotNull()).drop("__bad")
-    return kept, quarantined, variants
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")), None
+    key = list(key)
+    rest = [c for c in cols if c not in key]
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    loose = df.filter(null_key).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    row = F.struct(*rest)
+    per_key = (df.filter(~null_key).groupBy(*key)
+               .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"), F.count(F.lit(1)).alias("__copies")))
+    one_version = F.col("__lo").eqNullSafe(F.col("__hi"))
+    kept = (per_key.filter(one_version).select(*key, "__lo.*", "__copies")
+            .select(*cols, "__copies").unionByName(loose))
+    broken = per_key.filter(~one_version).select(*key)
+    quarantined = (df.join(broken, key, "left_semi")
+                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")))
+    return kept, quarantined
 
 
 def ingest(spark: SparkSession, location: str, out: str, tables=INGESTED) -> DataFrame:
@@ -58,8 +68,10 @@ def ingest(spark: SparkSession, location: str, out: str, tables=INGESTED) -> Dat
     reports = []
     for name in tables:
         raw = read_table(spark, location, name)
-        kept, quarantined, _ = split_table(raw, CHECKED_KEYS.get(name))
+        kept, quarantined = split_table(raw, CHECKED_KEYS.get(name))
         kept.drop("__copies").write.mode("errorifexists").parquet(os.path.join(out, name))
+        if quarantined is None:
+            quarantined = raw.limit(0).withColumn("__copies", F.lit(0))
         rejected = quarantined.select(
             F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in SCHEMAS[name].fieldNames()])).alias("row"),
             F.col("__copies").cast("bigint").alias("copies"))

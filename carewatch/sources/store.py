@@ -30,9 +30,19 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COL, F.trunc("period_start", "month"))
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned by month, then series, unit and day, for a partitioned write.
+
+    Range bounds come from a sample, so a month holding a large share of the facts is split over
+    several tasks (a few files in its folder) instead of landing whole in one task, while small
+    months still share one task and one file.
+    """
+    return df.repartitionByRange(MONTH_COL, "metric", "org_unit_id", "period_start")
+
+
 def write_store(df: DataFrame, path: str) -> None:
     """Write store rows (one per key) to a new store at ``path``; fails if ``path`` exists."""
-    (_with_month(df.select(*STORE_COLS)).repartition(MONTH_COL)
+    (_by_month(_with_month(df.select(*STORE_COLS)))
      .write.mode("errorifexists").partitionBy(MONTH_COL).parquet(path))
 
 
@@ -119,8 +129,7 @@ def merge(spark: SparkSession, path: str, tally: DataFrame, series: DataFrame, r
     changed_months = [r[0] for r in staged.filter(F.col("status").isin("inserted", "changed"))
                       .select(MONTH_COL).distinct().collect()]
     if changed_months:
-        (staged.filter(F.col(MONTH_COL).isin(changed_months)).select(*STORE_COLS, MONTH_COL)
-         .repartition(MONTH_COL)
+        (_by_month(staged.filter(F.col(MONTH_COL).isin(changed_months)).select(*STORE_COLS, MONTH_COL))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_COL).parquet(path))
     return result
