@@ -59,7 +59,10 @@ def append_new_events(batch: DataFrame, canonical: str) -> list:
         new = fresh.join(held, "event_id", "left_anti")
     else:
         new = fresh
-    new.repartition(EVENT_MONTH).write.mode("append").partitionBy(EVENT_MONTH).parquet(canonical)
+    # Arrivals crowd into the current month: range bounds on (month, event id) split a heavy month
+    # over several write tasks while small months stay in one file.
+    (new.repartitionByRange(EVENT_MONTH, "event_id")
+     .write.mode("append").partitionBy(EVENT_MONTH).parquet(canonical))
     fresh.unpersist()
     return months
 
