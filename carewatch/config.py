@@ -125,12 +125,18 @@ class Params:
     days: int = 2300
     target_lookback_days: int = 90
     stored_by: str = "refresh"
+    # Lookback per conversion lag band, as (band, days) pairs; bands not named use ``days``.
+    lag_band_days: tuple[tuple[str, int], ...] = ()
 
     @property
     def window_start(self) -> dt.date:
         """First day of the lookback window (``as_of - days``)."""
         return self.as_of - dt.timedelta(days=self.days)
 
+    def band_window_start(self, band: str) -> dt.date:
+        """First day of a conversion lag band's lookback (its own days, else ``days``)."""
+        return self.as_of - dt.timedelta(days=dict(self.lag_band_days).get(band, self.days))
+
     def window_start_from(self, floor: dt.date) -> dt.date:
         """The later of the window start and a programme start."""
         return max(floor, self.window_start)

@@ -6,6 +6,7 @@ collected); keyword arguments override the run parameters.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,16 @@ def daily_conversions(spark: SparkSession, location: str, as_of=None, days=None)
     return M.conversions(*_ctx(spark, location, as_of, days))
 
 
-def conversion_lag_bands(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
-    """Conversion pairs split by whole months between subscription and registration."""
-    return M.conversion_lags(*_ctx(spark, location, as_of, days))
+def conversion_lag_bands(spark: SparkSession, location: str, as_of=None, days=None,
+                         band_days: dict[str, int] | None = None) -> DataFrame:
+    """Conversion pairs split by whole months between subscription and registration.
+
+    ``band_days`` gives some bands (``m0``, ``m1``, ``m2``, ``m3plus``) their own lookback.
+    """
+    t, p = _ctx(spark, location, as_of, days)
+    if band_days:
+        p = dataclasses.replace(p, lag_band_days=tuple(sorted(band_days.items())))
+    return M.conversion_lags(t, p)
 
 
 def gestation_bands(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:

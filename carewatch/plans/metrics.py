@@ -77,10 +77,17 @@ def conversion_lags(t: Tables, p: Params) -> DataFrame:
     ``n_k`` the subscriptions at least ``k`` months before a registration and ``T`` all of them,
     the bands are ``T - n_1``, ``n_1 - n_2``, ``n_2 - n_3`` and ``n_3``; each term is emitted as
     a signed contribution and the tally adds them up.
+
+    Each band counts registrations from its own window start (``Params.lag_band_days``, by
+    default the run's lookback for all): registrations are read from the earliest start and each
+    band's contributions are kept from its own start, which is exact because a band's count is a
+    sum over registrations.
     """
     channels = list(C.CHANNELS.values())
     bands = ["m0", "m1", "m2", "m3plus"]
-    regs = (_registrations_in_window(t, p)
+    band_start = {b: p.band_window_start(b) for b in bands}
+    regs = (t.events([C.REGISTRATION], min(band_start.values()), p.as_of,
+                     cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
             .select("enrollment_id", "org_unit_id", "day", "event_ts",
                     month_index("event_ts").alias("t_month"), offset_in_month("event_ts").alias("t_offset"))
             .groupBy("enrollment_id", "org_unit_id", "day", "t_month", "t_offset")
@@ -92,6 +99,11 @@ def conversion_lags(t: Tables, p: Params) -> DataFrame:
                      for ch in channels]))
     counts = lag_threshold_counts(regs.select("enrollment_id", "ts"), subs, channels)
 
+    def in_band(band):
+        if band_start[band] == min(band_start.values()):
+            return F.lit(True)
+        return F.col("day") >= F.lit(band_start[band])
+
     def contributions(df, k_col):
         terms = []
         for ch in channels:
@@ -99,10 +111,10 @@ def conversion_lags(t: Tables, p: Params) -> DataFrame:
             for k in range(4):
                 # Row k adds n_k to band k and takes it from band k - 1 (k = 0 carries the total).
                 plus = F.struct(F.lit(f"{ch}_conversions_{bands[k]}").alias("metric"), n.alias("w"))
-                terms.append(F.when(k_col == k, plus))
+                terms.append(F.when((k_col == k) & in_band(bands[k]), plus))
                 if k > 0:
                     minus = F.struct(F.lit(f"{ch}_conversions_{bands[k - 1]}").alias("metric"), (-n).alias("w"))
-                    terms.append(F.when(k_col == k, minus))
+                    terms.append(F.when((k_col == k) & in_band(bands[k - 1]), minus))
         return (df.select("org_unit_id", "day", F.explode(F.array(*terms)).alias("c"))
                 .filter(F.col("c").isNotNull()).select("org_unit_id", "day", "c.metric", "c.w"))
 

@@ -65,3 +65,20 @@ def test_conversions_and_lag_bands_match_pairs(spark):
     totals, bands = _brute(rows, p)
     assert _as_counter(M.conversions(t, p)) == +totals
     assert _as_counter(M.conversion_lags(t, p)) == +bands
+
+
+def test_per_band_lookback_equals_a_run_with_that_lookback(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from carewatch import jobs
+
+    band_days = {"m0": 30, "m2": 400, "m3plus": 5000}
+    mixed = jobs.conversion_lag_bands(spark, sf001, band_days=band_days)
+    default_days = Params().days
+    for band in ("m0", "m1", "m2", "m3plus"):
+        days = band_days.get(band, default_days)
+        mine = F.col("metric").endswith(f"_{band}")
+        got = sorted(tuple(r) for r in mixed.filter(mine).collect())
+        want = sorted(tuple(r) for r in jobs.conversion_lag_bands(spark, sf001, days=days).filter(mine).collect())
+        assert got == want, band
+        assert got, band
