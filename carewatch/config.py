@@ -73,6 +73,10 @@ RATING_LEVELS = {
 }
 
 # Helpdesk type prefixes (lower-cased, untrimmed) and the series they feed.
+# Language names found in place of a person's language code (trimmed, lower case), with the code.
+LANGUAGE_NAMES = {"english": "en", "afrikaans": "af", "zulu": "zu", "isizulu": "zu", "xhosa": "xh",
+                  "isixhosa": "xh", "sesotho": "st", "sotho": "st", "setswana": "tn", "tswana": "tn"}
+
 HELPDESK_PREFIXES = (("complimen", "compliments"), ("complain", "complaints"))
 
 # Days from the event to the due date: upper bounds of the low and middle bands.

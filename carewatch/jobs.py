@@ -488,3 +488,8 @@ def silent_facilities(spark: SparkSession, location: str, as_of=None, months: in
 def rating_response_trend(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
     """National monthly answers and satisfied share per rating question, from the events."""
     return E.rating_response_trend(*_ctx(spark, location, as_of, days))
+
+
+def registration_languages(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
+    """Window registrations per province and preferred language, with consent counts and shares."""
+    return E.registration_languages(*_ctx(spark, location, as_of, days))

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
                                        response_days, whole_months)
-from carewatch.functions.values import percent
+from carewatch.functions.values import decode, percent
 from carewatch.operators.events import contains_ci, events_with_value_matching, single_values
 from carewatch.operators.ordering import number_rows
 from carewatch.plans.metrics import opt_outs_with_reason, service_ratings
@@ -260,3 +260,40 @@ def rating_response_trend(t: Tables, p: Params) -> DataFrame:
         F.sum("value").alias("answers"), F.sum(F.when(satisfied, F.col("value")).otherwise(0)).alias("satisfied"))
     return agg.select("question", "month", F.col("answers").cast("bigint"), F.col("satisfied").cast("bigint"),
                       percent(F.col("satisfied"), F.col("answers"), 1, zero_as=0).alias("share"))
+
+
+def registration_languages(t: Tables, p: Params) -> DataFrame:
+    """Window registrations per province and preferred message language, with consent and shares.
+
+    Every distinct registration with ``as_of - days <= event_ts < as_of`` on a unit at depth 2 or
+    below counts once, under the language of its enrollment's person: the ``language`` attribute
+    trimmed and lower-cased, a full language name replaced by its code, and ``unknown`` when the
+    person, the attribute or its text is missing. ``consented`` counts the registrations whose
+    person's ``consent`` attribute reads ``true`` (any case). ``share`` is the language's percent
+    of the province's registrations (one decimal, half up).
+
+    Registrations are counted per enrollment and unit first, so the person lookups join
+    aggregated rows, and the tree is joined to per-unit sums only.
+    """
+    ev = t.events([C.REGISTRATION], p.window_start, p.as_of, cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
+    per_enrollment = ev.groupBy("enrollment_id", "org_unit_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = t.enrollments.select("enrollment_id", "entity_id").dropDuplicates(["enrollment_id"])
+    attrs = (t.person_attributes.filter(F.col("attribute").isin("language", "consent"))
+             .groupBy("entity_id")
+             .agg(F.max(F.when(F.col("attribute") == "language", F.col("value"))).alias("language_text"),
+                  F.max(F.when(F.col("attribute") == "consent", F.col("value"))).alias("consent_text")))
+    text = F.lower(F.trim(F.col("language_text")))
+    text = F.when(text != "", text)
+    language = F.coalesce(decode(text, C.LANGUAGE_NAMES), text, F.lit("unknown"))
+    consented = F.coalesce(F.lower(F.trim(F.col("consent_text"))) == "true", F.lit(False))
+    rows = (per_enrollment.join(owners, "enrollment_id", "left").join(attrs, "entity_id", "left")
+            .select("org_unit_id", language.alias("language"), consented.alias("consented"), "n"))
+    per_unit = rows.groupBy("org_unit_id", "language").agg(
+        F.sum("n").alias("registrations"), F.sum(F.when(F.col("consented"), F.col("n")).otherwise(0)).alias("consented"))
+    by_province = (per_unit.join(_province_of(t), "org_unit_id", "inner")
+                   .groupBy(F.col("province").alias("org_unit_id"), "language")
+                   .agg(F.sum("registrations").alias("registrations"), F.sum("consented").alias("consented")))
+    province = Window.partitionBy("org_unit_id")
+    return by_province.select(
+        "org_unit_id", "language", F.col("registrations").cast("bigint"), F.col("consented").cast("bigint"),
+        percent(F.col("registrations"), F.sum("registrations").over(province), 1).alias("share"))
