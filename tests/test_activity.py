@@ -44,3 +44,33 @@ def test_opt_out_lag_bands(spark):
     got = sorted(tuple(r) for r in opt_out_lag_bands(t, Params(as_of=AS_OF, days=2300)).collect())
     assert got == [(6, dt.date(2019, 4, 1), "under_3", 1), (6, dt.date(2019, 10, 1), "9_plus", 1),
                    (6, dt.date(2019, 10, 1), "no_registration", 1), (6, dt.date(2019, 10, 1), "under_3", 1)]
+
+
+def test_registration_languages(spark):
+    from carewatch.plans.event_reports import registration_languages
+
+    day = ts("2020-03-01 10:00:00")
+    # Made-up people: language text in several forms, consent in several cases.
+    attributes = [(100, "language", " Zulu "), (100, "consent", "TRUE"),
+                  (101, "language", "zu"), (101, "consent", "false"),
+                  (102, "language", ""),
+                  (103, "language", None), (103, "consent", "true"),
+                  (104, "language", "EN"), (104, "language", "EN"), (104, "consent", "True ")]
+    enrollments = [(10, 100, "mother", day, "ACTIVE"), (11, 101, "mother", day, "ACTIVE"),
+                   (12, 102, "mother", day, "ACTIVE"), (13, 103, "mother", day, "ACTIVE"),
+                   (14, 104, "mother", day, "ACTIVE"), (15, 105, "mother", day, "ACTIVE"),
+                   (16, None, "mother", day, "ACTIVE")]
+    events = [(1, 10, "registration", 5, day, day), (1, 10, "registration", 5, day, day),   # a repeated export
+              (2, 11, "registration", 6, day, day), (3, 12, "registration", 5, day, day),
+              (4, 13, "registration", 4, day, day), (5, 14, "registration", 5, day, day),
+              (6, 15, "registration", 5, day, day),                                         # person without rows
+              (7, 16, "registration", 5, day, day),                                         # enrollment without person
+              (8, 99, "registration", 5, day, day),                                         # unknown enrollment
+              (9, 14, "registration", 1, day, day),                                         # on the country
+              (10, 14, "registration", 5, ts("2020-07-15 00:00:00"), day),                  # after the window
+              (11, 14, "opt_out", 5, day, day)]
+    t = tables(spark, org_units=UNITS, program_events=events, enrollments=enrollments, person_attributes=attributes)
+    got = sorted(tuple(r) for r in registration_languages(t, Params(as_of=AS_OF)).collect())
+    # Province 2 holds 8 window registrations: zu 2, en 1 and unknown 5 (empty text, null, no rows, no
+    # person, unknown enrollment).
+    assert got == [(2, "en", 1, 1, 12.5), (2, "unknown", 5, 1, 62.5), (2, "zu", 2, 1, 25.0)]
