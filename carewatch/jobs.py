@@ -493,3 +493,8 @@ def rating_response_trend(spark: SparkSession, location: str, as_of=None, days=N
 def registration_languages(spark: SparkSession, location: str, as_of=None, days=None) -> DataFrame:
     """Window registrations per province and preferred language, with consent counts and shares."""
     return E.registration_languages(*_ctx(spark, location, as_of, days))
+
+
+def shared_person_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Phone numbers and nurse keys held by more than one person, with their holders' programmes."""
+    return Q.shared_person_keys(Tables(spark, location))

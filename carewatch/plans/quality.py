@@ -135,3 +135,36 @@ def dedupe_program_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     conflicting = per_event.filter(F.col("versions") > 1).select("event_id")
     conflicts = events.join(conflicting, "event_id", "left_semi")
     return deduped, conflicts
+
+
+def shared_person_keys(t: Tables, attributes=("phone", "nurse_key")) -> DataFrame:
+    """Phone numbers and nurse keys held by more than one person.
+
+    A key is the attribute's text with surrounding spaces removed (empty text and nulls are not
+    keys). Per shared key: ``people`` holding it, ``forms`` (distinct stored texts behind it),
+    and how many of those people have a mother or a nurse enrollment. Shared nurse keys matter
+    because nurse registrations are counted once per key; shared phones merge people in the
+    phone counts.
+
+    Holders are first reduced to one row per key and person with the person's programme flags,
+    then counted per key with map-side partial aggregation, so a key held by very many people is
+    folded before its shuffle; pairs of holders are never listed.
+    """
+    key = F.trim(F.col("value"))
+    holders = (t.person_attributes.filter(F.col("attribute").isin(list(attributes)) & (key != ""))
+               .select("attribute", key.alias("value"), F.col("value").alias("form"), "entity_id"))
+    programmes = (t.enrollments.filter(F.col("entity_id").isNotNull())
+                  .groupBy("entity_id")
+                  .agg(F.max(F.col("program") == "mother").alias("mother"),
+                       F.max(F.col("program") == "nurse").alias("nurse")))
+    people = (holders.select("attribute", "value", "entity_id").distinct()
+              .join(programmes, "entity_id", "left")
+              .groupBy("attribute", "value")
+              .agg(F.count(F.lit(1)).alias("people"),
+                   F.count_if(F.coalesce(F.col("mother"), F.lit(False))).alias("mothers"),
+                   F.count_if(F.coalesce(F.col("nurse"), F.lit(False))).alias("nurses"))
+              .filter(F.col("people") > 1))
+    forms = (holders.select("attribute", "value", "form").distinct()
+             .groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("forms")))
+    return people.join(forms, ["attribute", "value"], "inner").select(
+        "attribute", "value", *[F.col(c).cast("bigint") for c in ("people", "forms", "mothers", "nurses")])

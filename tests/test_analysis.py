@@ -28,3 +28,23 @@ def test_group_starts_and_labels(spark):
     lab = spark.createDataFrame([("2019-01-02 00:00:00.0",), ("Number of complaints",)], "s string")
     out = [r.c for r in lab.select(clean_label(F.col("s"), {"Number of ": ""}).alias("c")).collect()]
     assert out == ["2019-01-02", "complaints"]
+
+
+def test_shared_person_keys(spark):
+    from carewatch.plans.quality import shared_person_keys
+    from tests.helpers import tables, ts
+
+    day = ts("2019-01-01 00:00:00")
+    # Made-up phone numbers and nurse keys.
+    attributes = [(1, "phone", "0820000001"), (2, "phone", " 0820000001"), (3, "phone", "0820000001"),
+                  (4, "phone", "0820000002"), (5, "phone", ""), (6, "phone", " "), (7, "phone", None),
+                  (1, "nurse_key", "NK1"), (8, "nurse_key", "NK1"), (8, "nurse_key", "NK1"),
+                  (9, "nurse_key", "NK2"), (9, "language", "0820000002"), (10, "phone", "0820000002 ")]
+    enrollments = [(100, 1, "mother", day, "ACTIVE"), (101, 2, "mother", day, "ACTIVE"),
+                   (102, 2, "nurse", day, "ACTIVE"), (103, 8, "nurse", day, "ACTIVE"),
+                   (104, None, "nurse", day, "ACTIVE")]
+    t = tables(spark, person_attributes=attributes, enrollments=enrollments)
+    got = sorted(tuple(r) for r in shared_person_keys(t).collect())
+    assert got == [("nurse_key", "NK1", 2, 1, 1, 1),
+                   ("phone", "0820000001", 3, 2, 2, 1),
+                   ("phone", "0820000002", 2, 2, 0, 0)]
