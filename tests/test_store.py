@@ -72,3 +72,32 @@ def test_remove_and_replace_series(spark):
     regs = [r for r in replaced if r.metric == "registrations"]
     assert [(r.period_start, r.value, r.stored_by) for r in regs] == [(d(2020, 6, 1), "5", "import")]
     assert len([r for r in replaced if r.metric == "opt_outs_total"]) == 1
+
+
+def test_refresh_round_trip(spark, sf001):
+    """A full refresh stores exactly the recounted tallies, audits every series and reruns cleanly."""
+    from carewatch.config import Params
+    from carewatch.functions.values import stored_number
+    from carewatch.plans import refresh as RF
+    from carewatch.sources.tables import STORE_KEY, Tables
+
+    t, p = Tables(spark, sf001), Params()
+    path = os.path.join(tempfile.mkdtemp(prefix="refresh-test-"), "store")
+    S.init_store(t.metric_values, path)
+    audit = RF.refresh(t, p, path, RUN).collect()
+    series = {(r.metric, r.category) for r in t.metric_catalog.filter(F.col("family") != "antenatal_inputs").collect()}
+    assert {(r.metric, r.category) for r in audit} == series
+    assert len(audit) == len(series)
+
+    tally = {tuple(r[:5]): r.value for r in RF.family_tallies(t, p).collect()}
+    assert len(tally) == sum(r.inserted + r.matched for r in audit)
+    stored = {tuple(r[:5]): r.num for r in S.read_store(spark, path)
+              .select(*STORE_KEY, stored_number("value").alias("num")).collect()}
+    assert all(float(stored[k]) == v for k, v in tally.items())
+    # Every stored key the tally does not hold keeps its first stored row.
+    before = {tuple(r[:5]) for r in t.metric_values.select(*STORE_KEY).distinct().collect()}
+    assert set(stored) == before | set(tally)
+
+    again = RF.refresh(t, p, path, RUN).collect()
+    assert all(r.inserted == 0 and r.changed == 0 for r in again)
+    assert sum(r.matched for r in again) == len(tally)
