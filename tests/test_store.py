@@ -101,3 +101,25 @@ def test_refresh_round_trip(spark, sf001):
     again = RF.refresh(t, p, path, RUN).collect()
     assert all(r.inserted == 0 and r.changed == 0 for r in again)
     assert sum(r.matched for r in again) == len(tally)
+
+
+def test_restate_signups_touches_only_signup_series(spark, sf001):
+    from carewatch import config as C
+    from carewatch.config import Params
+    from carewatch.plans import metrics as M
+    from carewatch.plans import refresh as RF
+    from carewatch.sources.tables import STORE_KEY, Tables
+
+    t, p = Tables(spark, sf001), Params()
+    path = os.path.join(tempfile.mkdtemp(prefix="restate-test-"), "store")
+    S.init_store(t.metric_values, path)
+    before = {tuple(r) for r in S.read_store(spark, path).collect()}
+    audit = RF.restate_signups(t, p, path, RUN).collect()
+    assert sorted(r.metric for r in audit) == sorted(C.SIGNUP_METRICS.values())
+    tally = {tuple(r[:5]): r.value for r in M.signups(t, p).collect()}
+    assert sum(r.inserted + r.matched for r in audit) == len(tally)
+    after = S.read_store(spark, path).collect()
+    signup = set(C.SIGNUP_METRICS.values())
+    assert {tuple(r) for r in after if r.metric not in signup} == {r for r in before if r[0] not in signup}
+    stored = {tuple(r[k] for k in STORE_KEY): r.value for r in after}
+    assert all(stored[k] == str(v) for k, v in tally.items())
