@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewatch.functions.dates import month_index, offset_in_month
+from carewatch.functions.dates import MICROS_PER_DAY, month_index, offset_in_month
 
 
 def per_enrollment_counts(events: DataFrame, by: str) -> DataFrame:
@@ -26,47 +26,52 @@ def lag_threshold_counts(targets: DataFrame, origins: DataFrame, channels: list[
     ``targets``: (enrollment_id, ts) of the probing events; ``origins``: (enrollment_id, channel,
     ts). An origin O lies at least ``k`` whole months before T exactly when
     ``(month(T) - k, offset(T)) >= (month(O), offset(O))`` in lexicographic order, where month is
-    ``12 * year + month`` and offset the time since the start of the month. The count is split
-    into origins in earlier months (a running count over months of the enrollment) and origins in
-    the probed month (a running count over offsets within one enrollment-month), so no window
-    partition holds more than one enrollment-month of distinct times.
+    ``12 * year + month`` and offset the time since the start of the month. With ``d`` the day
+    slot of the offset (whole days since the month start), the count is split into origins in
+    earlier (month, day) slots, a running count over the enrollment's slots (at most one row per
+    calendar day), and origins in the probed slot at or before the probed offset, a running count
+    within one enrollment-day. No window partition holds more than one enrollment's calendar days
+    or one enrollment-day of distinct times.
 
     Returns (enrollment_id, t_month, t_offset, k, n_<channel> for each channel).
     """
+    day_slot = F.floor(F.col("w") / F.lit(MICROS_PER_DAY)).alias("d")
     o = (origins.select("enrollment_id", month_index("ts").alias("m"), offset_in_month("ts").alias("w"),
                         *[F.when(F.col("channel") == ch, 1).otherwise(0).alias(f"n_{ch}") for ch in channels])
-         .groupBy("enrollment_id", "m", "w").agg(*[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in channels]))
+         .groupBy("enrollment_id", "m", "w").agg(*[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in channels])
+         .select("enrollment_id", "m", day_slot, "w", *[f"n_{ch}" for ch in channels]))
     t = targets.select("enrollment_id", month_index("ts").alias("t_month"),
                        offset_in_month("ts").alias("t_offset")).distinct()
     cut_values = F.array(*[F.lit(k) for k in cuts])
     probes = (t.select("enrollment_id", "t_month", "t_offset", F.explode(cut_values).alias("k"))
               .select("enrollment_id", "t_month", "t_offset", "k",
-                      (F.col("t_month") - F.col("k")).alias("m"), F.col("t_offset").alias("w")))
-    probe_keys = probes.select("enrollment_id", "m", "w").distinct()
+                      (F.col("t_month") - F.col("k")).alias("m"), F.col("t_offset").alias("w"))
+              .select("*", day_slot))
+    probe_keys = probes.select("enrollment_id", "m", "d", "w").distinct()
     zero = [F.lit(0).cast("bigint").alias(f"n_{ch}") for ch in channels]
 
-    # Origins in months strictly before the probed month.
-    o_month = o.groupBy("enrollment_id", "m").agg(*[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in channels])
-    month_rows = (o_month.select("enrollment_id", "m", F.lit(1).alias("is_origin"), *[f"n_{ch}" for ch in channels])
-                  .unionByName(probe_keys.select("enrollment_id", "m").distinct()
-                               .select("enrollment_id", "m", F.lit(0).alias("is_origin"), *zero)))
-    by_month = Window.partitionBy("enrollment_id").orderBy("m", "is_origin").rowsBetween(
+    # Origins in (month, day) slots strictly before the probed slot.
+    o_slot = o.groupBy("enrollment_id", "m", "d").agg(*[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in channels])
+    slot_rows = (o_slot.select("enrollment_id", "m", "d", F.lit(1).alias("is_origin"), *[f"n_{ch}" for ch in channels])
+                 .unionByName(probe_keys.select("enrollment_id", "m", "d").distinct()
+                              .select("enrollment_id", "m", "d", F.lit(0).alias("is_origin"), *zero)))
+    by_slot = Window.partitionBy("enrollment_id").orderBy("m", "d", "is_origin").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    earlier = (month_rows.select("enrollment_id", "m", "is_origin",
-                                 *[F.sum(f"n_{ch}").over(by_month).alias(f"b_{ch}") for ch in channels])
+    earlier = (slot_rows.select("enrollment_id", "m", "d", "is_origin",
+                                *[F.sum(f"n_{ch}").over(by_slot).alias(f"b_{ch}") for ch in channels])
                .filter(F.col("is_origin") == 0).drop("is_origin"))
 
-    # Origins in the probed month at or before the probed offset.
-    within_rows = (o.select("enrollment_id", "m", "w", F.lit(0).alias("is_probe"), *[f"n_{ch}" for ch in channels])
-                   .unionByName(probe_keys.select("enrollment_id", "m", "w", F.lit(1).alias("is_probe"), *zero)))
-    by_offset = Window.partitionBy("enrollment_id", "m").orderBy("w", "is_probe").rowsBetween(
+    # Origins in the probed slot at or before the probed offset.
+    within_rows = (o.select("enrollment_id", "m", "d", "w", F.lit(0).alias("is_probe"), *[f"n_{ch}" for ch in channels])
+                   .unionByName(probe_keys.select("enrollment_id", "m", "d", "w", F.lit(1).alias("is_probe"), *zero)))
+    by_offset = Window.partitionBy("enrollment_id", "m", "d").orderBy("w", "is_probe").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = (within_rows.select("enrollment_id", "m", "w", "is_probe",
+    within = (within_rows.select("enrollment_id", "m", "d", "w", "is_probe",
                                  *[F.sum(f"n_{ch}").over(by_offset).alias(f"c_{ch}") for ch in channels])
               .filter(F.col("is_probe") == 1).drop("is_probe"))
 
-    counted = (probes.join(earlier, ["enrollment_id", "m"], "inner")
-               .join(within, ["enrollment_id", "m", "w"], "inner"))
+    counted = (probes.join(earlier, ["enrollment_id", "m", "d"], "inner")
+               .join(within, ["enrollment_id", "m", "d", "w"], "inner"))
     return counted.select("enrollment_id", "t_month", "t_offset", "k",
                           *[(F.col(f"b_{ch}") + F.col(f"c_{ch}")).cast("bigint").alias(f"n_{ch}")
                             for ch in channels])
