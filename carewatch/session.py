@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,38 +50,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    On a cluster this setting points at shared storage and is always respected. Only when it is
-    unset (a local session, as in tests) a fresh folder is created for this process.
+    Executors and the driver must all see this folder, so the setting is always respected. Only a
+    local session may leave it unset; it then gets a fresh local folder. Any other master raises,
+    because a folder on one machine would lose data that other machines need.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    already_set = spark.sparkContext.getCheckpointDir()
-    if already_set:
-        return already_set
-    local = tempfile.mkdtemp(prefix="carewatch-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="carewatch-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's staged output."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
+_MADE: set[str] = set()
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the checkpoint folder for a job's staged output, unique across runs."""
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    _MADE.add(path)
+    return path
 
 
-_counter = _count()
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder once nothing reads it; only names from ``scratch_path`` of this run."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+    _MADE.discard(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
