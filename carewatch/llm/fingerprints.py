@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carewatch.operators.ordering import number_rows
 
 EXACT = 4                 # numbers that hash whole paragraphs
-HASHES, LANES, WIDTH = 1, 5, 12  # bit counters: five of twelve bits share a number
+HASHES, LANES, WIDTH = 2, 5, 12  # bit counters: five of twelve bits share a number
 MODULUS = (1 << LANES * WIDTH) - 1
 _LOW = sum(1 << WIDTH * i for i in range(LANES))
 _RUNS = r"\S++(?:[\x20\t]++\S++){0,7}+"

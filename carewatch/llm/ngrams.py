@@ -161,6 +161,10 @@ class Lookup:
         self.table["check"][slots] = checks.astype(np.uint32)
         self.table["value"][slots] = values
 
+    def __reduce__(self):  # only filled slots are sent to the executors
+        filled = np.flatnonzero(self.table["value"])
+        return Lookup, (filled, self.table["check"][filled], self.table["value"][filled])
+
     def get(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Values (0 where unseen) and whether each n-gram of ``k`` characters is known."""
         slots, checks = _slot(hashes, k)

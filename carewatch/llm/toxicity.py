@@ -85,8 +85,13 @@ class ToxicityModel:
         self.cut, self.slope = 0.02, 100.0
         self._words: dict[str, float] = {}
 
-    def __getstate__(self):
-        return self.__dict__ | {"_words": {}}
+    def __getstate__(self):  # only filled slots are sent to the executors
+        filled = np.flatnonzero(self.checks >= 0)
+        return filled, self.checks[filled].astype(np.uint32), self.values[filled], self.cut, self.slope
+
+    def __setstate__(self, state):
+        self.__init__(*state[:3])
+        self.cut, self.slope = state[3:]
 
     def _word(self, word: str) -> float:
         total = 0.0
