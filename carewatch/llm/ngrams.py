@@ -157,16 +157,17 @@ class Lookup:
     """A fixed-size hash table from n-grams to one number each."""
 
     def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray):
-        self.table = np.zeros(SLOTS, [("check", "<u4"), ("value", "<f4")])
-        self.table["check"][slots] = checks.astype(np.uint32)
-        self.table["value"][slots] = values
+        self.entries = slots, checks, values
+        self.table = None  # filled where it is first read, so the driver only holds the entries
 
-    def __reduce__(self):  # only filled slots are sent to the executors
-        filled = np.flatnonzero(self.table["value"])
-        return Lookup, (filled, self.table["check"][filled], self.table["value"][filled])
+    def __reduce__(self):
+        return Lookup, self.entries
 
     def get(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Values (0 where unseen) and whether each n-gram of ``k`` characters is known."""
+        if self.table is None:
+            self.table = np.zeros(SLOTS, [("check", "<u4"), ("value", "<f4")])
+            self.table["check"][self.entries[0]], self.table["value"][self.entries[0]] = (self.entries[1].view(np.uint32), self.entries[2])
         slots, checks = _slot(hashes, k)
         found = self.table.take(slots)
         known = found["check"] == checks
@@ -186,10 +187,10 @@ def build_lookup(rows: DataFrame) -> Lookup:
                     for column in codes.T:
                         hashes = hashes * _BASE + column.astype(np.uint64) + np.uint64(1)
                 slots, checks = _slot(hashes, int(k))
-                yield pd.DataFrame({"slot": slots.astype(np.int32), "check": checks.astype(np.int64),
+                yield pd.DataFrame({"slot": slots.astype(np.int32), "check": checks.view(np.int32),
                                     "value": group["value"].to_numpy(np.float32), "weight": group["weight"].to_numpy()})
 
-    found = (rows.select("gram", "value", "weight").mapInPandas(placed, "slot int, check long, value float, weight long")
+    found = (rows.select("gram", "value", "weight").mapInPandas(placed, "slot int, check int, value float, weight long")
              .groupBy("slot").agg(F.max(F.struct("weight", "check", "value")).alias("best"))
              .select("slot", "best.check", "best.value").toPandas())
-    return Lookup(found["slot"].to_numpy(np.int64), found["check"].to_numpy(np.int64), found["value"].to_numpy(np.float32))
+    return Lookup(*[found[c].to_numpy() for c in ("slot", "check", "value")])

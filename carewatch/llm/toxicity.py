@@ -79,26 +79,24 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 class ToxicityModel:
     """Scoring table plus the cut between ordinary and toxic evidence."""
 
-    def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray):
-        self.checks, self.values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-        self.checks[slots], self.values[slots] = checks, values
-        self.cut, self.slope = 0.02, 100.0
+    def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray, cut: float = 0.02, slope: float = 100.0):
+        self.entries, self.cut, self.slope = (slots, checks, values), cut, slope
+        self._table = None  # filled where it is first read, so the driver only holds the entries
         self._words: dict[str, float] = {}
 
-    def __getstate__(self):  # only filled slots are sent to the executors
-        filled = np.flatnonzero(self.checks >= 0)
-        return filled, self.checks[filled].astype(np.uint32), self.values[filled], self.cut, self.slope
-
-    def __setstate__(self, state):
-        self.__init__(*state[:3])
-        self.cut, self.slope = state[3:]
+    def __reduce__(self):
+        return ToxicityModel, (*self.entries, self.cut, self.slope)
 
     def _word(self, word: str) -> float:
-        total = 0.0
+        if self._table is None:
+            self._table = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
+            for column, values in zip(self._table, self.entries[1:]):
+                column[self.entries[0]] = values
+        (checks, values), total = self._table, 0.0
         for gram in _beginnings(word):
             h = xxhash.xxh64_intdigest(gram.encode("utf-8", "replace"), 42)
-            if self.checks[h % SLOTS] == h >> 32:
-                total += float(self.values[h % SLOTS])
+            if checks[h % SLOTS] == h >> 32:
+                total += float(values[h % SLOTS])
         return max(total - CHANCE, 0.0) + min(total + CHANCE, 0.0)
 
     def evidence(self, text: str | None) -> float:
