@@ -89,7 +89,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
     share = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, each / n)]), F.col("lang")), F.lit(0.0)) if sizes else F.lit(0.0)
     chosen = (rows.select("text", "lang", F.xxhash64("doc_id", F.lit("order")).alias("h")).where(place < share)
-              .orderBy("h", "text").limit(TRAINING_TEXTS).select("text", "lang").toPandas())
+              .orderBy("h", "text").limit(TRAINING_TEXTS).select("text", "lang").toArrow().to_pandas())
     return LanguageModel(chosen["text"].tolist(), chosen["lang"].tolist())
 
 

@@ -192,5 +192,5 @@ def build_lookup(rows: DataFrame) -> Lookup:
 
     found = (rows.select("gram", "value", "weight").mapInPandas(placed, "slot int, check int, value float, weight long")
              .groupBy("slot").agg(F.max(F.struct("weight", "check", "value")).alias("best"))
-             .select("slot", "best.check", "best.value").toPandas())
+             .select("slot", "best.check", "best.value").toArrow().to_pandas())
     return Lookup(*[found[c].to_numpy() for c in ("slot", "check", "value")])

@@ -21,7 +21,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "local_phone": r"(?<![0-9+().-])(?:\([0-9]{2,5}\)\x20?|0[0-9]{1,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9])",
+    "local_phone": r"(?<![0-9+().-]|[0-9]\x20)(?:\([0-9]{2,5}\)\x20?|0[0-9]{1,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{24,128}(?![A-Za-z0-9_+/=-])",
 }
 # A text without this character class cannot hold the kind, which spares most texts the full pattern.

@@ -141,10 +141,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     found = (ratios.where("abs(value) > 0.01")
              .select(F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot"), "n", F.shiftrightunsigned(key, 32).alias("check"), "value")
              .groupBy("slot").agg(F.max(F.struct("n", "check", "value")).alias("best"))
-             .select("slot", "best.check", F.col("best.value").cast("float").alias("value")).toPandas())
+             .select("slot", "best.check", F.col("best.value").cast("float").alias("value")).toArrow().to_pandas())
     model = ToxicityModel(found["slot"].to_numpy(), found["check"].to_numpy(), found["value"].to_numpy())
     tried = (with_evidence(rows.where(spare).select("doc_id", "text", "toxic"), model)
-             .select("evidence", "toxic", F.xxhash64("doc_id").alias("h")).orderBy("h", "evidence").limit(CALIBRATION_ROWS).toPandas())
+             .select("evidence", "toxic", F.xxhash64("doc_id").alias("h")).orderBy("h", "evidence").limit(CALIBRATION_ROWS).toArrow().to_pandas())
     model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy())
     return model
 
