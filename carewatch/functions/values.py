@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact type used to add stored values: text such as "7.5" sums without binary rounding.
-NUMBER = "decimal(38,6)"
+NUMBER = "decimal(38,10)"
 
 
 def stored_number(text: Column | str) -> Column:
@@ -29,9 +29,11 @@ def percent(numerator: Column, denominator: Column, scale: int, zero_as=None) ->
 
     A zero or null denominator gives ``zero_as`` (null by default).
     """
-    n = numerator.cast(NUMBER)
-    d = denominator.cast(NUMBER)
-    value = F.round(F.try_divide(n * 100, d), scale).cast("double")
+    n, d = (F.round(c.cast("decimal(28,10)") * F.lit(10 ** 10).cast("decimal(11,0)")).cast("decimal(38,0)")
+            for c in (numerator, denominator))
+    # One integer division: dividing first and rounding the quotient would round twice.
+    steps = F.call_function("div", F.abs(n) * F.lit(200 * 10 ** scale) + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
+    value = F.signum(n) * F.signum(d) * steps / F.lit(float(10 ** scale))
     if zero_as is None:
         return F.when(d != 0, value)
     return F.when(d != 0, value).otherwise(F.lit(float(zero_as)))

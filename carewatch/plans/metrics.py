@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carewatch import config as C
 from carewatch.config import Params, series_name
 from carewatch.functions.dates import month_index, offset_in_month, parse_iso_date, in_window
-from carewatch.functions.values import NUMBER, decode, stored_number
+from carewatch.functions.values import decode, stored_number
 from carewatch.operators.events import (single_values, with_enrollment,
                                         with_person)
 from carewatch.operators.pairs import lag_threshold_counts, per_enrollment_counts
@@ -175,12 +175,12 @@ def antenatal_targets(t: Tables, p: Params, lookback_days: int | None = None) ->
             cond = cond & (F.col("period_start") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("period_start") <= F.lit(hi))
-        val = F.lit(r).cast(NUMBER)
+        val = F.lit(r).cast("decimal(6,4)")
         rate = F.when(cond, val) if rate is None else rate.when(cond, val)
     num = stored_number("value")
     return (mv.select(F.concat(F.lit("target_"), F.col("metric")).alias("metric"),
                       F.lit(C.DEFAULT_CATEGORY).alias("category"), "period_type", "period_start",
-                      "org_unit_id", (num * rate).cast("double").alias("value"))
+                      "org_unit_id", (num.cast("decimal(28,10)") * rate).cast("double").alias("value"))
             .filter(F.col("value").isNotNull()))
 
 

@@ -136,11 +136,14 @@ def silent_facilities(t: Tables, p: Params, months: int = 3) -> DataFrame:
     """
     current = first_of_month(p.as_of)
     quiet_from = add_months(current, -months)
-    regs = t.events([C.REGISTRATION], None, current, cols=("event_id", "org_unit_id", "event_ts"))
-    last = regs.groupBy("org_unit_id").agg(F.max("day").alias("last_registration"))
+    regs = t.events([C.REGISTRATION], None, p.as_of, cols=("event_id", "org_unit_id", "event_ts"))
+    day = F.col("day")
+    last = (regs.groupBy("org_unit_id")
+            .agg(F.max("day").alias("last_registration"), F.min("day").alias("first_registration"),
+                 F.count_if((day >= F.lit(quiet_from)) & (day < F.lit(current))).alias("recent")))
     facilities = tree_of(t).filter(F.col("depth") == 5).select("org_unit_id", "name")
-    return (last.filter(F.col("last_registration") < F.lit(quiet_from))
+    return (last.filter((F.col("first_registration") < F.lit(quiet_from)) & (F.col("recent") == 0))
             .join(facilities, "org_unit_id", "inner")
             .select("org_unit_id", "name", "last_registration",
-                    (F.lit(current.year * 12 + current.month) - F.year("last_registration") * 12
-                     - F.month("last_registration") - 1).cast("int").alias("months_silent")))
+                    F.greatest(F.lit(0), F.lit(current.year * 12 + current.month) - F.year("last_registration") * 12
+                               - F.month("last_registration") - 1).cast("int").alias("months_silent")))

@@ -445,9 +445,9 @@ def registration_share_of_total(t: Tables) -> DataFrame:
     sums = _by_province(t, stored(t, ["registrations"]))
     rows = provinces(t).join(sums.select("org_unit_id", "num"), "org_unit_id", "left").select(
         "org_unit_id", "l1", F.coalesce(F.col("num"), F.lit(0)).cast(NUMBER).alias("registrations"))
-    country = Window.partitionBy("l1")
+    everything = Window.partitionBy()  # one row per province
     return rows.select("org_unit_id", F.col("registrations").cast("double").alias("registrations"),
-                       percent(F.col("registrations"), F.sum("registrations").over(country), 2, zero_as=0).alias("share"))
+                       percent(F.col("registrations"), F.sum("registrations").over(everything), 2, zero_as=0).alias("share"))
 
 
 def rating_satisfaction_by_province(t: Tables) -> DataFrame:

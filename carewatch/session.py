@@ -100,3 +100,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def file_version(spark: SparkSession, path: str) -> tuple:
+    """Names, lengths and times of change of a table's files; differs once the table is rewritten."""
+    fs, p = _fs_path(spark, path)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carewatch.functions.values import stored_number
-from carewatch.session import checkpoint_dir, path_exists, scratch_path
+from carewatch.functions.values import NUMBER, stored_number
+from carewatch.session import checkpoint_dir, path_exists, remove_scratch, scratch_path
 from carewatch.sources.tables import SCHEMAS, STORE_KEY
 
 MONTH_COL = "period_month"
@@ -80,7 +80,7 @@ def classify(existing: DataFrame, tally: DataFrame, run_ts: dt.datetime, stored_
     j = old.join(new, key, "full_outer")
     has_old = F.col("__old").isNotNull()
     has_new = F.col("__new").isNotNull()
-    same = stored_number("old_value") == F.col("count").cast("decimal(38,6)")
+    same = stored_number("old_value") == F.col("count").cast(NUMBER)
     status = (F.when(~has_old, F.lit("inserted")).when(~has_new, F.lit("untouched"))
               .when(F.coalesce(same, F.lit(False)), F.lit("matched")).otherwise(F.lit("changed")))
     run_day = run_ts.date()
@@ -92,7 +92,8 @@ def classify(existing: DataFrame, tally: DataFrame, run_ts: dt.datetime, stored_
         F.when(has_old, F.col("old_last_updated")).otherwise(F.lit(run_ts).cast("timestamp_ntz")).alias("last_updated"),
         F.when(has_old, F.col("old_followup")).otherwise(F.lit(False)).alias("followup"),
         F.when(has_old, F.col("old_deleted")).otherwise(F.lit(False)).alias("deleted"),
-        status.alias("status"))
+        status.alias("status"),
+        (has_old & has_new & ~F.col("old_value").eqNullSafe(value_text(F.col("count")))).alias("rewritten"))
 
 
 def audit(classified: DataFrame, series: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -126,20 +127,21 @@ def merge(spark: SparkSession, path: str, tally: DataFrame, series: DataFrame, r
      .write.mode("errorifexists").partitionBy(MONTH_COL).parquet(staging))
     staged = spark.read.parquet(staging)
     result = audit(staged.filter(F.col("status") != "untouched"), series, run_ts).checkpoint(eager=True)
-    changed_months = [r[0] for r in staged.filter(F.col("status").isin("inserted", "changed"))
+    changed_months = [r[0] for r in staged.filter((F.col("status") == "inserted") | F.col("rewritten"))
                       .select(MONTH_COL).distinct().collect()]
     if changed_months:
         (_by_month(staged.filter(F.col(MONTH_COL).isin(changed_months)).select(*STORE_COLS, MONTH_COL))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_COL).parquet(path))
+    remove_scratch(spark, staging)
     return result
 
 
 def replace_series(store: DataFrame, tally: DataFrame, metrics: list[str], run_ts: dt.datetime,
                    stored_by: str = "refresh") -> DataFrame:
-    """The store with the listed series replaced by the tally: counted keys keep their other columns,
-    stored keys without a count are dropped, other series are untouched."""
-    mine = F.col("metric").isin(metrics)
+    """The store with the daily rows of the listed series replaced by the tally: counted keys keep their
+    other columns, stored days without a count are dropped, everything else is untouched."""
+    mine = F.coalesce(F.col("metric").isin(metrics) & (F.col("period_type") == "day"), F.lit(False))
     others = store.filter(~mine)
     merged = classify(store.filter(mine), tally, run_ts, stored_by).filter(F.col("status") != "untouched")
     return others.select(*STORE_COLS).unionByName(merged.select(*STORE_COLS))

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carewatch.session import file_version
+
 _L = T.LongType()
 _S = T.StringType()
 _TS = T.TimestampNTZType()
@@ -94,11 +96,12 @@ class Tables:
         """A dimension built once from these tables (for example the org paths) and reused.
 
         Built from unmodified extracts, it is shared by every ``Tables`` of the same location in
-        the same Spark application, so consecutive jobs do not rebuild it.
+        the same Spark application, so consecutive jobs do not rebuild it until org_units changes.
         """
         key = f"derived:{name}"
         if key not in self._cache:
-            shared_key = None if self._overridden else (self.spark.sparkContext.applicationId, self.location, name)
+            shared_key = None if self._overridden else (
+                self.spark.sparkContext.applicationId, self.location, name, file_version(self.spark, table_path(self.location, "org_units")))
             if shared_key is not None and shared_key in _SHARED:
                 self._cache[key] = _SHARED[shared_key]
             else:

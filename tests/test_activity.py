@@ -22,10 +22,13 @@ def test_silent_facilities(spark):
               (2, 11, "registration", 5, ts("2019-11-01 00:00:00"), ts("2019-11-01 09:00:00")),
               (3, 12, "registration", 6, ts("2020-05-01 00:00:00"), ts("2020-05-01 09:00:00")),
               (4, 13, "registration", 4, ts("2019-01-01 00:00:00"), ts("2019-01-01 09:00:00")),  # not a facility
-              (5, 14, "opt_out", 6, ts("2019-01-01 00:00:00"), ts("2019-01-01 09:00:00"))]       # not a registration
-    t = tables(spark, org_units=UNITS, program_events=events)
-    got = [tuple(r) for r in silent_facilities(t, Params(as_of=AS_OF)).collect()]
-    assert got == [(5, "Clinic A", dt.date(2020, 2, 10), 4)]
+              (5, 14, "opt_out", 6, ts("2019-01-01 00:00:00"), ts("2019-01-01 09:00:00")),       # not a registration
+              (6, 15, "registration", 7, ts("2020-02-10 00:00:00"), ts("2020-02-10 09:00:00")),
+              (7, 16, "registration", 7, ts("2020-07-10 00:00:00"), ts("2020-07-10 09:00:00"))]  # in the current month
+    units = [*UNITS, (7, "u7", 4, "Clinic C", None, False, D, False)]
+    t = tables(spark, org_units=units, program_events=events)
+    got = sorted(tuple(r) for r in silent_facilities(t, Params(as_of=AS_OF)).collect())
+    assert got == [(5, "Clinic A", dt.date(2020, 2, 10), 4), (7, "Clinic C", dt.date(2020, 7, 10), 0)]
 
 
 def test_opt_out_lag_bands(spark):
