@@ -125,53 +125,62 @@ def nurse_opt_out_reasons(spark: SparkSession, location: str, as_of=None, days=N
 
 # Reports over the stored facts ------------------------------------------------------------------
 
-def targets_by_subdistrict(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def targets_by_subdistrict(spark: SparkSession, location: str, as_of=None, periods: list[str] | None = None,
+                           include_nurses: bool = True) -> DataFrame:
     """Registrations against targets per province, district and sub-district, with total rows."""
-    return R.targets_by_subdistrict(*_ctx(spark, location, as_of, None))
+    t, p = _ctx(spark, location, as_of, None)
+    return R.targets_by_subdistrict(t, p, periods=periods, include_nurses=include_nurses)
 
 
-def targets_by_facility(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
+def targets_by_facility(spark: SparkSession, location: str, as_of=None, root: int | None = None,
+                        periods: list[str] | None = None) -> DataFrame:
     """Registrations against targets per district, sub-district and facility under one province."""
     t, p = _ctx(spark, location, as_of, None)
-    return R.targets_by_facility(t, p, root=root)
+    return R.targets_by_facility(t, p, root=root, periods=periods)
 
 
-def display_achievement_table(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def display_achievement_table(spark: SparkSession, location: str, as_of=None,
+                              periods: list[str] | None = None) -> DataFrame:
     """The sub-district target table as display text in tree order."""
-    return R.display_achievement_table(*_ctx(spark, location, as_of, None))
+    return R.display_achievement_table(*_ctx(spark, location, as_of, None), periods=periods)
 
 
-def gestation_national(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def gestation_national(spark: SparkSession, location: str, as_of=None,
+                       periods: list[str] | None = None) -> DataFrame:
     """Gestation bands, shares and warnings for depths 1-3, with the national grouped median."""
-    return R.gestation_national(*_ctx(spark, location, as_of, None))
+    return R.gestation_national(*_ctx(spark, location, as_of, None), periods=periods)
 
 
 def gestation_drilldown(spark: SparkSession, location: str, as_of=None, root: int | None = None,
-                        hide_zero: bool = True) -> DataFrame:
+                        hide_zero: bool = True, periods: list[str] | None = None) -> DataFrame:
     """Gestation bands for the units below a province, with that province's grouped median."""
     t, p = _ctx(spark, location, as_of, None)
-    return R.gestation_drilldown(t, p, root=root, hide_zero=hide_zero)
+    return R.gestation_drilldown(t, p, root=root, hide_zero=hide_zero, periods=periods)
 
 
-def helpdesk_satisfaction(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def helpdesk_satisfaction(spark: SparkSession, location: str, as_of=None,
+                          periods: list[str] | None = None) -> DataFrame:
     """Compliments, complaints, satisfaction and a warning for depths 1-3."""
-    return R.helpdesk_satisfaction(*_ctx(spark, location, as_of, None))
+    return R.helpdesk_satisfaction(*_ctx(spark, location, as_of, None), periods=periods)
 
 
-def nurse_national(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def nurse_national(spark: SparkSession, location: str, as_of=None,
+                   periods: list[str] | None = None) -> DataFrame:
     """Nurse registrations by tier for depths 1-3 with shares of the national value."""
-    return R.nurse_national(*_ctx(spark, location, as_of, None))
+    return R.nurse_national(*_ctx(spark, location, as_of, None), periods=periods)
 
 
-def nurse_drilldown(spark: SparkSession, location: str, as_of=None, hide_zero: bool = True) -> DataFrame:
+def nurse_drilldown(spark: SparkSession, location: str, as_of=None, hide_zero: bool = True,
+                    root: int | None = None, periods: list[str] | None = None) -> DataFrame:
     """Provincial and facility nurse registrations for depths 2-5 with shares of the parent."""
     t, p = _ctx(spark, location, as_of, None)
-    return R.nurse_drilldown(t, p, hide_zero=hide_zero)
+    return R.nurse_drilldown(t, p, hide_zero=hide_zero, root=root, periods=periods)
 
 
-def conversion_funnel(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def conversion_funnel(spark: SparkSession, location: str, as_of=None,
+                      periods: list[str] | None = None) -> DataFrame:
     """National conversion funnel by channel and lag band."""
-    return R.conversion_funnel(*_ctx(spark, location, as_of, None))
+    return R.conversion_funnel(*_ctx(spark, location, as_of, None), periods=periods)
 
 
 def monthly_targets(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
@@ -191,9 +200,10 @@ def hierarchy_rollup(spark: SparkSession, location: str) -> DataFrame:
     return R.hierarchy_rollup(Tables(spark, location))
 
 
-def metric_slice(spark: SparkSession, location: str) -> DataFrame:
-    """Stored facts of some metrics in a subtree and months, summed by month and unit."""
-    return R.metric_slice(Tables(spark, location))
+def metric_slice(spark: SparkSession, location: str, metrics=("registrations", "compliments"), root: int | None = None,
+                 periods: list[str] | None = None, by=R.SLICE_AXES) -> DataFrame:
+    """Stored facts of some metrics in a subtree and months, summed by metric, category, month and unit or fewer axes."""
+    return R.metric_slice(Tables(spark, location), metrics=metrics, root=root, periods=periods, by=by)
 
 
 def registration_share_of_total(spark: SparkSession, location: str) -> DataFrame:
@@ -254,10 +264,11 @@ def report_months(spark: SparkSession, location: str, as_of=None, include_curren
     return O.report_months(t, p, include_current=include_current)
 
 
-def helpdesk_listing(spark: SparkSession, location: str, as_of=None, kind: str = "compliment") -> DataFrame:
+def helpdesk_listing(spark: SparkSession, location: str, as_of=None, kind: str = "compliment",
+                     root: int | None = None, periods: list[str] | None = None) -> DataFrame:
     """Numbered listing of helpdesk events of a kind with response days."""
     t, p = _ctx(spark, location, as_of, None)
-    return E.helpdesk_listing(t, p, kind=kind)
+    return E.helpdesk_listing(t, p, kind=kind, root=root, periods=periods)
 
 
 def complaints_pivot(spark: SparkSession, location: str, as_of=None) -> DataFrame:
@@ -265,15 +276,16 @@ def complaints_pivot(spark: SparkSession, location: str, as_of=None) -> DataFram
     return E.complaints_pivot(*_ctx(spark, location, as_of, None))
 
 
-def feedback_trend(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def feedback_trend(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
     """Compliment and complaint events per month over the last six months."""
-    return E.feedback_trend(*_ctx(spark, location, as_of, None))
+    return E.feedback_trend(*_ctx(spark, location, as_of, None), root=root)
 
 
-def complaints_by_unit(spark: SparkSession, location: str, as_of=None, level: int = 2) -> DataFrame:
+def complaints_by_unit(spark: SparkSession, location: str, as_of=None, level: int = 2,
+                       root: int | None = None) -> DataFrame:
     """Complaint events per month and unit at a level over the last six months."""
     t, p = _ctx(spark, location, as_of, None)
-    return E.complaints_by_unit(t, p, level=level)
+    return E.complaints_by_unit(t, p, level=level, root=root)
 
 
 def event_ancestry(spark: SparkSession, location: str) -> DataFrame:
@@ -282,9 +294,12 @@ def event_ancestry(spark: SparkSession, location: str) -> DataFrame:
 
 
 def event_counts_by_field(spark: SparkSession, location: str, stage: str = "helpdesk",
-                          field: str = "helpdesk_category") -> DataFrame:
-    """Events of a stage by month, unit and field value."""
-    return E.event_counts_by_field(Tables(spark, location), stage=stage, field=field)
+                          field: str = "helpdesk_category", root: int | None = None,
+                          periods: list[str] | None = None, where: dict[str, str] | None = None,
+                          by=("month", "org_unit_id", "value")) -> DataFrame:
+    """Events of a stage by month, unit and field value, or fewer of these axes."""
+    return E.event_counts_by_field(Tables(spark, location), stage=stage, field=field, root=root, periods=periods,
+                                   where=where, by=by)
 
 
 def stage_counts_by_province_month(spark: SparkSession, location: str) -> DataFrame:

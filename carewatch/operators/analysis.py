@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.functions.dates import add_months
+
 AGGREGATES = {"avg": F.avg, "sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 
 
@@ -19,16 +22,17 @@ def pivot_table(df: DataFrame, rows: list[str], key: str, values: Iterable, valu
 
 
 def in_periods(day: Column | str, periods: Iterable[str]) -> Column:
-    """Whether a date falls in any of the listed ``yyyy`` or ``yyyyMM`` periods."""
+    """Whether a date or timestamp falls in any of the listed ``yyyy`` or ``yyyyMM`` periods.
+
+    Each period is a range of the column itself, so the condition can reach a Parquet scan.
+    """
     c = F.col(day) if isinstance(day, str) else day
     cond = F.lit(False)
     for period in periods:
-        if len(period) == 4:
-            cond = cond | (F.year(c) == int(period))
-        elif len(period) == 6:
-            cond = cond | ((F.year(c) == int(period[:4])) & (F.month(c) == int(period[4:])))
-        else:
+        if len(period) not in (4, 6):
             raise ValueError(f"period {period!r} is neither yyyy nor yyyyMM")
+        first = dt.date(int(period[:4]), int(period[4:] or 1), 1)
+        cond = cond | ((c >= F.lit(first)) & (c < F.lit(add_months(first, 12 if len(period) == 4 else 1))))
     return cond
 
 

@@ -16,10 +16,11 @@ from carewatch.config import Params
 from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
                                        response_days, whole_months)
 from carewatch.functions.values import decode, percent
+from carewatch.operators.analysis import in_periods
 from carewatch.operators.events import contains_ci, events_with_value_matching, single_values
 from carewatch.operators.ordering import number_rows
 from carewatch.plans.metrics import opt_outs_with_reason, service_ratings
-from carewatch.plans.reports import tree_of
+from carewatch.plans.reports import subtree, tree_of
 from carewatch.sources.tables import Tables
 
 HELPDESK_FIELDS = ("helpdesk_category", "helpdesk_message", "helpdesk_type", "helpdesk_operator")
@@ -43,9 +44,10 @@ def _kind_events(t: Tables, word: str) -> DataFrame:
     return events_with_value_matching(t.event_values, "helpdesk_type", contains_ci(word))
 
 
-def _helpdesk(t: Tables, start: dt.date | None, end: dt.date | None, require_time: bool = True) -> DataFrame:
-    return t.events([C.HELPDESK], start, end, require_time=require_time,
-                           cols=("event_id", "org_unit_id", "event_ts"))
+def _helpdesk(t: Tables, start: dt.date | None, end: dt.date | None, require_time: bool = True,
+              root: int | None = None) -> DataFrame:
+    ev = t.events([C.HELPDESK], start, end, require_time=require_time, cols=("event_id", "org_unit_id", "event_ts"))
+    return ev if root is None else ev.join(subtree(t, root), "org_unit_id", "left_semi")
 
 
 def _answered(t: Tables) -> DataFrame:
@@ -57,9 +59,18 @@ def _answered(t: Tables) -> DataFrame:
         F.col("response_ts").isNotNull())
 
 
-def helpdesk_listing(t: Tables, p: Params, kind: str = "compliment", start: dt.date = C.MOTHER_START) -> DataFrame:
-    """Numbered helpdesk events of a kind with their fields and response time in days."""
-    ev = _helpdesk(t, start, first_of_month(p.as_of)).join(_kind_events(t, kind), "event_id", "left_semi")
+def helpdesk_listing(t: Tables, p: Params, kind: str = "compliment", start: dt.date = C.MOTHER_START,
+                     root: int | None = None, periods: list[str] | None = None) -> DataFrame:
+    """Numbered helpdesk events of a kind with their fields and response time in days.
+
+    ``root`` keeps the events of that unit and the units below it. ``periods`` (``yyyy`` or
+    ``yyyyMM`` texts) replaces the range from ``start`` to ``as_of``'s month.
+    """
+    if periods is None:
+        ev = _helpdesk(t, start, first_of_month(p.as_of), root=root)
+    else:
+        ev = _helpdesk(t, None, None, root=root).filter(in_periods("event_ts", periods))
+    ev = ev.join(_kind_events(t, kind), "event_id", "left_semi")
     fields = single_values(t.event_values, HELPDESK_FIELDS + ("response_date",))
     names = t.org_units.select("org_unit_id", F.col("name").alias("unit_name")).dropDuplicates(["org_unit_id"])
     rows = (ev.join(fields, "event_id", "left").join(names, "org_unit_id", "left")
@@ -87,11 +98,14 @@ def complaints_pivot(t: Tables, p: Params) -> DataFrame:
             .orderBy(F.col("province").asc_nulls_first(), F.col("district").asc_nulls_first(), "year", "month"))
 
 
-def feedback_trend(t: Tables, p: Params, months: int = 6) -> DataFrame:
-    """Compliment and complaint events per month over the whole months before ``as_of``'s month."""
+def feedback_trend(t: Tables, p: Params, months: int = 6, root: int | None = None) -> DataFrame:
+    """Compliment and complaint events per month over the whole months before ``as_of``'s month.
+
+    ``root`` counts only the events of that unit and the units below it.
+    """
     end = first_of_month(p.as_of)
     first = add_months(end, -months)
-    ev = _helpdesk(t, first, end).select("event_id", F.trunc("day", "month").alias("month"))
+    ev = _helpdesk(t, first, end, root=root).select("event_id", F.trunc("day", "month").alias("month"))
     kinds = []
     for kind in ("compliment", "complaint"):
         kinds.append(ev.join(_kind_events(t, kind), "event_id", "left_semi").select(F.lit(kind).alias("kind"), "month"))
@@ -102,10 +116,13 @@ def feedback_trend(t: Tables, p: Params, months: int = 6) -> DataFrame:
         "kind", "month", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
 
 
-def complaints_by_unit(t: Tables, p: Params, level: int = 2, months: int = 6) -> DataFrame:
-    """Complaint events per month credited to each unit's ancestor at ``level``."""
+def complaints_by_unit(t: Tables, p: Params, level: int = 2, months: int = 6, root: int | None = None) -> DataFrame:
+    """Complaint events per month credited to each unit's ancestor at ``level``.
+
+    ``root`` counts only the events of that unit and the units below it.
+    """
     end = first_of_month(p.as_of)
-    ev = _helpdesk(t, add_months(end, -months), end).join(_kind_events(t, "complaint"), "event_id", "left_semi")
+    ev = _helpdesk(t, add_months(end, -months), end, root=root).join(_kind_events(t, "complaint"), "event_id", "left_semi")
     per_unit = ev.groupBy("org_unit_id", F.trunc("day", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     anc = tree_of(t).filter(F.col("depth") >= level).select("org_unit_id", F.element_at("path", level).alias("anc"))
     names = t.org_units.select(F.col("org_unit_id").alias("anc"), F.col("name").alias("unit_name")).dropDuplicates(["anc"])
@@ -122,12 +139,28 @@ def event_ancestry(t: Tables) -> DataFrame:
         "event_id", F.col("day").alias("event_date"), "org_unit_id", *[f"level{i}_name" for i in range(1, 6)])
 
 
-def event_counts_by_field(t: Tables, stage: str = C.HELPDESK, field: str = "helpdesk_category") -> DataFrame:
-    """Events of a stage per month, unit and value of one field (null for events without it)."""
+def event_counts_by_field(t: Tables, stage: str = C.HELPDESK, field: str = "helpdesk_category", root: int | None = None,
+                          periods: list[str] | None = None, where: dict[str, str] | None = None,
+                          by=("month", "org_unit_id", "value")) -> DataFrame:
+    """Events of a stage by month, unit and value of one field (null for events without it).
+
+    ``root`` keeps a subtree, ``periods`` (``yyyy`` or ``yyyyMM`` texts) some months or years, and
+    ``where`` the events whose named fields equal the given texts. ``by`` picks the axes; without
+    ``value`` every event counts once.
+    """
     ev = t.events([stage], require_time=True, cols=("event_id", "org_unit_id", "event_ts"))
+    if root is not None:
+        ev = ev.join(subtree(t, root), "org_unit_id", "left_semi")
+    if periods is not None:
+        ev = ev.filter(in_periods("event_ts", periods))
+    for name, text in (where or {}).items():
+        ev = ev.join(events_with_value_matching(t.event_values, name, F.col("value") == text), "event_id", "left_semi")
+    ev = ev.withColumn("month", F.trunc("day", "month"))
+    if "value" not in by:
+        return ev.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     vals = t.event_values.filter(F.col("field") == field).select("event_id", "value").distinct()
     return (ev.join(vals, "event_id", "left")
-            .groupBy(F.trunc("day", "month").alias("month"), "org_unit_id", "value")
+            .groupBy(*by)
             .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
 
 

@@ -23,12 +23,16 @@ from carewatch.plans.tree import tree_of
 from carewatch.sources.tables import Tables
 
 def stored(t: Tables, metrics=None, start: dt.date | None = None, before: dt.date | None = None,
-           through: dt.date | None = None) -> DataFrame:
+           through: dt.date | None = None, periods: list[str] | None = None) -> DataFrame:
     """Numeric stored facts: (metric, category, period_type, period_start, org_unit_id, num).
 
-    ``start <= period_start``, and ``< before`` or ``<= through``. Filters reach the scan.
+    ``start <= period_start``, and ``< before`` or ``<= through``. ``periods`` (``yyyy`` or
+    ``yyyyMM`` texts), when given, replaces this range. Filters reach the scan.
     """
     mv = t.metric_values
+    if periods is not None:
+        mv = mv.filter(in_periods("period_start", periods))
+        start = before = through = None
     if metrics is not None:
         mv = mv.filter(F.col("metric").isin(list(metrics)))
     if start is not None:
@@ -87,6 +91,11 @@ def tree_root(t: Tables) -> int:
     return tree_of(t).filter(F.col("depth") == 1).agg(F.min("org_unit_id").alias("id")).first()["id"]
 
 
+def subtree(t: Tables, root: int) -> DataFrame:
+    """Ids of a unit and of all units below it."""
+    return tree_of(t).filter(F.array_contains("path", F.lit(root))).select("org_unit_id")
+
+
 def _report_end(p: Params) -> dt.date:
     return first_of_month(p.as_of)
 
@@ -107,15 +116,17 @@ def _achievement(df: DataFrame) -> DataFrame:
         "empty", (F.col("registrations") == 0) & (F.col("prior_year_visits") == 0))
 
 
-def targets_by_subdistrict(t: Tables, p: Params, start: dt.date = C.REPORT_START) -> DataFrame:
+def targets_by_subdistrict(t: Tables, p: Params, start: dt.date = C.REPORT_START, periods: list[str] | None = None,
+                           include_nurses: bool = True) -> DataFrame:
     """Registrations against targets for every province, district and sub-district.
 
     Adds a grand-total row (null unit and depth): registrations over all depth-2 units including
     the unallocated one; the other sums over the other depth-2 units; facts on the root are left
     out. Achievement is ``100 x registrations / target`` to one decimal, null without a target.
+    The two nurse columns are left out without ``include_nurses``.
     """
     tree = tree_of(t)
-    facts = stored(t, TARGET_COLUMNS.values(), start=start, before=_report_end(p))
+    facts = stored(t, TARGET_COLUMNS.values(), start=start, before=_report_end(p), periods=periods)
     sums = subtree_sums(facts, tree, TARGET_COLUMNS)
     units = tree.filter(F.col("depth").between(2, 4)).select("org_unit_id", "depth", "is_unallocated")
     rows = dense(units, sums, TARGET_COLUMNS, keep=("depth", "is_unallocated"))
@@ -129,11 +140,12 @@ def targets_by_subdistrict(t: Tables, p: Params, start: dt.date = C.REPORT_START
                          *[F.coalesce(F.col(c), F.lit(0)).cast(NUMBER).alias(c) for c in TARGET_COLUMNS])
     body = rows.select("org_unit_id", F.col("depth").cast("int").alias("depth"), *TARGET_COLUMNS)
     out = _achievement(body.unionByName(total))
-    return out.select("org_unit_id", "depth", *_dbl(*TARGET_COLUMNS), "achievement", "empty")
+    shown = [c for c in TARGET_COLUMNS if include_nurses or not c.startswith("nurse_")]
+    return out.select("org_unit_id", "depth", *_dbl(*shown), "achievement", "empty")
 
 
-def targets_by_facility(t: Tables, p: Params, root: int | None = None,
-                        start: dt.date = C.REPORT_START) -> DataFrame:
+def targets_by_facility(t: Tables, p: Params, root: int | None = None, start: dt.date = C.REPORT_START,
+                        periods: list[str] | None = None) -> DataFrame:
     """Registrations against targets for every district, sub-district and facility under a province.
 
     The total row sums the district rows.
@@ -141,7 +153,7 @@ def targets_by_facility(t: Tables, p: Params, root: int | None = None,
     root = lowest_province(t) if root is None else root
     cols = {k: v for k, v in TARGET_COLUMNS.items() if k in ("registrations", "prior_year_visits", "target")}
     tree = tree_of(t)
-    facts = stored(t, cols.values(), start=start, before=_report_end(p))
+    facts = stored(t, cols.values(), start=start, before=_report_end(p), periods=periods)
     sums = subtree_sums(facts, tree, cols)
     units = (tree.filter(F.col("depth").between(3, 5) & F.array_contains("path", F.lit(root)))
              .select("org_unit_id", "depth"))
@@ -154,7 +166,7 @@ def targets_by_facility(t: Tables, p: Params, root: int | None = None,
     return out.select("org_unit_id", "depth", *_dbl(*cols), "achievement", "empty")
 
 
-def display_achievement_table(t: Tables, p: Params) -> DataFrame:
+def display_achievement_table(t: Tables, p: Params, periods: list[str] | None = None) -> DataFrame:
     """The sub-district target table as display text in tree order.
 
     Numbers are rounded half up to one decimal, grouped by thousands, a trailing ``.0`` dropped
@@ -162,7 +174,7 @@ def display_achievement_table(t: Tables, p: Params) -> DataFrame:
     by its districts, each district by its sub-districts (siblings by id); the unallocated unit
     after the provinces; the grand total last.
     """
-    rows = targets_by_subdistrict(t, p)
+    rows = targets_by_subdistrict(t, p, periods=periods)
     tree = tree_of(t).select("org_unit_id", "l2", "l3", "l4", "is_unallocated")
     keyed = rows.join(tree, "org_unit_id", "left").select(
         "*", F.col("org_unit_id").isNull().alias("__total"),
@@ -214,14 +226,15 @@ def _gestation_rows(units: DataFrame, sums: DataFrame, median_of: DataFrame, med
                     band.alias("median_band"), weeks.alias("median_weeks")))
 
 
-def gestation_national(t: Tables, p: Params, start: dt.date = C.REPORT_START) -> DataFrame:
+def gestation_national(t: Tables, p: Params, start: dt.date = C.REPORT_START,
+                       periods: list[str] | None = None) -> DataFrame:
     """Gestation band counts and shares for the country, provinces and districts.
 
     Warning when the upper two bands exceed the first (null when the first is missing); the
     national grouped median is repeated on every row.
     """
     tree = tree_of(t)
-    facts = stored(t, GESTATION_COLUMNS.values(), start=start, before=_report_end(p))
+    facts = stored(t, GESTATION_COLUMNS.values(), start=start, before=_report_end(p), periods=periods)
     sums = subtree_sums(facts, tree, GESTATION_COLUMNS)
     units = tree.filter(F.col("depth").between(1, 3)).select("org_unit_id", "depth", "l1")
     roots = sums.join(tree.filter(F.col("depth") == 1).select("org_unit_id"), "org_unit_id", "inner")
@@ -229,11 +242,11 @@ def gestation_national(t: Tables, p: Params, start: dt.date = C.REPORT_START) ->
 
 
 def gestation_drilldown(t: Tables, p: Params, root: int | None = None, hide_zero: bool = True,
-                        start: dt.date = C.REPORT_START) -> DataFrame:
+                        start: dt.date = C.REPORT_START, periods: list[str] | None = None) -> DataFrame:
     """Gestation bands for the units at depths 3-5 below a province, with that province's median."""
     root = lowest_province(t) if root is None else root
     tree = tree_of(t)
-    facts = stored(t, GESTATION_COLUMNS.values(), start=start, before=_report_end(p))
+    facts = stored(t, GESTATION_COLUMNS.values(), start=start, before=_report_end(p), periods=periods)
     sums = subtree_sums(facts, tree, GESTATION_COLUMNS)
     # The root's id read from each unit's own path keeps the median join an equi-join on a column.
     root_in_path = F.element_at("path", F.array_position("path", F.lit(root)).cast("int"))
@@ -248,14 +261,15 @@ def gestation_drilldown(t: Tables, p: Params, root: int | None = None, hide_zero
 
 # Helpdesk ------------------------------------------------------------------------------------
 
-def helpdesk_satisfaction(t: Tables, p: Params, start: dt.date = C.MOTHER_START) -> DataFrame:
+def helpdesk_satisfaction(t: Tables, p: Params, start: dt.date = C.MOTHER_START,
+                          periods: list[str] | None = None) -> DataFrame:
     """Compliments, complaints, satisfaction % and a warning for the country, provinces and districts.
 
     The warning (complaints at least as many as compliments) is null when either count is missing.
     """
     cols = {"compliments": "compliments", "complaints": "complaints"}
     tree = tree_of(t)
-    facts = stored(t, cols.values(), start=start, before=_report_end(p))
+    facts = stored(t, cols.values(), start=start, before=_report_end(p), periods=periods)
     sums = subtree_sums(facts, tree, cols)
     units = tree.filter(F.col("depth").between(1, 3)).select("org_unit_id", "depth")
     rows = dense(units, sums, cols, keep=("depth",))
@@ -276,10 +290,10 @@ NURSE_TIERS = {
 }
 
 
-def nurse_national(t: Tables, p: Params, start: dt.date = C.NURSE_START) -> DataFrame:
+def nurse_national(t: Tables, p: Params, start: dt.date = C.NURSE_START, periods: list[str] | None = None) -> DataFrame:
     """Nurse registrations by tier for the country, provinces and districts, with national shares."""
     tree = tree_of(t)
-    facts = stored(t, NURSE_TIERS.values(), start=start, through=p.as_of)
+    facts = stored(t, NURSE_TIERS.values(), start=start, through=p.as_of, periods=periods)
     sums = subtree_sums(facts, tree, NURSE_TIERS)
     units = tree.filter(F.col("depth").between(1, 3)).select("org_unit_id", "depth", "l1")
     rows = dense(units, sums, NURSE_TIERS, keep=("depth", "l1"))
@@ -292,11 +306,15 @@ def nurse_national(t: Tables, p: Params, start: dt.date = C.NURSE_START) -> Data
         *[percent(F.col(c), F.col(f"root_{c}"), 0, zero_as=0).alias(f"{c}_share") for c in cols])
 
 
-def nurse_drilldown(t: Tables, p: Params, hide_zero: bool = True, start: dt.date = C.NURSE_START) -> DataFrame:
-    """Provincial and facility nurse registrations at depths 2-5, each with its share of the parent."""
+def nurse_drilldown(t: Tables, p: Params, hide_zero: bool = True, start: dt.date = C.NURSE_START,
+                    root: int | None = None, periods: list[str] | None = None) -> DataFrame:
+    """Provincial and facility nurse registrations at depths 2-5, each with its share of the parent.
+
+    ``root`` limits the rows to that unit and the units below it; shares still refer to each parent.
+    """
     cols_in = {k: v for k, v in NURSE_TIERS.items() if k != "national"}
     tree = tree_of(t)
-    facts = stored(t, cols_in.values(), start=start, through=p.as_of)
+    facts = stored(t, cols_in.values(), start=start, through=p.as_of, periods=periods)
     sums = subtree_sums(facts, tree, cols_in)
     everyone = tree.filter(F.col("depth").isNotNull()).select(
         "org_unit_id", "depth", F.element_at("path", F.col("depth") - 1).alias("parent"))
@@ -307,6 +325,8 @@ def nurse_drilldown(t: Tables, p: Params, hide_zero: bool = True, start: dt.date
     out = (rows.filter(F.col("depth").between(2, 5)).join(parents, "parent", "left")
            .select("org_unit_id", F.col("depth").cast("int").alias("depth"), *_dbl(*cols),
                    *[percent(F.col(c), F.col(f"p_{c}"), 0, zero_as=0).alias(f"{c}_share") for c in cols]))
+    if root is not None:
+        out = out.join(subtree(t, root), "org_unit_id", "left_semi")
     if hide_zero:
         out = out.filter(~((F.col("depth") == 5) & (F.col("total") == 0)))
     return out
@@ -317,7 +337,7 @@ def nurse_drilldown(t: Tables, p: Params, hide_zero: bool = True, start: dt.date
 LAG_BANDS = ("m0", "m1", "m2", "m3plus")
 
 
-def conversion_funnel(t: Tables, p: Params, start: dt.date = C.MOTHER_START) -> DataFrame:
+def conversion_funnel(t: Tables, p: Params, start: dt.date = C.MOTHER_START, periods: list[str] | None = None) -> DataFrame:
     """National conversion funnel: 3 channels (chw, public, all) x 5 bands (four lag bands and all).
 
     Shares: a band's share of its channel's conversions; for band ``all`` the channel's share of
@@ -327,7 +347,7 @@ def conversion_funnel(t: Tables, p: Params, start: dt.date = C.MOTHER_START) ->
     channels = ("chw", "public")
     metrics = ["registrations", "chw_identifications", "public_subscriptions"] + [
         f"{ch}_conversions_{b}" for ch in channels for b in LAG_BANDS]
-    facts = stored(t, metrics, start=start, through=p.as_of)
+    facts = stored(t, metrics, start=start, through=p.as_of, periods=periods)
     sums = facts.groupBy().agg(*[F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("num"))), F.lit(0))
                                  .cast(NUMBER).alias(m) for m in metrics])
     conv = {(ch, b): F.col(f"{ch}_conversions_{b}") for ch in channels for b in LAG_BANDS}
@@ -407,20 +427,20 @@ def hierarchy_rollup(t: Tables) -> DataFrame:
                  F.coalesce(F.sum("v"), F.lit(0)).cast("double").alias("total")))
 
 
+SLICE_AXES = ("metric", "category", "month", "org_unit_id")
+
+
 def metric_slice(t: Tables, metrics=("registrations", "compliments"), root: int | None = None,
                  first_month: dt.date = dt.date(2019, 1, 1), last_month: dt.date = dt.date(2019, 12, 1),
-                 periods: list[str] | None = None) -> DataFrame:
-    """Stored facts of some metrics in a subtree and month range, summed by month and unit.
+                 periods: list[str] | None = None, by=SLICE_AXES) -> DataFrame:
+    """Stored facts of some metrics in a subtree and month range, summed by the axes in ``by``.
 
-    ``periods`` (``yyyy`` or ``yyyyMM`` texts) narrows the range to those periods.
+    ``periods`` (``yyyy`` or ``yyyyMM`` texts), when given, replaces the month range.
     """
     root = lowest_province(t) if root is None else root
-    inside = tree_of(t).filter(F.array_contains("path", F.lit(root))).select("org_unit_id")
-    facts = (stored(t, metrics, start=first_month, before=add_months(last_month, 1))
-             .join(inside, "org_unit_id", "left_semi"))
-    if periods is not None:
-        facts = facts.filter(in_periods("period_start", periods))
-    return (facts.groupBy("metric", "category", F.trunc("period_start", "month").alias("month"), "org_unit_id")
+    facts = (stored(t, metrics, start=first_month, before=add_months(last_month, 1), periods=periods)
+             .join(subtree(t, root), "org_unit_id", "left_semi"))
+    return (facts.withColumn("month", F.trunc("period_start", "month")).groupBy(*by)
             .agg(F.sum("num").cast("double").alias("value")))
 
 
