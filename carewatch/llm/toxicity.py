@@ -76,13 +76,25 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return rows.join(totals, "ctx").select("gram", "n", value.alias("value"))
 
 
+class _WordValues(dict):
+    """Evidence of each word seen so far, computed when it is first looked up."""
+
+    def __init__(self, measure):
+        super().__init__()
+        self.measure = measure
+
+    def __missing__(self, word: str) -> float:
+        value = self[word] = self.measure(word)
+        return value
+
+
 class ToxicityModel:
     """Scoring table plus the cut between ordinary and toxic evidence."""
 
     def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray, cut: float = 0.02, slope: float = 100.0):
         self.entries, self.cut, self.slope = (slots, checks, values), cut, slope
         self._table = None  # filled where it is first read, so the driver only holds the entries
-        self._words: dict[str, float] = {}
+        self._words = _WordValues(self._word)
 
     def __reduce__(self):
         return ToxicityModel, (*self.entries, self.cut, self.slope)
@@ -101,15 +113,9 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> float:
         found = WORD.findall((text or "").lower())
-        known, total = self._words, 0.0
-        for word in found:
-            value = known.get(word)
-            if value is None:
-                if len(known) > 1_000_000:
-                    known.clear()
-                value = known[word] = self._word(word)
-            total += value
-        return total / (len(found) + SHORT)
+        if len(self._words) > 500_000:
+            self._words.clear()
+        return sum(map(self._words.__getitem__, found)) / (len(found) + SHORT)
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Put the cut where the given texts fall on the wrong side least, in the widest such gap.
