@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch import config as C
 from carewatch.config import Params
 from carewatch.operators.hierarchy import org_paths
 from carewatch.plans import event_reports as E
@@ -464,19 +463,17 @@ def streaming_event_ingest(spark: SparkSession, location: str, canonical: str |
 def streaming_daily_signups(spark: SparkSession, location: str, store: str | None = None,
                             canonical: str | None = None, checkpoint: str | None = None,
                             run_ts: dt.datetime | None = None) -> DataFrame:
-    """Daily signup counts kept current from the event stream; returns the counted series."""
+    """Daily signup counts kept current from the event stream, merged into the stored facts; returns the counts."""
     t = Tables(spark, location)
-    store = store or scratch_path(spark, "stream-store")
+    store = _working_store(spark, t, store)
+    canonical = canonical or scratch_path(spark, "stream-events")
     series = RF.catalog_series(t, [RF.SIGNUP_FAMILY])
     query = ST.start_daily_signups(
         ST.event_stream(spark, table_path(location, "program_events")), t.enrollments,
-        canonical or scratch_path(spark, "stream-events"), store, series,
+        canonical, store, series,
         checkpoint or scratch_path(spark, "signups-checkpoint"), run_ts or _now())
     query.awaitTermination()
-    return (S.read_store(spark, store)
-            .filter(F.col("metric").isin(list(C.SIGNUP_METRICS.values())) & (F.col("period_type") == C.DAY))
-            .select("metric", "category", "period_type", "period_start", "org_unit_id",
-                    F.col("value").cast("bigint").alias("value")))
+    return ST.streamed_signups(spark, canonical, t.enrollments, store)
 
 
 def org_unit_paths(spark: SparkSession, location: str) -> DataFrame:

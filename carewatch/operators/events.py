@@ -52,15 +52,18 @@ def with_person(events: DataFrame, enrollments: DataFrame) -> DataFrame:
                        "enrollment_id", "inner")
 
 
-def single_values(values: DataFrame, fields: Iterable[str]) -> DataFrame:
+def single_values(values: DataFrame, fields: Iterable[str], events: DataFrame | None = None) -> DataFrame:
     """One row per event holding any of ``fields``, one column per field.
 
     A field's column holds its value when every row of that field for the event carries the same
     non-null text; it is null when the field is absent, null, or repeated with different values.
-    All fields are gathered in one aggregation keyed by ``event_id`` (one shuffle).
+    All fields are gathered in one aggregation keyed by ``event_id`` (one shuffle). With ``events``,
+    only values of those events are gathered, so a short window does not aggregate all history.
     """
     fields = list(fields)
     df = values.filter(F.col("field").isin(fields))
+    if events is not None:
+        df = df.join(events.select("event_id"), "event_id", "left_semi")
     aggs = []
     for f in fields:
         v = F.when(F.col("field") == f, F.col("value"))

@@ -127,7 +127,7 @@ def conversion_lags(t: Tables, p: Params) -> DataFrame:
 def _registrations_with(t: Tables, p: Params, fld: str, start: dt.date) -> DataFrame:
     ev = t.events([C.REGISTRATION], start, p.as_of,
                          cols=("event_id", "org_unit_id", "event_ts"))
-    vals = single_values(t.event_values, [fld]).select(
+    vals = single_values(t.event_values, [fld], ev).select(
         "event_id", parse_iso_date(F.col(fld)).alias("value_date"))
     return ev.join(vals, "event_id", "inner").filter(F.col("value_date").isNotNull())
 
@@ -188,7 +188,7 @@ def service_ratings(t: Tables, p: Params) -> DataFrame:
     """Answers per rating question (the metric) and satisfaction level (the category)."""
     ev = t.events([C.SERVICE_RATING], p.window_start_from(C.MOTHER_START),
                          p.as_of, cols=("event_id", "org_unit_id", "event_ts"))
-    vals = single_values(t.event_values, C.RATING_FIELDS)
+    vals = single_values(t.event_values, C.RATING_FIELDS, ev)
     answers = F.array(*[F.struct(F.lit(f).alias("metric"), decode(F.col(f), C.RATING_LEVELS).alias("category"))
                         for f in C.RATING_FIELDS])
     rows = (ev.join(vals, "event_id", "inner")
@@ -209,7 +209,7 @@ def opt_outs_with_reason(t: Tables, p: Params) -> DataFrame:
     """Opt-outs in the window with a single valid reason: (event_id, enrollment_id, org_unit_id, day, reason)."""
     ev = t.events([C.OPT_OUT], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
-    vals = single_values(t.event_values, ["opt_out_reason"])
+    vals = single_values(t.event_values, ["opt_out_reason"], ev)
     return (ev.join(vals, "event_id", "inner")
             .select("event_id", "enrollment_id", "org_unit_id", "day",
                     decode(F.col("opt_out_reason"), {k: series_name(v) for k, v in C.OPT_OUT_REASONS.items()})
@@ -263,13 +263,14 @@ def helpdesk_feedback(t: Tables, p: Params) -> DataFrame:
     """Helpdesk compliments and complaints by the lower-cased, untrimmed prefix of their type."""
     ev = t.events([C.HELPDESK], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
+    vals = single_values(t.event_values, ["helpdesk_type"], ev)
     ev = with_enrollment(ev, t.enrollments)
     kind = F.lower(F.col("helpdesk_type"))
     metric = None
     for prefix, name in C.HELPDESK_PREFIXES:
         cond = kind.startswith(prefix)
         metric = F.when(cond, F.lit(name)) if metric is None else metric.when(cond, F.lit(name))
-    rows = ev.join(single_values(t.event_values, ["helpdesk_type"]), "event_id", "inner")
+    rows = ev.join(vals, "event_id", "inner")
     return daily_tally(rows, metric)
 
 
@@ -294,24 +295,31 @@ def first_nurse_registrations(t: Tables, p: Params) -> DataFrame:
             .withColumn("day", F.to_date("event_ts")))
 
 
-def nurse_registrations(t: Tables, p: Params) -> DataFrame:
-    """First registrations per nurse key at the registering unit (ignores the lookback)."""
-    return daily_tally(first_nurse_registrations(t, p), "nurse_registrations")
+def nurse_registrations(t: Tables, p: Params, first: DataFrame | None = None) -> DataFrame:
+    """First registrations per nurse key at the registering unit (ignores the lookback).
+
+    ``first`` takes rows of ``first_nurse_registrations`` that several series share.
+    """
+    return daily_tally(first_nurse_registrations(t, p) if first is None else first, "nurse_registrations")
 
 
-def nurse_registrations_by_tier(t: Tables, p: Params, paths: DataFrame | None = None) -> DataFrame:
+def nurse_registrations_by_tier(t: Tables, p: Params, paths: DataFrame | None = None,
+                                first: DataFrame | None = None) -> DataFrame:
     """First nurse registrations at national (depth 1) and facility (depth 5) units."""
     paths = unit_paths(t) if paths is None else paths
-    regs = first_nurse_registrations(t, p).join(paths.select("org_unit_id", "depth"), "org_unit_id", "inner")
+    first = first_nurse_registrations(t, p) if first is None else first
+    regs = first.join(paths.select("org_unit_id", "depth"), "org_unit_id", "inner")
     metric = (F.when(F.col("depth") == 1, F.lit("nurse_registrations_national"))
               .when(F.col("depth") == 5, F.lit("nurse_registrations_facility")))
     return daily_tally(regs, metric)
 
 
-def nurse_registrations_provincial(t: Tables, p: Params, paths: DataFrame | None = None) -> DataFrame:
+def nurse_registrations_provincial(t: Tables, p: Params, paths: DataFrame | None = None,
+                                   first: DataFrame | None = None) -> DataFrame:
     """First nurse registrations at depths 2-4, credited to their depth-2 ancestor."""
     paths = unit_paths(t) if paths is None else paths
-    regs = (first_nurse_registrations(t, p)
+    first = first_nurse_registrations(t, p) if first is None else first
+    regs = (first
             .join(paths.filter(F.col("depth").between(2, 4)).select("org_unit_id", "l2"), "org_unit_id", "inner"))
     return daily_tally(regs, "nurse_registrations_provincial", unit="l2")
 
@@ -332,8 +340,9 @@ def nurse_opt_outs(t: Tables, p: Params) -> DataFrame:
 
 def nurse_opt_out_reasons(t: Tables, p: Params) -> DataFrame:
     """Nurse opt-outs per reason, given as a code or its exact, case-sensitive label."""
-    ev = with_enrollment(_nurse_opt_out_events(t, p), t.enrollments)
-    rows = ev.join(single_values(t.event_values, ["nurse_opt_out_reason"]), "event_id", "inner")
+    ev = _nurse_opt_out_events(t, p)
+    vals = single_values(t.event_values, ["nurse_opt_out_reason"], ev)
+    rows = with_enrollment(ev, t.enrollments).join(vals, "event_id", "inner")
     return daily_tally(rows, _reason_codes("nurse_opt_out_reason", C.NURSE_OPT_OUT_REASONS,
                                            "nurse_opt_outs_", labels_too=True))
 

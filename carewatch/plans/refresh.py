@@ -19,12 +19,14 @@ from carewatch.operators.events import EVENT_COLS
 from carewatch.operators.tally import stack
 from carewatch.plans import metrics as M
 from carewatch.plans.tree import unit_paths
-from carewatch.session import checkpoint_dir
+from carewatch.session import checkpoint_dir, remove_scratch, scratch_path
 from carewatch.sources import store as S
 from carewatch.sources.tables import STORE_KEY, Tables
 
 SIGNUP_FAMILY = "signups"
 OPT_OUT_FAMILIES = ("opt_outs", "attributed_opt_outs")
+TIER_FAMILIES = ("nurse_registrations_by_tier", "nurse_registrations_provincial")
+FIRST_NURSE_FAMILIES = ("nurse_registrations", *TIER_FAMILIES)
 
 
 def catalog_series(t: Tables, families) -> DataFrame:
@@ -33,31 +35,32 @@ def catalog_series(t: Tables, families) -> DataFrame:
             .select("metric", "category").distinct())
 
 
-def with_staged_events(t: Tables) -> Tables:
-    """The tables with the event log de-duplicated once into the shared checkpoint folder.
+def with_staged_events(t: Tables, path: str) -> Tables:
+    """The tables with the distinct events written once to ``path``, as Parquet by stage.
 
-    Families read events in different windows and stages; staging the distinct events once (only
-    the columns the families use) replaces one de-duplication shuffle per family by a single one.
-    The checkpoint is reliable, so a lost executor re-reads it instead of recomputing the shuffle.
+    Families read events in different windows and stages. Staging replaces one de-duplication
+    shuffle per family by a single one, and every family still reads only its own stages, columns
+    and, through pushed filters, days. A lost executor re-reads the files.
     """
-    if t.unique_events:
-        return t
-    checkpoint_dir(t.spark)
-    staged = t.program_events.select(*EVENT_COLS).dropDuplicates(["event_id"]).checkpoint(eager=True)
-    return t.copy().with_unique_events(staged)
+    events = t.program_events.select(*EVENT_COLS)
+    events.dropDuplicates(["event_id"]).write.partitionBy("stage").parquet(path)
+    return t.copy().with_unique_events(t.spark.read.schema(events.schema).parquet(path))
 
 
 def family_tallies(t: Tables, p: Params, families=None) -> DataFrame:
     """All tallies of the chosen families (default: every refreshed family), stacked."""
     names = list(M.FAMILIES) if families is None else list(families)
-    paths = unit_paths(t)
-    parts = []
-    for name in names:
-        fn = M.FAMILIES[name]
-        if name in ("nurse_registrations_by_tier", "nurse_registrations_provincial"):
-            parts.append(fn(t, p, paths=paths))
-        else:
-            parts.append(fn(t, p))
+    shared = {name: {} for name in names}
+    if any(name in TIER_FAMILIES for name in names):
+        paths = unit_paths(t)
+        for name in set(names) & set(TIER_FAMILIES):
+            shared[name]["paths"] = paths
+    if sum(name in FIRST_NURSE_FAMILIES for name in names) > 1:
+        checkpoint_dir(t.spark)
+        first = M.first_nurse_registrations(t, p).checkpoint()
+        for name in set(names) & set(FIRST_NURSE_FAMILIES):
+            shared[name]["first"] = first
+    parts = [M.FAMILIES[name](t, p, **shared[name]) for name in names]
     cols = ["metric", "category", "period_type", "period_start", "org_unit_id"]
     return stack(*[df.select(*cols, F.col("value").cast("double").alias("value")) for df in parts])
 
@@ -65,10 +68,15 @@ def family_tallies(t: Tables, p: Params, families=None) -> DataFrame:
 def refresh(t: Tables, p: Params, store_path: str, run_ts: dt.datetime, families=None) -> DataFrame:
     """Recount the families over the window, merge into the store and return the audit log."""
     names = list(M.FAMILIES) if families is None else list(families)
-    if len(names) > 1:
-        t = with_staged_events(t)
+    staging = None
+    if len(names) > 1 and not t.unique_events:
+        staging = scratch_path(t.spark, "distinct-events")
+        t = with_staged_events(t, staging)
     tally = family_tallies(t, p, names)
-    return S.merge(t.spark, store_path, tally, catalog_series(t, names), run_ts, p.stored_by).orderBy("metric", "category")
+    log = S.merge(t.spark, store_path, tally, catalog_series(t, names), run_ts, p.stored_by)
+    if staging:
+        remove_scratch(t.spark, staging)  # the merge has stored its tally and log
+    return log.orderBy("metric", "category")
 
 
 def restate_signups(t: Tables, p: Params, store_path: str, run_ts: dt.datetime) -> DataFrame:

@@ -84,14 +84,34 @@ def start_event_ingest(stream: DataFrame, canonical: str, checkpoint: str, avail
 def recount_days(spark: SparkSession, canonical: str, enrollments: DataFrame, days: DataFrame) -> DataFrame:
     """Daily signups for the given (month, day) pairs, counted from the canonical events."""
     months = [r[0] for r in days.select("month").distinct().collect()]
-    ev = (read_canonical(spark, canonical).filter(F.col(EVENT_MONTH).isin(months))
-          .filter(F.col("stage").isin(list(C.SIGNUP_METRICS)) & F.col("event_ts").isNotNull())
-          .select("event_id", "enrollment_id", "stage", "org_unit_id", F.to_date("event_ts").alias("day"))
-          .join(F.broadcast(days.select("day").distinct()), "day", "left_semi")
-          .join(enrollments.select("enrollment_id"), "enrollment_id", "left_semi"))
+    ev = (_signup_events(read_canonical(spark, canonical).filter(F.col(EVENT_MONTH).isin(months)), enrollments)
+          .join(days.select("day").distinct(), "day", "left_semi"))
     return daily_tally(ev, decode(F.col("stage"), C.SIGNUP_METRICS))
 
 
+def _signup_events(events: DataFrame, enrollments: DataFrame) -> DataFrame:
+    return (events.filter(F.col("stage").isin(list(C.SIGNUP_METRICS)) & F.col("event_ts").isNotNull())
+            .select("event_id", "enrollment_id", "stage", "org_unit_id", F.to_date("event_ts").alias("day"))
+            .join(enrollments.select("enrollment_id"), "enrollment_id", "left_semi"))
+
+
+def streamed_signups(spark: SparkSession, canonical: str, enrollments: DataFrame, store_path: str) -> DataFrame:
+    """The store's daily signup facts that the streamed events account for.
+
+    The store may hold other facts, also of these metrics and with text that is no number; only
+    units and days with a streamed event are returned.
+    """
+    counted = (_signup_events(read_canonical(spark, canonical), enrollments)
+               .select(decode(F.col("stage"), C.SIGNUP_METRICS).alias("metric"), F.col("day").alias("period_start"), "org_unit_id")
+               .distinct().withColumnRenamed("org_unit_id", "__unit"))
+    stored = S.read_store(spark, store_path).filter((F.col("period_type") == C.DAY) & (F.col("category") == "default"))
+    same_unit = F.col("org_unit_id").eqNullSafe(F.col("__unit"))
+    keys = (stored["metric"] == counted["metric"]) & (stored["period_start"] == counted["period_start"]) & same_unit
+    return (stored.join(counted, keys, "left_semi")
+            .select("metric", "category", "period_type", "period_start", "org_unit_id",
+                    F.col("value").try_cast("bigint").alias("value")))
+
+
 def start_daily_signups(stream: DataFrame, enrollments: DataFrame, canonical: str, store_path: str,
                         series: DataFrame, checkpoint: str, run_ts: dt.datetime,
                         available_now: bool = True) -> StreamingQuery:

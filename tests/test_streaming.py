@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from carewatch.sources.store import read_store
+from carewatch.sources.store import read_store, write_store
 from carewatch.streaming import events as ST
 from tests.helpers import frame, ts
 
@@ -64,3 +64,25 @@ def test_restart_counts_each_event_once(spark):
     assert held.count() == 7
     assert held.select("event_id").distinct().count() == 7
     assert held.filter(F.col("event_ts").isNull()).count() == 1
+
+
+def test_stream_merges_into_a_filled_store(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, canonical, store, ckpt = (os.path.join(root, n) for n in ("in", "events", "store", "ckpt"))
+    os.makedirs(source)
+    day = dt.date(2020, 3, 1)
+
+    def fact(unit, value):
+        return ("registrations", "default", "day", day, unit, value, "import", day, ts("2020-03-05 00:00:00"), False, False)
+
+    # Made-up facts: a count to correct, text that is no number, and a unit without events.
+    write_store(frame(spark, "metric_values", [fact(10, "7"), fact(11, "n/a"), fact(12, "n/a")]), store)
+    _batch(source, "part-1", [(i, 100, "registration", unit, ts("2020-03-01 09:00:00"), ts("2020-03-01 10:00:00"))
+                              for i, unit in enumerate((10, 10, 11))])
+    enrollments = frame(spark, "enrollments", [(100, 100, "mother", ts("2019-01-01 00:00:00"), "active")])
+    series = spark.createDataFrame(SERIES, "metric string, category string")
+    ST.start_daily_signups(ST.event_stream(spark, source), enrollments, canonical, store, series, ckpt, RUN).awaitTermination()
+
+    counted = ST.streamed_signups(spark, canonical, enrollments, store)
+    assert sorted((r.org_unit_id, r.value) for r in counted.collect()) == [(10, 2), (11, 1)]
+    assert {r.org_unit_id: r.value for r in read_store(spark, store).collect()} == {10: "2", 11: "1", 12: "n/a"}
