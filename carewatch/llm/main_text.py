@@ -1,15 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped first: every block element becomes a line, and an element that cannot belong to the
-article (menus, footers, adverts, scripts, ...) leaves as many empty lines as the sliding window is
-long. Summed over that window, the text length surges where running text begins and dives to nothing
-where it ends. What lies between a surge and its dive is kept whole.
+article (menus, footers, adverts, ...) leaves a gap. Summed over a sliding window, the text length
+surges where running text begins and dives to nothing where it ends or a gap follows. What lies between
+a surge and its dive is kept whole. Article and main elements only help to find the bounds.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ SURGE = 86   # characters within a window that mark running text
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_WORD = re.compile(r"[a-z0-9]+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "button"}
 _BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -37,26 +40,40 @@ _OUTSIDE_WORDS = {
 }
 
 
-def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _OUTSIDE or (name == "header" and not in_article):
-        return True
+class Line(NamedTuple):
+    text: str               # '' where an element with marks of its own ends
+    plain: int              # characters outside links
+    marks: tuple[str, ...]  # what speaks for its lying outside the article
+    top: int                # outermost article or main element around it, or -1
+
+
+def _marks(name: str, attributes: str, in_article: bool) -> tuple[str, ...]:
+    """What speaks for an element lying outside the article: '<name>', or words of its attributes.
+
+    A listed word within a longer name counts with what stands before it: ``has-sidebar`` is not ``sidebar``.
+    """
+    found = [f"<{name}>"] if name in _OUTSIDE or (name == "header" and not in_article) else []
     if name in ("html", "body", "main") or not attributes:
-        return False
+        return tuple(found)
     for key, value in _NAMES.findall(attributes):
         value, key = value.strip("\"'").lower(), key.lower()
-        if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value in _OUTSIDE_ROLES):
-            return True
-        if key in ("class", "id"):
-            words = set(re.split(r"[^a-z0-9]+", value))
-            if words & _OUTSIDE_WORDS or (not in_article and words & {"header"}):
-                return True
-    return False
-
-
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text ('' for a gap), its length outside links, and whether it lies in an article element."""
-    lines: list[tuple[str, int, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, outside the article, within an article element
+        if key == "hidden" or (key == "aria-hidden" and value == "true"):
+            found.append("hidden")
+        elif key == "role" and value in _OUTSIDE_ROLES:
+            found.append(f"role {value}")
+        elif key in ("class", "id"):
+            for token in value.split():
+                for word in _WORD.finditer(token):
+                    if word[0] in _OUTSIDE_WORDS or (not in_article and word[0] == "header"):
+                        found.append(token[:word.end()].lstrip("-_"))
+    return tuple(found)
+
+
+def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple[str, ...]]]]:
+    """Lines of a page, and for each outermost article or main element the marks around it and its own."""
+    lines: list[Line] = []
+    tops: list[tuple[tuple[str, ...], tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...], int]] = []  # element, marks, outermost article
     parts: list[str] = []
     plain = at = 0
 
@@ -64,21 +81,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal parts, plain
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, plain, stack[-1][2] if stack else False))
+            _, marks, top = stack[-1] if stack else ("", (), -1)
+            lines.append(Line(text, plain, marks, top))
         parts, plain = [], 0
 
     def close(name: str) -> None:
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == name:
-                gap = any(s[1] for s in stack[i:]) and not (i and stack[i - 1][1])
+                if stack[-1][1] != (stack[i - 1][1] if i else ()):
+                    flush()
+                    lines.append(Line("", 0, stack[-1][1], -1))
                 del stack[i:]
-                if gap:
-                    lines.extend([("", 0, False)] * WINDOW)
                 return
 
     def say(text: str) -> None:
         nonlocal plain
-        if text and not (stack and stack[-1][1]):
+        if text:
             text = html.unescape(text)
             parts.append(text)
             if not any(s[0] == "a" for s in stack):
@@ -109,38 +127,53 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             close("p")
         elif name in _CLOSES_ITSELF and stack and stack[-1][0] == name:
             close(name)
-        above = stack[-1] if stack else ("", False, False)
-        inside = above[2] or name in ("article", "main")
-        stack.append((name, above[1] or _is_outside(name, tag[3], above[2]), inside))
+        _, above, top = stack[-1] if stack else ("", (), -1)
+        own = _marks(name, tag[3], top >= 0)
+        if own:
+            flush()
+        if top < 0 and name in ("article", "main"):
+            top = len(tops)
+            tops.append((above, own))
+        stack.append((name, above + own, top))
     rest = page[at:]
     say(rest if not re.match(r"<[A-Za-z/!]", rest[rest.rfind("<"):] if "<" in rest else "") else rest[:rest.rfind("<")])
     flush()
-    return lines
+    return lines, tops
+
+
+def _stretches(lines: list[Line], ignored: set[str]) -> list[tuple[int, list[Line]]]:
+    """Runs of lines between dives, each with its highest window sum; no window reaches over a gap or an article's edge."""
+    parts: list[list[Line]] = [[]]
+    for line in lines:
+        outside = not ignored.issuperset(line.marks)
+        if outside or (line.text and parts[-1] and parts[-1][-1].top != line.top):
+            parts.append([])
+        if line.text and not outside:
+            parts[-1].append(line)
+    found = []
+    for part in parts:
+        sums = [sum(line.plain for line in part[i:i + WINDOW]) for i in range(len(part))]
+        for _, run in groupby(range(len(part)), lambda i: sums[i] > 0):
+            run = list(run)
+            found.append((max(sums[i] for i in run), [part[i] for i in run]))
+    return found
 
 
 def main_text(page: str | None) -> str:
     """Text between surges and dives, lines joined by an empty line; '' if the page has none.
 
-    If the page marks an article or main element, only stretches within it count, however short.
-    Otherwise a stretch needs a window of ``SURGE`` characters, or to be the page's longest.
+    A stretch counts if a window of it reaches ``SURGE`` characters. An article or main element that
+    holds such a stretch, or is the page's only one, sets the bounds: all its lines count, however short.
+    If nothing surges, the text is what these elements hold, or else the longest stretch.
     """
-    lines = page_lines(page or "")
-    if any(within for _, _, within in lines):
-        return "\n\n".join(text for text, _, within in lines if text and within)
-    sizes = [n for _, n, _ in lines] + [0] * WINDOW
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(lines))]
-    stretches, start = [], None
-    for i in range(len(lines) + 1):
-        running = i < len(lines) and sums[i] > 0 and lines[i][0] != ""
-        if running and start is None:
-            start = i
-        elif not running and start is not None:
-            stretches.append((max(sums[start:i]), start, i))
-            start = None
-    if not stretches:
-        return ""
-    enough = min(SURGE, max(s[0] for s in stretches))
-    return "\n\n".join(text for peak, a, b in stretches if peak >= enough for text, _, _ in lines[a:b])
+    lines, tops = page_lines(page or "")
+    found = _stretches(lines, set())
+    marked = {run[0].top for _, run in found} - {-1}
+    surging = {run[0].top for peak, run in found if peak >= SURGE}
+    whole = marked if len(marked) == 1 or not surging else marked & surging
+    enough = SURGE if surging or marked else max([1, *(peak for peak, _ in found)])
+    kept = [peak >= enough or run[0].top in whole for peak, run in found]
+    return "\n\n".join(line.text for (_, run), keep in zip(found, kept) if keep for line in run)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
