@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import groupby
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ SURGE = 86   # characters within a window that mark running text
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/$")  # a slash that ends an unquoted value closes nothing
 _WORD = re.compile(r"[a-z0-9]+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "button"}
@@ -38,6 +40,7 @@ _OUTSIDE_WORDS = {
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+_BARE = _OUTSIDE_WORDS | {"header", "hidden", "<form>"}
 
 
 class Line(NamedTuple):
@@ -115,7 +118,7 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
         if ending:
             close(name)
             continue
-        if name in _RAW:
+        if name in _RAW and not _SELF_CLOSED.search(tag[3]):
             end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
@@ -141,6 +144,30 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
     return lines, tops
 
 
+def _wrapping(lines: list[Line], tops: list[tuple[tuple[str, ...], tuple[str, ...]]]) -> set[str]:
+    """Marks that say nothing on this page, since what they cover is its article or most of its text.
+
+    Names of elements yield only to an article within. Bare words (``comments``) also yield if there is
+    no other running text and no article elsewhere, longer names (``has-sidebar``) if they cover most text.
+    """
+    held, within = Counter(), Counter()
+    for line in lines:
+        for mark in set(line.marks):
+            held[mark] += line.plain
+        for mark in set(tops[line.top][0]) if line.top >= 0 else ():
+            within[mark] += line.plain
+    ignored: set[str] = set()
+    clear = sum(line.plain for line in lines if not line.marks)
+    for mark, size in sorted(held.items(), key=lambda x: (-x[1], x[0])):
+        most = size >= SURGE and size > clear and (mark[0] != "<" or mark == "<form>")
+        if mark in _BARE or mark.startswith("role "):
+            most = most and clear < SURGE and all(mark in above + own for above, own in tops)
+        if within[mark] > clear or most:
+            ignored.add(mark)
+            clear = sum(line.plain for line in lines if ignored.issuperset(line.marks))
+    return ignored
+
+
 def _stretches(lines: list[Line], ignored: set[str]) -> list[tuple[int, list[Line]]]:
     """Runs of lines between dives, each with its highest window sum; no window reaches over a gap or an article's edge."""
     parts: list[list[Line]] = [[]]
@@ -167,7 +194,7 @@ def main_text(page: str | None) -> str:
     If nothing surges, the text is what these elements hold, or else the longest stretch.
     """
     lines, tops = page_lines(page or "")
-    found = _stretches(lines, set())
+    found = _stretches(lines, _wrapping(lines, tops))
     marked = {run[0].top for _, run in found} - {-1}
     surging = {run[0].top for peak, run in found if peak >= SURGE}
     whole = marked if len(marked) == 1 or not surging else marked & surging
