@@ -48,6 +48,7 @@ class Line(NamedTuple):
     plain: int              # characters outside links
     marks: tuple[str, ...]  # what speaks for its lying outside the article
     top: int                # outermost article or main element around it, or -1
+    near: tuple[int, ...]   # its block element and that one's parent
 
 
 def _marks(name: str, attributes: str, in_article: bool) -> tuple[str, ...]:
@@ -76,16 +77,17 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
     """Lines of a page, and for each outermost article or main element the marks around it and its own."""
     lines: list[Line] = []
     tops: list[tuple[tuple[str, ...], tuple[str, ...]]] = []
-    stack: list[tuple[str, tuple[str, ...], int]] = []  # element, marks, outermost article
+    stack: list[tuple[str, tuple[str, ...], int, int]] = []  # element, marks, outermost article, number
     parts: list[str] = []
-    plain = at = 0
+    plain = at = number = 0
 
     def flush() -> None:
         nonlocal parts, plain
         text = " ".join("".join(parts).split())
         if text:
-            _, marks, top = stack[-1] if stack else ("", (), -1)
-            lines.append(Line(text, plain, marks, top))
+            _, marks, top, _ = stack[-1] if stack else ("", (), -1, 0)
+            blocks = [s[3] for s in stack if s[0] in _BLOCK][-2:]
+            lines.append(Line(text, plain, marks, top, (0, *blocks)[-2:]))
         parts, plain = [], 0
 
     def close(name: str) -> None:
@@ -93,7 +95,7 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
             if stack[i][0] == name:
                 if stack[-1][1] != (stack[i - 1][1] if i else ()):
                     flush()
-                    lines.append(Line("", 0, stack[-1][1], -1))
+                    lines.append(Line("", 0, stack[-1][1], -1, ()))
                 del stack[i:]
                 return
 
@@ -130,14 +132,15 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
             close("p")
         elif name in _CLOSES_ITSELF and stack and stack[-1][0] == name:
             close(name)
-        _, above, top = stack[-1] if stack else ("", (), -1)
+        _, above, top, _ = stack[-1] if stack else ("", (), -1, 0)
         own = _marks(name, tag[3], top >= 0)
         if own:
             flush()
         if top < 0 and name in ("article", "main"):
             top = len(tops)
             tops.append((above, own))
-        stack.append((name, above + own, top))
+        number += 1
+        stack.append((name, above + own, top, number))
     rest = page[at:]
     say(rest if not re.match(r"<[A-Za-z/!]", rest[rest.rfind("<"):] if "<" in rest else "") else rest[:rest.rfind("<")])
     flush()
@@ -192,6 +195,7 @@ def main_text(page: str | None) -> str:
     A stretch counts if a window of it reaches ``SURGE`` characters. An article or main element that
     holds such a stretch, or is the page's only one, sets the bounds: all its lines count, however short.
     If nothing surges, the text is what these elements hold, or else the longest stretch.
+    A short stretch also counts beside one that does, if both lie in the same parent element.
     """
     lines, tops = page_lines(page or "")
     found = _stretches(lines, _wrapping(lines, tops))
@@ -200,6 +204,11 @@ def main_text(page: str | None) -> str:
     whole = marked if len(marked) == 1 or not surging else marked & surging
     enough = SURGE if surging or marked else max([1, *(peak for peak, _ in found)])
     kept = [peak >= enough or run[0].top in whole for peak, run in found]
+    near = [{n for line in run for n in line.near} for _, run in found]
+    for step, order in ((-1, range(1, len(found))), (1, range(len(found) - 2, -1, -1))):
+        for i in order:
+            if kept[i + step] and found[i][0] > 0 and found[i][1][0].top == found[i + step][1][0].top and near[i] & near[i + step]:
+                kept[i] = True
     return "\n\n".join(line.text for (_, run), keep in zip(found, kept) if keep for line in run)
 
 
