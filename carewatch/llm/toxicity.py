@@ -7,7 +7,8 @@ by one class only is thus compared with what both share, not with a chance gap.
 of texts, so one text that repeats a word does not make the word toxic.
 
 A text's evidence is the sum over its words of toxic minus ordinary log-likelihood, less what
-chance alone brings about, divided by the text's length in words.
+chance alone brings about, divided by the text's length in words. Every word beginning counts: those
+too many to broadcast stay in a table split by n-gram, which the texts' words are joined with.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewatch.llm.gram_table import GramTable, split_table
+from carewatch.llm.ngrams import checkpointed
+
 WORD = re.compile(r"[^\W\d_]{1,10}")
 DISCOUNT = 0.95
 SHRINK = 5.0        # texts at which an n-gram's evidence counts half
 CHANCE = 2.0        # log-likelihood difference per word that is put down to chance
 SHORT = 20          # words added to every length, so a short text needs more than one odd word
-SLOTS = 1 << 22     # size of the scoring table: what is broadcast does not grow with the corpus
+SLOTS = 1 << 22     # word beginnings that are broadcast, the most frequent ones; all others are joined
 CALIBRATION_ROWS = 20_000
 
 
@@ -89,34 +93,53 @@ class _WordValues(dict):
 
 
 class ToxicityModel:
-    """Scoring table plus the cut between ordinary and toxic evidence."""
+    """Values of word beginnings plus the cut between ordinary and toxic evidence.
+
+    ``rest`` holds the rows (gram, value) that ``table`` has no room for; it stays with the driver.
+    """
 
-    def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray, cut: float = 0.02, slope: float = 100.0):
-        self.entries, self.cut, self.slope = (slots, checks, values), cut, slope
-        self._table = None  # filled where it is first read, so the driver only holds the entries
+    def __init__(self, table: GramTable, rest: DataFrame | None = None, cut: float = 0.02, slope: float = 100.0):
+        self.table, self.rest, self.cut, self.slope = table, rest, cut, slope
         self._words = _WordValues(self._word)
+        self._open: dict[str, tuple[float, list[str]]] = {}  # words with beginnings to be joined
 
     def __reduce__(self):
-        return ToxicityModel, (*self.entries, self.cut, self.slope)
+        return ToxicityModel, (self.table, None, self.cut, self.slope)
 
     def _word(self, word: str) -> float:
-        if self._table is None:
-            self._table = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-            for column, values in zip(self._table, self.entries[1:]):
-                column[self.entries[0]] = values
-        (checks, values), total = self._table, 0.0
+        total, missing = 0.0, []
         for gram in _beginnings(word):
             h = xxhash.xxh64_intdigest(gram.encode("utf-8", "replace"), 42)
-            if checks[h % SLOTS] == h >> 32:
-                total += float(values[h % SLOTS])
+            h -= (h >> 63) << 64
+            value = self.table.find(h)
+            if value is not None:
+                total += value
+            elif self.table.is_elsewhere(h):
+                missing.append(gram)
+        if missing:
+            self._open[word] = total, missing
+            return 0.0
         return max(total - CHANCE, 0.0) + min(total + CHANCE, 0.0)
 
-    def evidence(self, text: str | None) -> float:
-        found = WORD.findall((text or "").lower())
+    def _found(self, text: str | None) -> list[str]:
         if len(self._words) > 500_000:
             self._words.clear()
+            self._open.clear()
+        return WORD.findall((text or "").lower())
+
+    def evidence(self, text: str | None) -> float:
+        """Evidence of the words whose beginnings are all in the table or unknown."""
+        found = self._found(text)
         return sum(map(self._words.__getitem__, found)) / (len(found) + SHORT)
 
+    def open_words(self, text: str | None) -> list[tuple[str, float, float, list[str]]]:
+        """The other words: each with its share of the text, the sum so far and the beginnings to be joined."""
+        found = self._found(text)
+        for word in set(found):
+            self._words[word]
+        return [(word, n / (len(found) + SHORT), *self._open[word])
+                for word, n in Counter(w for w in found if w in self._open).items()]
+
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Put the cut where the given texts fall on the wrong side least, in the widest such gap.
 
@@ -143,12 +166,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     rows = labelled.where("text is not null and toxic in (0, 1)")
     spare = F.expr("pmod(xxhash64(doc_id, 'cut'), 5)") == 0
     ratios = log_ratios(count_texts(rows.where(~spare).select("text", F.col("toxic").cast("int"))))
-    key = F.xxhash64("gram")
-    found = (ratios.where("abs(value) > 0.01")
-             .select(F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot"), "n", F.shiftrightunsigned(key, 32).alias("check"), "value")
-             .groupBy("slot").agg(F.max(F.struct("n", "check", "value")).alias("best"))
-             .select("slot", "best.check", F.col("best.value").cast("float").alias("value")).toArrow().to_pandas())
-    model = ToxicityModel(found["slot"].to_numpy(), found["check"].to_numpy(), found["value"].to_numpy())
+    rows_by_gram = checkpointed(ratios.select("gram", F.xxhash64("gram").alias("hash"), F.col("n").alias("weight"), "value"))
+    model = ToxicityModel(*split_table(rows_by_gram, SLOTS))
     tried = (with_evidence(rows.where(spare).select("doc_id", "text", "toxic"), model)
              .select("evidence", "toxic", F.xxhash64("doc_id").alias("h")).orderBy("h", "evidence").limit(CALIBRATION_ROWS).toArrow().to_pandas())
     model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy())
@@ -164,7 +183,25 @@ def with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for series in texts:
             yield pd.Series([own.evidence(t) for t in series], dtype="float64")
 
-    return docs.withColumn("evidence", evidence("text"))
+    near = docs.withColumn("evidence", evidence("text"))
+    if model.rest is None:
+        return near
+
+    def opened(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [(key, *word) for key, text in zip(frame["__text"], frame["text"]) for word in shared.value.open_words(text)]
+            yield pd.DataFrame(rows, columns=["__text", "word", "share", "sum", "grams"])
+
+    key = F.xxhash64("text").alias("__text")
+    words = (docs.select(key, "text").mapInPandas(opened, "__text long, word string, share double, sum double, grams array<string>")
+             .dropDuplicates(["__text", "word"]))
+    total = F.first("sum") + F.coalesce(F.sum("value"), F.lit(0.0))
+    values = (words.dropDuplicates(["word"]).select("word", "sum", F.explode("grams").alias("gram"))
+              .join(model.rest.select("gram", "value"), "gram", "left").groupBy("word").agg(total.alias("total"))
+              .select("word", (F.greatest(F.col("total") - CHANCE, F.lit(0.0)) + F.least(F.col("total") + CHANCE, F.lit(0.0))).alias("value")))
+    far = words.join(values, "word").groupBy("__text").agg(F.sum(F.col("share") * F.col("value")).alias("__far"))
+    return (near.withColumn("__text", F.xxhash64("text")).join(far, "__text", "left")
+            .withColumn("evidence", F.col("evidence") + F.coalesce("__far", F.lit(0.0))).select(*near.columns))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
