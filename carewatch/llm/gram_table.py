@@ -47,6 +47,25 @@ class GramTable:
             slot = (slot + 1) & self._mask
         return None
 
+    def get(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Values of many hashes (0 where not held here), whether each is held here, and whether it may be elsewhere."""
+        if self._keys is None:
+            self._fill()
+        slots = hashes & self._mask
+        keys = self._keys.take(slots)
+        known = keys == hashes
+        values = np.where(known, self._values.take(slots), np.float32(0))
+        todo = np.flatnonzero(~known & (keys != 0))
+        while len(todo):
+            slots[todo] = (slots[todo] + 1) & self._mask
+            keys = self._keys.take(slots[todo])
+            hit = keys == hashes[todo]
+            values[todo[hit]], known[todo[hit]] = self._values.take(slots[todo[hit]]), True
+            todo = todo[~hit & (keys != 0)]
+        if self.elsewhere is None:
+            return values, known, np.zeros(len(hashes), bool)
+        return values, known, ~known & (self.elsewhere.take((hashes & BITS - 1) >> 6) >> (hashes & 63) & 1).astype(bool)
+
     def is_elsewhere(self, h: int) -> bool:
         return self.elsewhere is not None and bool(self.elsewhere.item((h & BITS - 1) >> 6) >> (h & 63) & 1)
 

@@ -1,10 +1,8 @@
 """Character n-gram counts and Kneser-Ney tables, shared by the language-model operators.
 
 Counting and smoothing are Spark jobs over distinct n-grams: counts are summed, joined with the
-totals of their contexts and with the next shorter n-gram, all partitioned by n-gram. Only scoring
-uses a compact copy: a hash table with a fixed number of slots (``SLOTS``), so what is broadcast
-does not grow with the corpus. When two n-grams fall into one slot, the more frequent one stays and
-the other is treated as unseen (each entry carries 32 check bits, so it is not mistaken for the other).
+totals of their contexts and with the next shorter n-gram, all partitioned by n-gram. Scoring looks
+n-grams up by 64-bit keys.
 """
 
 from __future__ import annotations
@@ -20,10 +18,10 @@ from pyspark.sql import functions as F
 from carewatch.session import checkpoint_dir
 
 START, END = "\x02", "\x03"
-SLOTS = 1 << 22
 BLOCK_CHARS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
+_KIND = 0xC2B2AE3D27D4EB4F  # sets lengths and contexts apart by more than a change of characters does
 
 
 def text_blocks(texts: list[str], limit: int = BLOCK_CHARS, most: int = 2_000) -> Iterator[tuple[int, int]]:
@@ -146,51 +144,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _slot(hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    mixed = (hashes + np.uint64(k)) * _SPREAD
+def table_keys(hashes: np.ndarray, k: int, context: bool) -> np.ndarray:
+    """Signed 64-bit keys of n-grams of ``k`` characters, or of contexts of that length."""
+    mixed = (hashes + np.uint64((2 * k + context) * _KIND % (1 << 64))) * _SPREAD
     mixed ^= mixed >> np.uint64(32)
     mixed *= _BASE
-    return (mixed >> np.uint64(42)).astype(np.int64), (mixed & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
 
-class Lookup:
-    """A fixed-size hash table from n-grams to one number each."""
+def string_hashes(grams: list[str], k: int) -> np.ndarray:
+    """Hashes of strings of ``k`` characters, equal to those of ``Windows``."""
+    codes = np.frombuffer("".join(grams).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, k)
+    hashes = np.zeros(len(codes), np.uint64)
+    for column in codes.T:
+        hashes = hashes * _BASE + column.astype(np.uint64) + np.uint64(1)
+    return hashes
 
-    def __init__(self, slots: np.ndarray, checks: np.ndarray, values: np.ndarray):
-        self.entries = slots, checks, values
-        self.table = None  # filled where it is first read, so the driver only holds the entries
 
-    def __reduce__(self):
-        return Lookup, self.entries
+def keyed(rows: DataFrame, context: bool) -> DataFrame:
+    """Rows (gram, value, weight) as (hash, value, weight)."""
 
-    def get(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Values (0 where unseen) and whether each n-gram of ``k`` characters is known."""
-        if self.table is None:
-            self.table = np.zeros(SLOTS, [("check", "<u4"), ("value", "<f4")])
-            self.table["check"][self.entries[0]], self.table["value"][self.entries[0]] = (self.entries[1].view(np.uint32), self.entries[2])
-        slots, checks = _slot(hashes, k)
-        found = self.table.take(slots)
-        known = found["check"] == checks
-        return np.where(known, found["value"], np.float32(0)), known
-
-
-def build_lookup(rows: DataFrame) -> Lookup:
-    """Gather (gram, value, weight) into a ``Lookup``; at most ``SLOTS`` rows reach the driver."""
-
-    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sizes = frame["gram"].str.len()
-            for k, group in frame.groupby(sizes):
-                hashes = np.zeros(len(group), np.uint64)
-                if k:
-                    codes = np.frombuffer("".join(group["gram"]).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, k)
-                    for column in codes.T:
-                        hashes = hashes * _BASE + column.astype(np.uint64) + np.uint64(1)
-                slots, checks = _slot(hashes, int(k))
-                yield pd.DataFrame({"slot": slots.astype(np.int32), "check": checks.view(np.int32),
-                                    "value": group["value"].to_numpy(np.float32), "weight": group["weight"].to_numpy()})
-
-    found = (rows.select("gram", "value", "weight").mapInPandas(placed, "slot int, check int, value float, weight long")
-             .groupBy("slot").agg(F.max(F.struct("weight", "check", "value")).alias("best"))
-             .select("slot", "best.check", "best.value").toArrow().to_pandas())
-    return Lookup(*[found[c].to_numpy() for c in ("slot", "check", "value")])
+            for k, group in frame.groupby(frame["gram"].str.len()):
+                yield pd.DataFrame({"hash": table_keys(string_hashes(list(group["gram"]), int(k)), int(k), context),
+                                    "value": group["value"].to_numpy(), "weight": group["weight"].to_numpy()})
+
+    return rows.select("gram", "value", "weight").mapInPandas(hashed, "hash long, value double, weight long")
