@@ -15,14 +15,20 @@ BASE = ("email", "ip", "card", "phone")
 ADDED = ("iban", "local_phone", "secret")
 KINDS = (*BASE, *ADDED)
 
+# Lengths of account numbers by country; other countries' numbers may have any length.
+IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FI|NL", 19: "MK|SI", 20: "AT|EE|KZ|LT|LU", 21: "CH|HR|LI|LV", 22: "BG|DE|GB|IE|ME|RS",
+                23: "AE|GI|IL", 24: "AD|CZ|ES|PK|RO|SA|SE|SK|TN", 25: "PT", 26: "IS|TR", 27: "FR|GR|IT|MC|SM", 28: "AL|AZ|CY|HU|PL", 31: "MT"}
+_IBANS = "|".join(f"(?:{c})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f"\\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                  for n, c in IBAN_LENGTHS.items())
+
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?:{_IBANS}|(?!{'|'.join(IBAN_LENGTHS.values())})" r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+().-]|[0-9]\x20)(?:\([0-9]{2,5}\)\x20?|0[0-9]{1,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9])",
-    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{24,128}(?![A-Za-z0-9_+/=-])",
+    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{24,}+(?![A-Za-z0-9_+/=-])",
 }
 # A text without this character class cannot hold the kind, which spares most texts the full pattern.
 NEEDS = {"email": "@", "phone": r"\+[0-9]", "iban": "[A-Z]{2}[0-9]{2}"}
