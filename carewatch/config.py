@@ -18,6 +18,7 @@ SERVICE_RATING = "service_rating"
 HELPDESK = "helpdesk"
 NURSE_REGISTRATION = "nurse_registration"
 NURSE_OPT_OUT = "nurse_opt_out"
+BABY_SWITCH = "baby_switch"  # the move from pregnancy to baby messages
 
 REPORTED_STAGES = (
     REGISTRATION,

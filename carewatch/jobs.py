@@ -17,9 +17,11 @@ from carewatch.operators.hierarchy import org_paths
 from carewatch.plans import event_reports as E
 from carewatch.plans import metrics as M
 from carewatch.plans import overviews as O
+from carewatch.plans import people as P
 from carewatch.plans import quality as Q
 from carewatch.plans import refresh as RF
 from carewatch.plans import reports as R
+from carewatch.plans import scorecard as SC
 from carewatch.session import scratch_path
 from carewatch.sources import exports as X
 from carewatch.sources import grids as G
@@ -510,3 +512,44 @@ def registration_languages(spark: SparkSession, location: str, as_of=None, days=
 def shared_person_keys(spark: SparkSession, location: str) -> DataFrame:
     """Phone numbers and nurse keys held by more than one person, with their holders' programmes."""
     return Q.shared_person_keys(Tables(spark, location))
+
+
+# People, placement and scorecards ----------------------------------------------------------------
+
+def link_duplicate_persons(spark: SparkSession, location: str) -> DataFrame:
+    """Person records grouped by shared phones and nurse keys, with the enrollments of each group."""
+    return P.link_duplicate_persons(Tables(spark, location))
+
+
+def active_subscribers(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Enrollments getting messages per province and month: opening, joined, departed, closing."""
+    return P.active_subscribers(*_ctx(spark, location, as_of, None))
+
+
+def overdue_baby_switches(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Enrollments past the due date that still get pregnancy messages."""
+    return P.overdue_baby_switches(*_ctx(spark, location, as_of, None))
+
+
+def import_exported_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Exported grids loaded into one typed event table at ``out``, each event by its newest export."""
+    path = out or scratch_path(spark, "exported-events")
+    G.exported_events(Tables(spark, location).exported_grids).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def place_unallocated_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Outcome of placing every unallocated event; the corrected event table is written to ``out``."""
+    outcomes, events = P.place_unallocated_events(Tables(spark, location))
+    events.write.mode("errorifexists").parquet(out or scratch_path(spark, "placed-events"))
+    return outcomes
+
+
+def unit_scorecard(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Registrations of every unit and month against target, last month and last year."""
+    return SC.unit_scorecard(*_ctx(spark, location, as_of, None))
+
+
+def antenatal_reporting_rates(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Share of each district's open facilities that sent each antenatal input, per month."""
+    return SC.antenatal_reporting_rates(*_ctx(spark, location, as_of, None))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewatch.functions.dates import parse_iso_date, parse_response_time
+
 
 def grid_cells(grids: DataFrame) -> DataFrame:
     """One row per grid, row and header position that the row fills: (grid_id, report, row_no, column, value).
@@ -27,10 +29,52 @@ def height_mismatches(grids: DataFrame) -> DataFrame:
             .filter(F.col("height").isNull() | (F.col("height") != F.col("row_count"))))
 
 
-def typed_cells(cells: DataFrame, grids: DataFrame) -> DataFrame:
-    """Cells with their header's declared type, as text plus a number and a date where readable."""
-    types = grids.select("grid_id", F.explode("headers").alias("h")).select(
-        "grid_id", F.col("h.name").alias("column"), F.col("h.value_type").alias("value_type")).dropDuplicates(
-        ["grid_id", "column"])
-    return cells.join(types, ["grid_id", "column"], "left").select(
-        "*", F.col("value").try_cast("double").alias("number"), F.col("value").try_cast("date").alias("date"))
+# Columns of the typed event table and the grid headers they come from.
+EVENT_FIELDS = {
+    "event_uid": "psi", "event_date": "eventdate", "unit_uid": "ou", "ouname": "ouname",
+    "helpdesk_type": "helpdesk_type", "helpdesk_category": "helpdesk_category",
+    "helpdesk_operator": "helpdesk_operator", "helpdesk_message": "helpdesk_message",
+    "response_date": "response_date", "due_date": "due_date", "birth_date": "birth_date",
+}
+
+
+def grid_records(grids: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One row per grid row with a text column per field, found by header name: (grid columns, position, fields).
+
+    Headers may come in any order; of repeated ones the first counts. A missing header or cell gives
+    null, cells beyond the headers are ignored. Positions are found once per grid, before its rows are
+    spread, so records need no pivot.
+    """
+    names = F.transform("headers", lambda h: h["name"])
+    placed = grids.select("grid_id", "report", "exported_ts", *[F.array_position(names, header).cast("int").alias(f"__{field}")
+                                                                for field, header in fields.items()],
+                          F.posexplode("rows").alias("position", "cells"))
+    return placed.select("grid_id", "report", "exported_ts", "position",
+                         *[F.get("cells", F.col(f"__{field}") - 1).alias(field) for field in fields])
+
+
+def exported_events(grids: DataFrame) -> DataFrame:
+    """The newest export of every event as a typed row.
+
+    Newest is the latest export time, then the highest grid, then the last position in it. Rows
+    without an event id are left out. Dates are days, alone or with a time; other text gives null. The
+    unit's name comes from the grid's own dictionary, else from the row.
+    """
+    records = grid_records(grids, EVENT_FIELDS).where(F.col("event_uid").rlike(r"\S"))
+    newest = (records.groupBy("event_uid")
+              .agg(F.max_by(F.struct("grid_id", "report", *[f for f in EVENT_FIELDS if f != "event_uid"]),
+                            F.struct("exported_ts", "grid_id", "position")).alias("r"))
+              .select("event_uid", "r.*"))
+    names = (grids.select("grid_id", F.posexplode("names").alias("at", "entry"))
+             .groupBy("grid_id", F.col("entry.key").alias("unit_uid")).agg(F.min_by("entry.value", "at").alias("named")))
+
+    def day(name: str) -> Column:
+        return F.coalesce(parse_iso_date(name), F.to_date(parse_response_time(name))).alias(name)
+
+    def filled(name: str) -> Column:
+        return F.when(F.col(name) != "", F.col(name)).alias(name)
+
+    return newest.join(names, ["grid_id", "unit_uid"], "left").select(
+        "event_uid", "grid_id", "report", day("event_date"), "unit_uid", F.coalesce("named", "ouname").alias("unit_name"),
+        *[filled(f"helpdesk_{f}") for f in ("type", "category", "operator", "message")],
+        day("response_date"), day("due_date"), day("birth_date"))
