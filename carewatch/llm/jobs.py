@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch.llm import embeddings, fingerprints, language_id, main_text, mixing, packing, pii, quality, simhash, toxicity
+from carewatch.llm import alignment, benchmarks, embeddings, fingerprints, language_id, main_text, mixing, packing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -89,3 +89,17 @@ def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def source_mixture(spark: SparkSession, location: str) -> DataFrame:
     """How many words of every document a mix with target weights per source takes."""
     return mixing.mixture_report(_table(spark, location, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and a digest of those items."""
+    found = benchmarks.find_passages(_table(spark, location, "documents").select("doc_id", "text"), _table(spark, location, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    aligned = alignment.stored(alignment.align_tokens(_table(spark, location, "documents"), alignment.read_aligner()))
+    return alignment.score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                                 F.col("groups_key").alias("groups_sha256"))
