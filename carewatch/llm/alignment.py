@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,10 +43,10 @@ class Aligner:
         ranks = {bytes(symbols[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
         self._a = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=self.files[1])
-        self._sizes_a = {i: len(token) for token, i in ranks.items()}
         self._bytes_b = [self._piece(i) for i in range(self._b.get_piece_size())]
-        self._sizes_b = [len(b) for b in self._bytes_b]
         most = max(len(self._bytes_b), max(ranks.values()) + 1)
+        self._sizes_a, self._sizes_b = np.zeros(most, np.int64), np.array([len(b) for b in self._bytes_b])
+        self._sizes_a[list(ranks.values())] = [len(token) for token in ranks]
         # Ids as text before another id of the same tokenizer, and before the next part.
         self._text = {end: np.array([f"{i}{end}" for i in range(most)], object) for end in ",|;"}
         self._made = True
@@ -64,11 +64,11 @@ class Aligner:
         a, b = self._a.encode_ordinary(" " + text), self._b.encode(text)
         if b"".join([self._bytes_b[i] for i in b]) != (" " + text).encode():
             return None
-        ends_a, ends_b = (dict(zip(accumulate([sizes[i] for i in ids]), range(1, len(ids) + 1)))
-                          for sizes, ids in ((self._sizes_a, a), (self._sizes_b, b)))
-        common = sorted(ends_a.keys() & ends_b.keys())
-        return Alignment(np.array(a), np.array(b), list(ends_a), list(ends_b),
-                         np.array([ends_a[e] for e in common]), np.array([ends_b[e] for e in common]))
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]).tolist(), np.cumsum(self._sizes_b[b]).tolist()
+        upto_b = dict(zip(ends_b, range(1, len(b) + 1)))  # number of tokens up to each end
+        stops = np.fromiter(map(upto_b.get, ends_a, repeat(0)), np.int64, len(a))  # 0: no token of b ends there
+        return Alignment(a, b, ends_a, ends_b, np.flatnonzero(stops) + 1, stops[stops > 0])
 
     def written(self, found: Alignment) -> str:
         """Groups as text: ids of both tokenizers by number, ``a1,a2|b1;a3|b2,b3``."""
@@ -90,11 +90,18 @@ class Alignment:
         self.a, self.b, self.ends_a, self.ends_b, self.stops_a, self.stops_b = a, b, ends_a, ends_b, stops_a, stops_b
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pairs of tokens whose bytes overlap. Groups of one token each are one link; others are walked."""
+        """Ids of all pairs of tokens whose bytes overlap.
+
+        A group with one token on either side links it to all on the other; the rest are walked.
+        """
         starts_a, starts_b = (np.concatenate([[0], stops[:-1]]) for stops in (self.stops_a, self.stops_b))
-        single = (self.stops_a - starts_a == 1) & (self.stops_b - starts_b == 1)
+        many_a, many_b = self.stops_a - starts_a > 1, self.stops_b - starts_b > 1
+        plain = ~(many_a & many_b)
+        sizes = np.maximum(self.stops_a - starts_a, self.stops_b - starts_b)[plain]
+        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        a, b = (np.repeat(starts[plain], sizes) + inside * np.repeat(many[plain], sizes) for starts, many in ((starts_a, many_a), (starts_b, many_b)))
         at_a, at_b = [], []
-        for g in np.flatnonzero(~single).tolist():
+        for g in np.flatnonzero(~plain).tolist():
             i, j, stop = int(starts_a[g]), int(starts_b[g]), int(self.stops_a[g])
             while i < stop:
                 at_a.append(i)
@@ -102,8 +109,7 @@ class Alignment:
                 end_a, end_b = self.ends_a[i], self.ends_b[j]
                 i += end_a <= end_b
                 j += end_b <= end_a
-        return (np.concatenate([self.a[starts_a[single]], self.a[np.array(at_a, int)]]),
-                np.concatenate([self.b[starts_b[single]], self.b[np.array(at_b, int)]]))
+        return self.a[np.concatenate([a, np.array(at_a, int)])], self.b[np.concatenate([b, np.array(at_b, int)])]
 
 
 def read_aligner(folder: str | None = None, bytes_file: str = "byte_bpe_50k.json", pieces_file: str = "piece_bpe_32k.model") -> Aligner:
