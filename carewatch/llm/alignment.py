@@ -61,10 +61,10 @@ class Aligner:
             return None
         if not self._made:
             self._make()
-        a, b = self._a.encode_ordinary(" " + text), self._b.encode(text)
+        a, b = self._a.encode_to_numpy(" " + text).astype(np.int64), self._b.encode(text)
         if b"".join([self._bytes_b[i] for i in b]) != (" " + text).encode():
             return None
-        a, b = np.array(a), np.array(b)
+        b = np.array(b)
         ends_a, ends_b = np.cumsum(self._sizes_a[a]).tolist(), np.cumsum(self._sizes_b[b]).tolist()
         upto_b = dict(zip(ends_b, range(1, len(b) + 1)))  # number of tokens up to each end
         stops = np.fromiter(map(upto_b.get, ends_a, repeat(0)), np.int64, len(a))  # 0: no token of b ends there
