@@ -33,6 +33,7 @@ CHANCE = 2.0        # log-likelihood difference per word that is put down to cha
 SHORT = 20          # words added to every length, so a short text needs more than one odd word
 SLOTS = 1 << 22     # word beginnings that are broadcast, the most frequent ones; all others are joined
 CALIBRATION_ROWS = 20_000
+LABELLED_ROWS = 100_000  # labelled texts that a model learns from at most
 
 
 def _beginnings(word: str) -> list[str]:
@@ -80,6 +81,19 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return rows.join(totals, "ctx").select("gram", "n", value.alias("value"))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """Rows of ``docs`` (doc_id, text) with their label (doc_id, toxic 0/1): all, or about ``most`` if there are more.
+
+    The sample is drawn by a hash of doc_id, so reruns agree. Its ids are few enough to be broadcast, and
+    no text moves to meet its label.
+    """
+    known = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    share = min(1.0, most / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 class _WordValues(dict):
     """Evidence of each word seen so far, computed when it is first looked up."""
 
