@@ -106,7 +106,8 @@ def all_orders(grams: DataFrame, order: int) -> DataFrame:
 def with_discounts(counts: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Add modified Kneser-Ney terms to (k, gram, a): own = discounted share, rest = context's backoff mass.
 
-    The three discounts of each order (for counts 1, 2 and more) come from the counts of counts.
+    The three discounts of each order (for counts 1, 2 and more) come from the counts of counts. There is
+    one row of them per order (and group), so they are broadcast and no n-gram moves to meet them.
     """
     seen = [F.sum((F.col("a") == i).cast("long")).cast("double").alias(f"c{i}") for i in (1, 2, 3, 4)]
     y = F.coalesce(F.try_divide(F.col("c1"), F.col("c1") + 2 * F.col("c2")), F.lit(0.5))
@@ -118,7 +119,7 @@ def with_discounts(counts: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame
     per_order = counts.groupBy(*groups, "k").agg(*seen).select(*groups, "k", *[discount(i) for i in (1, 2, 3)])
     context = F.expr("left(gram, k - 1)").alias("ctx")
     taken = F.expr("case when a = 1 then d1 when a = 2 then d2 else d3 end")
-    rows = counts.join(per_order, [*groups, "k"]).select(*groups, "k", "gram", "a", context, taken.alias("cut"))
+    rows = counts.join(F.broadcast(per_order), [*groups, "k"]).select(*groups, "k", "gram", "a", context, taken.alias("cut"))
     totals = rows.groupBy(*groups, "k", "ctx").agg(F.sum("a").alias("total"), F.sum("cut").alias("cut_all"))
     return (rows.join(totals, [*groups, "k", "ctx"])
             .select(*groups, "k", "gram", "ctx", "a", "total", ((F.col("a") - F.col("cut")) / F.col("total")).alias("own"),
