@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carewatch.config import Params
 from carewatch.operators.hierarchy import org_paths
 from carewatch.plans import event_reports as E
+from carewatch.plans import forecast as FC
 from carewatch.plans import metrics as M
 from carewatch.plans import overviews as O
 from carewatch.plans import people as P
@@ -553,3 +554,9 @@ def unit_scorecard(spark: SparkSession, location: str, as_of=None) -> DataFrame:
 def antenatal_reporting_rates(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Share of each district's open facilities that sent each antenatal input, per month."""
     return SC.antenatal_reporting_rates(*_ctx(spark, location, as_of, None))
+
+
+def registration_forecast(spark: SparkSession, location: str, as_of=None, months: int = 6) -> DataFrame:
+    """Expected registrations per province in the coming months, with the error of past forecasts."""
+    t, p = _ctx(spark, location, as_of, None)
+    return FC.registration_forecast(t, p, months=months)
