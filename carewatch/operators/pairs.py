@@ -13,12 +13,40 @@ from pyspark.sql import functions as F
 
 from carewatch.functions.dates import MICROS_PER_DAY, month_index, offset_in_month
 
+BLOCK_BITS = 13   # a block of time holds 2^13 smaller ones
+BLOCK_SIZES = 3   # microseconds, blocks of 8 ms and of 67 s; a day has fewer than 2^13 of the largest
+
 
 def per_enrollment_counts(events: DataFrame, by: str) -> DataFrame:
     """Events per enrollment and ``by`` value, as a wide row per enrollment would be: (enrollment_id, by, n)."""
     return events.groupBy("enrollment_id", by).agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_within_day(origins: DataFrame, probes: DataFrame, slot: list[str], channels: list[str]) -> DataFrame:
+    """For each probed offset ``w``, the origins of its day slot at or before it: (slot, w, c_<channel>).
+
+    The day is cut into nested blocks of time: single microseconds, blocks of ``2 ** BLOCK_BITS`` of them,
+    and blocks of as many of those. Up to a probed time lie the earlier blocks of each size beside its
+    own, and the probed microsecond itself. Only blocks inside one larger block are ever put in order, so
+    a day with any number of events is spread over many tasks.
+    """
+    time = F.col("w") - F.col("d") * F.lit(MICROS_PER_DAY)
+    sizes = F.explode(F.array(*[F.struct(F.lit(i).alias("size"), F.shiftright(time.cast("bigint"), i * BLOCK_BITS).alias("block"))
+                                for i in range(BLOCK_SIZES)])).alias("b")
+    key = [*slot, "size", "block"]
+    points = (origins.select(*slot, sizes, *[f"n_{ch}" for ch in channels]).select(*slot, "b.*", *[f"n_{ch}" for ch in channels])
+              .groupBy(*key).agg(*[F.sum(f"n_{ch}").alias(f"n_{ch}") for ch in channels]))
+    asked = probes.select(*slot, "w", sizes).select(*slot, "w", "b.*")
+    # A probe comes before the points of its own block, but after those of its own microsecond.
+    rows = (points.withColumn("place", F.lit(1))
+            .unionByName(asked.select(*key).distinct().withColumn("place", F.when(F.col("size") == 0, 2).otherwise(0)), allowMissingColumns=True))
+    beside = (Window.partitionBy(*slot, "size", F.shiftright("block", BLOCK_BITS)).orderBy("block", "place")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (rows.select(*key, "place", *[F.coalesce(F.sum(f"n_{ch}").over(beside), F.lit(0)).alias(f"c_{ch}") for ch in channels])
+              .filter("place <> 1").drop("place"))
+    return asked.join(before, key).groupBy(*slot, "w").agg(*[F.sum(f"c_{ch}").alias(f"c_{ch}") for ch in channels])
+
+
 def lag_threshold_counts(targets: DataFrame, origins: DataFrame, channels: list[str],
                          cuts: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """For each target time and cut ``k``, how many origin events lie ``k`` or more whole months before.
@@ -29,9 +57,9 @@ def lag_threshold_counts(targets: DataFrame, origins: DataFrame, channels: list[
     ``12 * year + month`` and offset the time since the start of the month. With ``d`` the day
     slot of the offset (whole days since the month start), the count is split into origins in
     earlier (month, day) slots, a running count over the enrollment's slots (at most one row per
-    calendar day), and origins in the probed slot at or before the probed offset, a running count
-    within one enrollment-day. No window partition holds more than one enrollment's calendar days
-    or one enrollment-day of distinct times.
+    calendar day), and origins in the probed slot at or before the probed offset (see
+    ``counts_within_day``). No window partition holds more than one enrollment's calendar days or
+    ``2 ** BLOCK_BITS`` blocks of time, however many events one enrollment has in one day.
 
     Returns (enrollment_id, t_month, t_offset, k, n_<channel> for each channel).
     """
@@ -62,13 +90,7 @@ def lag_threshold_counts(targets: DataFrame, origins: DataFrame, channels: list[
                .filter(F.col("is_origin") == 0).drop("is_origin"))
 
     # Origins in the probed slot at or before the probed offset.
-    within_rows = (o.select("enrollment_id", "m", "d", "w", F.lit(0).alias("is_probe"), *[f"n_{ch}" for ch in channels])
-                   .unionByName(probe_keys.select("enrollment_id", "m", "d", "w", F.lit(1).alias("is_probe"), *zero)))
-    by_offset = Window.partitionBy("enrollment_id", "m", "d").orderBy("w", "is_probe").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = (within_rows.select("enrollment_id", "m", "d", "w", "is_probe",
-                                 *[F.sum(f"n_{ch}").over(by_offset).alias(f"c_{ch}") for ch in channels])
-              .filter(F.col("is_probe") == 1).drop("is_probe"))
+    within = counts_within_day(o, probe_keys, ["enrollment_id", "m", "d"], channels)
 
     counted = (probes.join(earlier, ["enrollment_id", "m", "d"], "inner")
                .join(within, ["enrollment_id", "m", "d", "w"], "inner"))

@@ -82,3 +82,21 @@ def test_per_band_lookback_equals_a_run_with_that_lookback(spark, sf001):
         want = sorted(tuple(r) for r in jobs.conversion_lag_bands(spark, sf001, days=days).filter(mine).collect())
         assert got == want, band
         assert got, band
+
+
+def test_counts_within_a_heavy_day_equal_a_plain_count(spark):
+    from carewatch.operators.pairs import counts_within_day
+
+    rng = random.Random(9)
+    day = 86_400_000_000
+    near = [day * 4 + base + rng.randrange(-2, 3) for base in (1 << 13, 1 << 26, 5 << 26, 7 << 13) for _ in range(20)]
+    times = near + [day * 4 + rng.randrange(day) for _ in range(400)] + [day * 4, day * 5 - 1]
+    origins = Counter(rng.choice(times) for _ in range(900))
+    probes = set(rng.sample(times, 150)) | {day * 4, day * 5 - 1}
+    o = spark.createDataFrame([(1, 7, 4, w, n, 2 * n) for w, n in origins.items()] + [(1, 7, 5, day * 5, 50, 50), (2, 7, 4, day * 4, 50, 50)],
+                              "enrollment_id long, m int, d long, w long, n_chw long, n_public long")
+    p = spark.createDataFrame([(1, 7, 4, w) for w in probes] + [(3, 7, 4, day * 4)], "enrollment_id long, m int, d long, w long")
+    got = {(r.enrollment_id, r.w): (r.c_chw, r.c_public) for r in
+           counts_within_day(o, p, ["enrollment_id", "m", "d"], ["chw", "public"]).collect()}
+    want = {(1, w): sum(n for at, n in origins.items() if at <= w) for w in probes} | {(3, day * 4): 0}
+    assert got == {key: (n, 2 * n) for key, n in want.items()}
