@@ -471,11 +471,11 @@ def streaming_daily_signups(spark: SparkSession, location: str, store: str | Non
     store = _working_store(spark, t, store)
     canonical = canonical or scratch_path(spark, "stream-events")
     series = RF.catalog_series(t, [RF.SIGNUP_FAMILY])
-    query = ST.start_daily_signups(
-        ST.event_stream(spark, table_path(location, "program_events")), t.enrollments,
-        canonical, store, series,
-        checkpoint or scratch_path(spark, "signups-checkpoint"), run_ts or _now())
-    query.awaitTermination()
+    source, folder = table_path(location, "program_events"), checkpoint or scratch_path(spark, "signups-checkpoint")
+    ingest = ST.start_event_ingest(ST.event_stream(spark, source), canonical, f"{folder}/events")
+    counts = ST.start_daily_signups(ST.event_stream(spark, source), t.enrollments, store, series, f"{folder}/counts", run_ts or _now())
+    ingest.awaitTermination()
+    counts.awaitTermination()
     return ST.streamed_signups(spark, canonical, t.enrollments, store)
 
 

@@ -1,11 +1,10 @@
 """Streaming ingest of event exports and streaming daily signup counts.
 
-Arriving exports are appended to a canonical event table partitioned by the month of
-``event_ts``. Each micro-batch is de-duplicated and anti-joined with the canonical table, reading
-only the batch's months, so an event repeated in a later batch (or replayed after a restart) is
-never written twice. Daily counts are then recounted from the canonical table for the days the
-batch touched and merged into a fact store, which makes a replayed batch harmless as well: the
-recount of a day is the same however often it runs, and late events simply touch their own day.
+Both queries keep the ids of all events they have seen in streaming state, so an event that is exported
+again, however late, is recognised without reading what was stored before: a batch costs as much as its
+own events. The canonical event table is written by Spark's file sink, whose log makes a batch repeated
+after a restart leave one copy. Daily counts are kept in state as well; each batch merges the new totals
+of the days it touched into a fact store, which is harmless to repeat.
 """
 
 from __future__ import annotations
@@ -15,16 +14,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carewatch import config as C
 from carewatch.functions.values import decode
-from carewatch.operators.tally import daily_tally
-from carewatch.session import is_directory, path_exists
+from carewatch.operators.tally import FACT_COLS
+from carewatch.session import is_directory
 from carewatch.sources import store as S
 from carewatch.sources.tables import SCHEMAS
 
 EVENT_MONTH = "event_month"
+WRITERS = 16
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EVENT_COLS = [f.name for f in SCHEMAS["program_events"].fields]
 
 
@@ -43,28 +46,15 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(stream_path(spark, path))
 
 
-def append_new_events(batch: DataFrame, canonical: str) -> list:
-    """Append the batch's events that the canonical table does not hold yet; return the months touched."""
-    spark = batch.sparkSession
-    fresh = (batch.select(*EVENT_COLS).dropDuplicates(["event_id"])
-             .withColumn(EVENT_MONTH, F.trunc(F.to_date("event_ts"), "month"))
-             .persist())
-    months = [r[0] for r in fresh.select(EVENT_MONTH).distinct().collect()]
-    if path_exists(spark, canonical):
-        known = [m for m in months if m is not None]
-        in_months = F.col(EVENT_MONTH).isin(known) if known else F.lit(False)
-        if None in months:
-            in_months = in_months | F.col(EVENT_MONTH).isNull()
-        held = read_canonical(spark, canonical).filter(in_months).select("event_id")
-        new = fresh.join(held, "event_id", "left_anti")
-    else:
-        new = fresh
-    # Arrivals crowd into the current month: range bounds on (month, event id) split a heavy month
-    # over several write tasks while small months stay in one file.
-    (new.repartitionByRange(EVENT_MONTH, "event_id")
-     .write.mode("append").partitionBy(EVENT_MONTH).parquet(canonical))
-    fresh.unpersist()
-    return months
+def new_events(stream: DataFrame) -> DataFrame:
+    """Each event of the stream once, by event_id, whenever its repeats arrive.
+
+    The ids stay in state on the executors' disks (RocksDB), which every batch only looks up.
+    """
+    conf = stream.sparkSession.conf
+    if conf.get(STATE_STORE, None) in (None, MEMORY_STORE):
+        conf.set(STATE_STORE, DISK_STORE)
+    return stream.select(*EVENT_COLS).dropDuplicates(["event_id"])
 
 
 def read_canonical(spark: SparkSession, canonical: str) -> DataFrame:
@@ -72,21 +62,19 @@ def read_canonical(spark: SparkSession, canonical: str) -> DataFrame:
     return spark.read.schema(schema).parquet(canonical)
 
 
-def start_event_ingest(stream: DataFrame, canonical: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the exactly-once append of arriving events into ``canonical``."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        append_new_events(batch, canonical)
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _started(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def recount_days(spark: SparkSession, canonical: str, enrollments: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily signups for the given (month, day) pairs, counted from the canonical events."""
-    months = [r[0] for r in days.select("month").distinct().collect()]
-    ev = (_signup_events(read_canonical(spark, canonical).filter(F.col(EVENT_MONTH).isin(months)), enrollments)
-          .join(days.select("day").distinct(), "day", "left_semi"))
-    return daily_tally(ev, decode(F.col("stage"), C.SIGNUP_METRICS))
+def start_event_ingest(stream: DataFrame, canonical: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each arriving event once to the table at ``canonical``, partitioned by month.
+
+    Arrivals crowd into the current month, so a month is written by up to ``WRITERS`` tasks per batch.
+    """
+    rows = new_events(stream).withColumn(EVENT_MONTH, F.trunc(F.to_date("event_ts"), "month"))
+    spread = rows.repartition(F.col(EVENT_MONTH), F.pmod("event_id", F.lit(WRITERS)))
+    return _started(spread.writeStream.format("parquet").option("path", canonical).partitionBy(EVENT_MONTH), checkpoint, available_now)
 
 
 def _signup_events(events: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -112,20 +100,18 @@ def streamed_signups(spark: SparkSession, canonical: str, enrollments: DataFrame
                     F.col("value").try_cast("bigint").alias("value")))
 
 
-def start_daily_signups(stream: DataFrame, enrollments: DataFrame, canonical: str, store_path: str,
-                        series: DataFrame, checkpoint: str, run_ts: dt.datetime,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep daily signup counts current in the store at ``store_path`` while events arrive."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        append_new_events(batch, canonical)
-        days = (batch.filter(F.col("stage").isin(list(C.SIGNUP_METRICS)) & F.col("event_ts").isNotNull())
-                .select(F.to_date("event_ts").alias("day")).distinct()
-                .select("day", F.trunc("day", "month").alias("month")))
-        if days.limit(1).count() == 0:
-            return
-        tally = recount_days(spark, canonical, enrollments, days)
-        S.merge(spark, store_path, tally, series, run_ts)
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_daily_signups(stream: DataFrame, enrollments: DataFrame, store_path: str, series: DataFrame, checkpoint: str,
+                        run_ts: dt.datetime, available_now: bool = True) -> StreamingQuery:
+    """Keep daily signup counts current in the store at ``store_path`` while events arrive.
+
+    State holds one total per series, unit and day. Late events change the total of their own day.
+    """
+    totals = (_signup_events(new_events(stream), enrollments)
+              .groupBy(decode(F.col("stage"), C.SIGNUP_METRICS).alias("metric"), F.col("day").alias("period_start"), "org_unit_id")
+              .agg(F.count(F.lit(1)).alias("value")))
+
+    def merge_totals(batch: DataFrame, batch_id: int) -> None:
+        tally = batch.withColumn("category", F.lit(C.DEFAULT_CATEGORY)).withColumn("period_type", F.lit(C.DAY)).select(*FACT_COLS)
+        S.merge(batch.sparkSession, store_path, tally, series, run_ts)
+
+    return _started(totals.writeStream.outputMode("update").foreachBatch(merge_totals), checkpoint, available_now)

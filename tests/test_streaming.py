@@ -46,9 +46,9 @@ def test_restart_counts_each_event_once(spark):
     series = spark.createDataFrame(SERIES, "metric string, category string")
 
     def run():
-        q = ST.start_daily_signups(ST.event_stream(spark, source, max_files_per_trigger=1), enrollments,
-                                   canonical, store, series, ckpt, RUN)
-        q.awaitTermination()
+        ST.start_event_ingest(ST.event_stream(spark, source, max_files_per_trigger=1), canonical, ckpt + "/events").awaitTermination()
+        ST.start_daily_signups(ST.event_stream(spark, source, max_files_per_trigger=1), enrollments,
+                               store, series, ckpt + "/counts", RUN).awaitTermination()
 
     _batch(source, "part-1", first)
     run()
@@ -81,8 +81,26 @@ def test_stream_merges_into_a_filled_store(spark):
                               for i, unit in enumerate((10, 10, 11))])
     enrollments = frame(spark, "enrollments", [(100, 100, "mother", ts("2019-01-01 00:00:00"), "active")])
     series = spark.createDataFrame(SERIES, "metric string, category string")
-    ST.start_daily_signups(ST.event_stream(spark, source), enrollments, canonical, store, series, ckpt, RUN).awaitTermination()
+    ST.start_event_ingest(ST.event_stream(spark, source), canonical, ckpt + "/events").awaitTermination()
+    ST.start_daily_signups(ST.event_stream(spark, source), enrollments, store, series, ckpt + "/counts", RUN).awaitTermination()
 
     counted = ST.streamed_signups(spark, canonical, enrollments, store)
     assert sorted((r.org_unit_id, r.value) for r in counted.collect()) == [(10, 2), (11, 1)]
     assert {r.org_unit_id: r.value for r in read_store(spark, store).collect()} == {10: "2", 11: "1", 12: "n/a"}
+
+
+def test_a_very_late_repeat_is_known_without_reading_stored_events(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, canonical, ckpt = (os.path.join(root, n) for n in ("in", "events", "ckpt"))
+    os.makedirs(source)
+    old = [(i, 100, "registration", 10, ts("2016-03-01 09:00:00"), ts("2016-03-02 10:00:00")) for i in range(2000)]
+    _batch(source, "part-1", old + old[:50])
+    first = ST.start_event_ingest(ST.event_stream(spark, source), canonical, ckpt)
+    first.awaitTermination()
+    _batch(source, "part-2", old[:3] + [(9999, 100, "registration", 10, ts("2016-03-01 09:00:00"), ts("2020-03-02 10:00:00"))])
+    second = ST.start_event_ingest(ST.event_stream(spark, source), canonical, ckpt)
+    second.awaitTermination()
+    # The second batch reads its own four rows, none of the month's 2000 stored ones.
+    assert [sum(p["numInputRows"] for p in q.recentProgress) for q in (first, second)] == [2050, 4]
+    held = ST.read_canonical(spark, canonical)
+    assert held.count() == held.select("event_id").distinct().count() == 2001
