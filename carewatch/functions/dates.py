@@ -27,11 +27,6 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def month_of(ts_or_date: Column | str) -> Column:
-    """First day of the month of a timestamp or date."""
-    return F.trunc(F.to_date(_col(ts_or_date)), "month")
-
-
 def in_window(ts: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
     """``start <= ts < end`` with both bounds at midnight; either bound may be left open.
 

@@ -39,17 +39,8 @@ def percent(numerator: Column, denominator: Column, scale: int, zero_as=None) ->
     return F.when(d != 0, value).otherwise(F.lit(float(zero_as)))
 
 
-def sum_present(*cols: Column) -> Column:
-    """Row-wise sum that treats a missing value as zero."""
-    total = None
-    for c in cols:
-        term = F.coalesce(c, F.lit(0))
-        total = term if total is None else total + term
-    return total
-
-
-def display_number(value: Column, scale: int = 1, blank_zero: bool = True) -> Column:
-    """Display text: rounded half up, thousands grouped by commas, a trailing ``.0`` dropped.
+def display_number(value: Column, scale: int = 1, blank_zero: bool = True, thousands: str = ",") -> Column:
+    """Display text: rounded half up, thousands grouped by ``thousands``, a trailing ``.0`` dropped.
 
     Zero shows as empty text when ``blank_zero``; null stays null.
     """
@@ -57,6 +48,8 @@ def display_number(value: Column, scale: int = 1, blank_zero: bool = True) -> Co
     text = F.format_number(rounded, scale)
     if scale > 0:
         text = F.regexp_replace(text, r"\.0+$", "")
+    if thousands != ",":
+        text = F.replace(text, F.lit(","), F.lit(thousands))
     if blank_zero:
         return F.when(rounded.isNull(), None).when(rounded == 0, F.lit("")).otherwise(text)
     return text

@@ -10,7 +10,6 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carewatch.config import Params
 from carewatch.operators.hierarchy import org_paths
@@ -141,10 +140,10 @@ def targets_by_facility(spark: SparkSession, location: str, as_of=None, root: in
     return R.targets_by_facility(t, p, root=root, periods=periods)
 
 
-def display_achievement_table(spark: SparkSession, location: str, as_of=None,
-                              periods: list[str] | None = None) -> DataFrame:
+def display_achievement_table(spark: SparkSession, location: str, as_of=None, periods: list[str] | None = None,
+                              thousands: str = ",", mark_groups: bool = False) -> DataFrame:
     """The sub-district target table as display text in tree order."""
-    return R.display_achievement_table(*_ctx(spark, location, as_of, None), periods=periods)
+    return R.display_achievement_table(*_ctx(spark, location, as_of, None), periods=periods, thousands=thousands, mark_groups=mark_groups)
 
 
 def gestation_national(spark: SparkSession, location: str, as_of=None,
@@ -278,6 +277,13 @@ def complaints_pivot(spark: SparkSession, location: str, as_of=None) -> DataFram
     return E.complaints_pivot(*_ctx(spark, location, as_of, None))
 
 
+def helpdesk_crosstab(spark: SparkSession, location: str, as_of=None, rows=("province", "district"), columns: str = "month_name",
+                      agg: str = "avg", kind: str = "complaint", months: int = 12, periods: list[str] | None = None) -> DataFrame:
+    """Complaints or other helpdesk events crossed by freely chosen axes, by default mean response days per district and month."""
+    t, p = _ctx(spark, location, as_of, None)
+    return E.helpdesk_crosstab(t, p, rows=rows, columns=columns, agg=agg, kind=kind, months=months, periods=periods)
+
+
 def feedback_trend(spark: SparkSession, location: str, as_of=None, root: int | None = None) -> DataFrame:
     """Compliment and complaint events per month over the last six months."""
     return E.feedback_trend(*_ctx(spark, location, as_of, None), root=root)
@@ -444,8 +450,7 @@ def export_registrations(spark: SparkSession, location: str, out: str | None = N
     """Registration events with due and birth dates, also written as CSV and JSON."""
     t = Tables(spark, location)
     extract = X.registrations_extract(t.program_events, t.event_values)
-    X.write_extract(extract, out or scratch_path(spark, "registrations-extract"))
-    return extract
+    return X.write_extract(extract, out or scratch_path(spark, "registrations-extract"))
 
 
 def ingest_program_data(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -48,8 +48,7 @@ def with_enrollment(events: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 def with_person(events: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Attach the enrollment's person (``entity_id``); events without an enrollment are dropped."""
-    return events.join(enrollments.select("enrollment_id", "entity_id").dropDuplicates(["enrollment_id"]),
-                       "enrollment_id", "inner")
+    return events.join(enrollments.select("enrollment_id", "entity_id"), "enrollment_id", "inner")
 
 
 def single_values(values: DataFrame, fields: Iterable[str], events: DataFrame | None = None) -> DataFrame:

@@ -76,12 +76,6 @@ def ancestors(paths: DataFrame) -> DataFrame:
             .select("org_unit_id", "ancestor_id", (F.col("pos") + 1).cast("int").alias("ancestor_depth")))
 
 
-def ancestor_at(paths: DataFrame, depth: int) -> DataFrame:
-    """Each unit at or below ``depth`` with its ancestor at that depth (itself when at it)."""
-    return (paths.filter(F.col("depth") >= depth)
-            .select("org_unit_id", F.element_at("path", depth).alias("ancestor_id")))
-
-
 def rollup(facts: DataFrame, paths: DataFrame, keys: Iterable[str], sums: dict[str, Column],
            unit: str = "org_unit_id") -> DataFrame:
     """Sum facts over each unit and all of its descendants.

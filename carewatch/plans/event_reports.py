@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carewatch import config as C
 from carewatch.config import Params
-from carewatch.functions.dates import (add_months, first_of_month, month_name, parse_response_time,
+from carewatch.functions.dates import (MONTH_NAMES, add_months, first_of_month, month_name, parse_response_time,
                                        response_days, whole_months)
 from carewatch.functions.values import decode, percent
 from carewatch.operators.analysis import in_periods
@@ -71,7 +71,7 @@ def helpdesk_listing(t: Tables, p: Params, kind: str = "compliment", start: dt.d
     else:
         ev = _helpdesk(t, None, None, root=root).filter(in_periods("event_ts", periods))
     ev = ev.join(_kind_events(t, kind), "event_id", "left_semi")
-    fields = single_values(t.event_values, HELPDESK_FIELDS + ("response_date",))
+    fields = single_values(t.event_values, HELPDESK_FIELDS + ("response_date",), ev)
     names = t.org_units.select("org_unit_id", F.col("name").alias("unit_name")).dropDuplicates(["org_unit_id"])
     rows = (ev.join(fields, "event_id", "left").join(names, "org_unit_id", "left")
             .select("event_id", "event_ts", F.col("day").alias("event_date"), "unit_name", *HELPDESK_FIELDS,
@@ -98,6 +98,50 @@ def complaints_pivot(t: Tables, p: Params) -> DataFrame:
             .orderBy(F.col("province").asc_nulls_first(), F.col("district").asc_nulls_first(), "year", "month"))
 
 
+PLACES = {"province": "l2", "district": "l3", "subdistrict": "l4", "facility": "l5"}
+DATES = {"year": lambda day: F.date_format(day, "yyyy"), "month": lambda day: F.date_format(day, "yyyy-MM"),
+         "month_name": month_name}
+FIELDS = {"category": "helpdesk_category", "operator": "helpdesk_operator"}
+MOST_COLUMNS = 1000
+
+
+def helpdesk_crosstab(t: Tables, p: Params, rows=("province", "district"), columns: str = "month_name", agg: str = "avg",
+                      kind: str = "complaint", months: int = 12, periods: list[str] | None = None) -> DataFrame:
+    """Helpdesk events of a kind crossed by any two sets of axes.
+
+    Axes are places (province, district, subdistrict, facility, by name), dates (year, month, month_name)
+    and fields (category, operator). Cells hold the number of events (``agg="count"``) or the avg, min,
+    max or sum of their response days; a cell without any is null. Rows count over the last ``months``
+    whole months, or over ``periods`` (``yyyy`` or ``yyyyMM`` texts). Column names are the values of
+    ``columns`` in calendar or text order, ``none`` where it is missing; more than ``MOST_COLUMNS`` raise.
+    """
+    axes = [*rows, columns]
+    unknown = [a for a in axes if a not in PLACES and a not in DATES and a not in FIELDS]
+    if unknown:
+        raise ValueError(f"unknown axes: {', '.join(unknown)}")
+    end = first_of_month(p.as_of)
+    ev = _helpdesk(t, add_months(end, -months), end) if periods is None else _helpdesk(t, None, None).filter(in_periods("event_ts", periods))
+    ev = ev.join(_kind_events(t, kind), "event_id", "left_semi")
+    ev = ev.join(single_values(t.event_values, [*FIELDS.values(), "response_date"], ev), "event_id", "left")
+    names = level_names(t)
+    placed = ev.join(names, "org_unit_id", "left").select(
+        *[F.col(f"level{level[1]}_name").alias(a) for a, level in PLACES.items() if a in axes],
+        *[part(F.col("day")).alias(a) for a, part in DATES.items() if a in axes],
+        *[F.col(field).alias(a) for a, field in FIELDS.items() if a in axes],
+        response_days("event_ts", parse_response_time("response_date")).alias("days"))
+    placed = placed.withColumn(columns, F.coalesce(columns, F.lit("none")))
+    cells = placed.groupBy(*axes).agg(F.count(F.lit(1)).alias("events"), F.count("days").alias("answered"), F.sum("days").alias("total"),
+                                      F.min("days").alias("least"), F.max("days").alias("most"))
+    found = [r[0] for r in cells.select(columns).distinct().limit(MOST_COLUMNS + 1).collect()]
+    if len(found) > MOST_COLUMNS:
+        raise ValueError(f"{columns} has more than {MOST_COLUMNS} values")
+    order = MONTH_NAMES if columns == "month_name" else ()
+    found.sort(key=lambda v: (order.index(v), v) if v in order else (len(order), v))
+    value = {"count": F.sum("events"), "sum": F.sum("total"), "min": F.min("least"), "max": F.max("most"),
+             "avg": F.sum("total") / F.sum("answered")}[agg]
+    return cells.groupBy(*rows).pivot(columns, found).agg(value)
+
+
 def feedback_trend(t: Tables, p: Params, months: int = 6, root: int | None = None) -> DataFrame:
     """Compliment and complaint events per month over the whole months before ``as_of``'s month.
 
@@ -145,7 +189,7 @@ def event_counts_by_field(t: Tables, stage: str = C.HELPDESK, field: str = "help
     """Events of a stage by month, unit and value of one field (null for events without it).
 
     ``root`` keeps a subtree, ``periods`` (``yyyy`` or ``yyyyMM`` texts) some months or years, and
-    ``where`` the events whose named fields equal the given texts. ``by`` picks the axes; without
+    ``where`` the events whose named fields equal the given texts in any case. ``by`` picks the axes; without
     ``value`` every event counts once.
     """
     ev = t.events([stage], require_time=True, cols=("event_id", "org_unit_id", "event_ts"))
@@ -154,7 +198,7 @@ def event_counts_by_field(t: Tables, stage: str = C.HELPDESK, field: str = "help
     if periods is not None:
         ev = ev.filter(in_periods("event_ts", periods))
     for name, text in (where or {}).items():
-        ev = ev.join(events_with_value_matching(t.event_values, name, F.col("value") == text), "event_id", "left_semi")
+        ev = ev.join(events_with_value_matching(t.event_values, name, F.lower("value") == text.lower()), "event_id", "left_semi")
     ev = ev.withColumn("month", F.trunc("day", "month"))
     if "value" not in by:
         return ev.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("events"))
@@ -265,9 +309,7 @@ def opt_out_lag_bands(t: Tables, p: Params) -> DataFrame:
     and the band ``under_3``. Each enrollment's first registration is one aggregated row before the
     join, so a heavy enrollment is not repeated.
     """
-    outs = opt_outs_with_reason(t, p).join(
-        t.events([C.OPT_OUT], p.window_start, p.as_of, cols=("event_id", "event_ts")).select("event_id", "event_ts"),
-        "event_id", "inner")
+    outs = opt_outs_with_reason(t, p)
     first = (t.events([C.REGISTRATION], require_time=True, cols=("event_id", "enrollment_id", "event_ts"))
              .groupBy("enrollment_id").agg(F.min("event_ts").alias("first_registration")))
     lag = whole_months("first_registration", "event_ts")

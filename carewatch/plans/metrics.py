@@ -19,7 +19,7 @@ from carewatch.functions.values import decode, stored_number
 from carewatch.operators.events import (single_values, with_enrollment,
                                         with_person)
 from carewatch.operators.pairs import lag_threshold_counts, per_enrollment_counts
-from carewatch.operators.tally import daily_tally, stack
+from carewatch.operators.tally import daily_tally
 from carewatch.plans.tree import unit_paths
 from carewatch.sources.tables import Tables
 
@@ -206,12 +206,12 @@ def _reason_codes(fld: str, mapping: dict[str, str], prefix: str, labels_too: bo
 
 
 def opt_outs_with_reason(t: Tables, p: Params) -> DataFrame:
-    """Opt-outs in the window with a single valid reason: (event_id, enrollment_id, org_unit_id, day, reason)."""
+    """Opt-outs in the window with a single valid reason: (event_id, enrollment_id, org_unit_id, event_ts, day, reason)."""
     ev = t.events([C.OPT_OUT], p.window_start, p.as_of,
                          cols=("event_id", "enrollment_id", "org_unit_id", "event_ts"))
     vals = single_values(t.event_values, ["opt_out_reason"], ev)
     return (ev.join(vals, "event_id", "inner")
-            .select("event_id", "enrollment_id", "org_unit_id", "day",
+            .select("event_id", "enrollment_id", "org_unit_id", "event_ts", "day",
                     decode(F.col("opt_out_reason"), {k: series_name(v) for k, v in C.OPT_OUT_REASONS.items()})
                     .alias("reason"))
             .filter(F.col("reason").isNotNull()))

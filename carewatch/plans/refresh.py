@@ -129,7 +129,7 @@ def resolve_fact_keys(t: Tables) -> DataFrame:
     """Stored facts with catalog metric ids and calendar period ids, and whether both resolved."""
     catalog = t.metric_catalog.groupBy("metric", "category").agg(F.min("metric_id").alias("metric_id"))
     periods = t.periods.groupBy("period_type", "period_start").agg(F.min("period_id").alias("period_id"))
-    facts = t.metric_values.select(*STORE_KEY).distinct()
+    facts = t.metric_values.select(*STORE_KEY)  # the store holds each key once
     return (facts.join(F.broadcast(catalog), ["metric", "category"], "left")
             .join(F.broadcast(periods), ["period_type", "period_start"], "left")
             .select(*STORE_KEY, F.col("metric_id").cast("bigint"), F.col("period_id").cast("bigint"),

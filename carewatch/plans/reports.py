@@ -16,7 +16,7 @@ from carewatch import config as C
 from carewatch.config import Params
 from carewatch.functions.dates import add_months, first_of_month
 from carewatch.functions.values import NUMBER, display_number, percent, stored_number
-from carewatch.operators.analysis import in_periods, pivot_table
+from carewatch.operators.analysis import in_periods, mark_group_starts, pivot_table
 from carewatch.operators.hierarchy import ancestors
 from carewatch.operators.ordering import number_rows
 from carewatch.plans.tree import tree_of
@@ -166,13 +166,15 @@ def targets_by_facility(t: Tables, p: Params, root: int | None = None, start: dt
     return out.select("org_unit_id", "depth", *_dbl(*cols), "achievement", "empty")
 
 
-def display_achievement_table(t: Tables, p: Params, periods: list[str] | None = None) -> DataFrame:
+def display_achievement_table(t: Tables, p: Params, periods: list[str] | None = None, thousands: str = ",",
+                              mark_groups: bool = False) -> DataFrame:
     """The sub-district target table as display text in tree order.
 
     Numbers are rounded half up to one decimal, grouped by thousands, a trailing ``.0`` dropped
     and zero blank; achievement keeps its decimal and gets a ``%``. Order: each province followed
     by its districts, each district by its sub-districts (siblings by id); the unallocated unit
-    after the provinces; the grand total last.
+    after the provinces; the grand total last. ``thousands`` separates the groups of digits, and
+    ``mark_groups`` adds ``group_start``, true on the first row of each province, where its name is shown.
     """
     rows = targets_by_subdistrict(t, p, periods=periods)
     tree = tree_of(t).select("org_unit_id", "l2", "l3", "l4", "is_unallocated")
@@ -184,12 +186,11 @@ def display_achievement_table(t: Tables, p: Params, periods: list[str] | None =
     numbered = number_rows(keyed, order)
     ach = F.when(F.col("achievement").isNotNull(),
                  F.concat(F.format_number(F.round(F.col("achievement").cast(NUMBER), 1), 1), F.lit("%")))
-    return numbered.select(
-        "row_no", "org_unit_id",
-        display_number(F.col("registrations")).alias("registrations"),
-        display_number(F.col("prior_year_visits")).alias("prior_year_visits"),
-        display_number(F.col("target")).alias("target"),
-        ach.alias("achievement"))
+    shown = ["row_no", "org_unit_id", *[display_number(F.col(c), thousands=thousands).alias(c) for c in ("registrations", "prior_year_visits", "target")],
+             ach.alias("achievement")]
+    if mark_groups:
+        return mark_group_starts(numbered, ["l2"], ["row_no"]).select(*shown, "group_start")
+    return numbered.select(*shown)
 
 
 # Gestation -----------------------------------------------------------------------------------

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carewatch.operators.hierarchy import org_paths
 from carewatch.sources.tables import Tables

@@ -96,3 +96,35 @@ def test_slices_group_by_the_chosen_axes(t):
     assert sorted(tuple(r) for r in by_value) == [("staff", 2), ("stock", 1)]
     by_month = E.event_counts_by_field(t, periods=["2020"], by=["month"]).collect()
     assert sorted((r.month.month, r.events) for r in by_month) == [(1, 2), (2, 2)]
+
+
+def test_fields_match_in_any_case(t):
+    exact = E.event_counts_by_field(t, where={"helpdesk_type": "Compliment"}, by=["value"]).collect()
+    assert sorted(E.event_counts_by_field(t, where={"helpdesk_type": "cOMPLIMENT"}, by=["value"]).collect()) == sorted(exact)
+
+
+def test_crosstab_takes_any_axes_and_aggregate(spark, sf001):
+    from carewatch.sources.tables import Tables
+
+    full = Tables(spark, sf001)
+    listed = E.event_counts_by_field(full, periods=["2019"], where={"helpdesk_type": "complaint"}, by=["month"]).collect()
+    table = E.helpdesk_crosstab(full, P, rows=("year",), columns="month", agg="count", periods=["2019"])
+    row, = table.collect()
+    assert row.year == "2019" and table.columns[1:] == sorted(table.columns[1:])
+    assert all(row[f"2019-{r.month.month:02d}"] >= r.events for r in listed)
+    counts = E.helpdesk_crosstab(full, P, rows=("province", "district"), columns="category", agg="count", periods=["2019"]).collect()
+    assert sum(v for r in counts for v in r[2:] if v) == sum(row[1:])
+    means, sums = (E.helpdesk_crosstab(full, P, rows=("operator",), columns="year", agg=agg).orderBy("operator").collect() for agg in ("avg", "max"))
+    assert all(m is None or m <= s for a, b in zip(means, sums) for m, s in zip(a[1:], b[1:]))
+    with pytest.raises(ValueError, match="unknown axes: village"):
+        E.helpdesk_crosstab(full, P, rows=("village",))
+
+
+def test_display_table_takes_a_separator_and_marks_provinces(spark, sf001):
+    from carewatch import jobs
+
+    plain = jobs.display_achievement_table(spark, sf001).orderBy("row_no").collect()
+    shown = jobs.display_achievement_table(spark, sf001, thousands=" ", mark_groups=True).orderBy("row_no").collect()
+    assert [r.registrations and r.registrations.replace(" ", ",") for r in shown] == [r.registrations for r in plain]
+    provinces = {r.org_unit_id for r in jobs.org_unit_paths(spark, sf001).where("depth = 2").collect()}
+    assert {r.org_unit_id for r in shown if r.group_start} == provinces | {None}
