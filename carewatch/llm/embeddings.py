@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.llm.components import connected_components
-from carewatch.llm.ngrams import checkpointed
+from carewatch.operators.components import checkpointed, connected_components
 from carewatch.operators.ordering import number_rows
 
 TILE = 8192
@@ -92,22 +92,20 @@ def _lowest(n: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links of every row of ``vectors`` (vec_id, embedding) by cosine: vec_id, n_links, component_id, kept.
 
-    Null, empty and zero vectors, those with null or non-finite numbers and those of another length
-    than the most common one link with nothing. Equal vectors are compared once and counted as often
+    Null, empty and zero vectors and those with null or non-finite numbers link with nothing. Vectors of
+    every length are compared with each other, one length after the other. Equal vectors are compared once and counted as often
     as they occur. A component's id is the smallest vec_id in it.
     """
     rows = vectors.select("vec_id", "embedding")
     sound = (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
     good = rows.where(F.coalesce(sound, F.lit(False)))
-    usual = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 0
-    good = good.where(F.size("embedding") == size)
-    single = rows.select("vec_id", F.when(F.coalesce(sound, F.lit(False)) & (F.size("embedding") == size), F.xxhash64("embedding")).alias("h"))
+    single = rows.select("vec_id", F.when(F.coalesce(sound, F.lit(False)), F.xxhash64("embedding")).alias("h"))
     kinds = checkpointed(good.groupBy("embedding").agg(F.count(F.lit(1)).alias("n"), F.min("vec_id").alias("lowest"))
                          .withColumn("h", F.xxhash64("embedding")))
-    found = checkpointed(_compared(kinds, size, least)) if usual else None
-    if found is None:
+    sizes = sorted(r["size"] for r in kinds.select(F.size("embedding").alias("size")).distinct().collect())
+    if not sizes:
         return single.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    found = checkpointed(reduce(DataFrame.unionByName, [_compared(kinds.where(F.size("embedding") == size), size, least) for size in sizes]))
     links = found.groupBy("h").agg(F.sum("linked").alias("linked"))
     parts = connected_components(found.select(F.col("h").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "h")
     named = (kinds.select("h", "n", "lowest").join(links, "h", "left").join(parts, "h", "left")

@@ -3,8 +3,9 @@
 A document's fingerprint is the sum of its paragraphs' vectors, so the order of paragraphs does not
 matter, and a paragraph can be added to or taken from a fingerprint without the rest of the text. The
 first numbers of a vector hash the whole paragraph and settle equality. The others are packed
-counters: each run of up to eight words adds its hash bits to them, so two fingerprints also tell what
-share of such runs their texts have in common.
+counters: each run of words adds its hash bits to them, so two fingerprints also tell what share of
+such runs their texts have in common. A run ends after a word whose last letter is one of a fixed set, so
+a word put in or taken out changes the run around it and no other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ EXACT = 4                 # numbers that hash whole paragraphs
 HASHES, LANES, WIDTH = 2, 5, 12  # bit counters: five of twelve bits share a number
 MODULUS = (1 << LANES * WIDTH) - 1
 _LOW = sum(1 << WIDTH * i for i in range(LANES))
-_RUNS = r"\S++(?:[\x20\t]++\S++){0,7}+"
+# Last letters that end a run: every eighth character of the alphabets with spaces between words.
+ENDS = "".join(chr(c) for c in [*range(0x30, 0x250), *range(0x370, 0x700)] if c % 8 == 4 and chr(c).isalnum())
+_RUNS = rf"(?:\S++(?<![{ENDS}])[\x20\t]++(?=\S)){{0,31}}+\S++"
 
 
 def fingerprint_vector(text: Column) -> Column:
@@ -54,15 +57,15 @@ def subtract_vectors(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of common word runs, 0 to 1, estimated from two fingerprint vectors; equal ones give 1.
 
-    Every counter, less half the number of runs (a small number, so its remainder is enough), is a random projection of the text's runs, so the
-    cosine between the counters estimates the cosine between the texts.
+    Twice a counter less the number of runs is a random projection of the text's runs (a small number, so
+    its remainder is enough), so the cosine between these estimates the cosine between the texts.
     """
-    size, half = EXACT + 1, F.lit(1 << WIDTH - 1)
+    size, full = EXACT + 1, F.lit(1 << WIDTH)
 
     def centred(v: Column) -> Column:
         def lane(shift: int) -> Column:
             return F.transform(F.slice(v, size + 1, HASHES * WIDTH),
-                               lambda x: F.pmod(F.shiftright(x, shift) - F.floor(v[size - 1] / 2) + half, 2 * half) - half + 0.0)
+                               lambda x: F.pmod(2 * F.shiftright(x, shift) - v[size - 1] + full, 2 * full) - full + 0.0)
 
         return F.concat(*[lane(k * WIDTH) for k in range(LANES)])
 
@@ -84,7 +87,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of a text's characters by as many from the start of the next
     document in descending doc_id (after the last: the first). Null texts are empty; a null doc_id
     comes last. Rows repeating both id and text count as one document in that order and give one
-    result each. One row per row of ``docs``.
+    result each. One row per row of ``docs``. ``vector`` is the fingerprint that paragraphs can be added to or
+    taken from; ``fingerprint`` is its digest.
     """
     lowest = F.lit(-(1 << 63))
     text = F.coalesce("text", F.lit(""))
@@ -109,4 +113,4 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                          F.sha2("edited", 256).alias("edited_sha256"), digest(F.col("vector")).alias("fingerprint"),
                          digest(F.col("edited_vector")).alias("edited_fingerprint"),
                          likeness(F.col("vector"), F.col("edited_vector")).alias("near_edited"),
-                         likeness(F.col("vector"), F.col("next_vector")).alias("near_next"))
+                         likeness(F.col("vector"), F.col("next_vector")).alias("near_next"), "vector")

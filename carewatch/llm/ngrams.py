@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.session import checkpoint_dir
 
 START, END = "\x02", "\x03"
 BLOCK_CHARS = 1 << 20
@@ -140,11 +139,6 @@ def interpolated(terms: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def table_keys(hashes: np.ndarray, k: int, context: bool) -> np.ndarray:
     """Signed 64-bit keys of n-grams of ``k`` characters, or of contexts of that length."""
     mixed = (hashes + np.uint64((2 * k + context) * _KIND % (1 << 64))) * _SPREAD

@@ -20,8 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.llm.components import connected_components
-from carewatch.llm.ngrams import checkpointed
+from carewatch.operators.components import checkpointed, connected_components
 
 BITS = 64
 PROBE_COST = 20.0  # a shuffled probe costs as much as comparing this many candidates
