@@ -26,7 +26,7 @@ def held_out() -> Column:
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity score and class of every document."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
-    model = toxicity.fit(toxicity.labelled_sample(docs.where(~held_out()), _table(spark, location, "labels")))
+    model = toxicity.fit(toxicity.labelled_texts(docs.where(~held_out()), _table(spark, location, "labels")))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -71,6 +71,18 @@ class Windows:
         return np.add.reduceat(values, self.ends - self.lengths) / self.lengths
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Rows of ``docs`` (doc_id, text, ...) with their label from ``labels`` (doc_id once each): all, or about ``most`` if there are more.
+
+    The sample is drawn by a hash of doc_id, so reruns agree. Its ids are few enough to be broadcast, and
+    no text moves to meet its label.
+    """
+    known = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    share = min(1.0, most / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def count_ngrams(docs: DataFrame, order: int, lower: bool) -> DataFrame:
     """Counts of the character n-grams of ``docs`` (columns text, cls) as (cls, gram, n)."""
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewatch.llm.gram_table import GramTable, split_table
+from carewatch.llm.ngrams import labelled_sample
 from carewatch.operators.components import checkpointed
 
 WORD = re.compile(r"[^\W\d_]{1,10}")
@@ -81,17 +82,9 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return rows.join(totals, "ctx").select("gram", "n", value.alias("value"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text) with their label (doc_id, toxic 0/1): all, or about ``most`` if there are more.
-
-    The sample is drawn by a hash of doc_id, so reruns agree. Its ids are few enough to be broadcast, and
-    no text moves to meet its label.
-    """
-    known = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    share = min(1.0, most / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return docs.join(F.broadcast(drawn), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """Rows of ``docs`` (doc_id, text) with toxic (0/1) from ``labels``, at most about ``most`` of them."""
+    return labelled_sample(docs, labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), most)
 
 
 class _WordValues(dict):
