@@ -47,8 +47,9 @@ class Aligner:
         most = max(len(self._bytes_b), max(ranks.values()) + 1)
         self._sizes_a, self._sizes_b = np.zeros(most, np.int64), np.array([len(b) for b in self._bytes_b])
         self._sizes_a[list(ranks.values())] = [len(token) for token in ranks]
-        # Ids as text before another id of the same tokenizer, and before the next part.
-        self._text = {end: np.array([f"{i}{end}" for i in range(most)], object) for end in ",|;"}
+        # Every id as text, with the mark that follows it inside a group and, further on, at the end of one.
+        self._text_a, self._text_b = (np.array([f"{i}{mark}" for mark in marks for i in range(most)], object) for marks in (",|", ",;"))
+        self._most = most
         self._made = True
 
     def _piece(self, i: int) -> bytes:
@@ -65,9 +66,9 @@ class Aligner:
         if b"".join([self._bytes_b[i] for i in b]) != (" " + text).encode():
             return None
         b = np.array(b)
-        ends_a, ends_b = np.cumsum(self._sizes_a[a]).tolist(), np.cumsum(self._sizes_b[b]).tolist()
-        upto_b = dict(zip(ends_b, range(1, len(b) + 1)))  # number of tokens up to each end
-        stops = np.fromiter(map(upto_b.get, ends_a, repeat(0)), np.int64, len(a))  # 0: no token of b ends there
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        upto_b = dict(zip(ends_b.tolist(), range(1, len(b) + 1)))  # number of tokens up to each end
+        stops = np.fromiter(map(upto_b.get, ends_a.tolist(), repeat(0)), np.int64, len(a))  # 0: no token of b ends there
         return Alignment(a, b, ends_a, ends_b, np.flatnonzero(stops) + 1, stops[stops > 0])
 
     def written(self, found: Alignment) -> str:
@@ -77,22 +78,24 @@ class Aligner:
         # Before an id stand all ids of its own tokenizer up to it and those of the other one in earlier groups (for b: in this one too).
         at_a = np.arange(len(found.a)) + np.repeat(found.stops_b - counts_b, counts_a)
         at_b = np.arange(len(found.b)) + np.repeat(found.stops_a, counts_b)
-        out[at_a], out[at_b] = self._text[","][found.a], self._text[","][found.b]
-        out[at_a[found.stops_a - 1]] = self._text["|"][found.a[found.stops_a - 1]]
-        out[at_b[found.stops_b - 1]] = self._text[";"][found.b[found.stops_b - 1]]
+        for at, ids, stops, text in ((at_a, found.a, found.stops_a, self._text_a), (at_b, found.b, found.stops_b, self._text_b)):
+            marked = ids.copy()
+            marked[stops - 1] += self._most
+            out[at] = text[marked]
         return "".join(out.tolist())[:-1]
 
 
 class Alignment:
     """Ids of both tokenizers, the byte each token ends at, and how many tokens lie up to the end of each group."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: list[int], ends_b: list[int], stops_a: np.ndarray, stops_b: np.ndarray):
+    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray):
         self.a, self.b, self.ends_a, self.ends_b, self.stops_a, self.stops_b = a, b, ends_a, ends_b, stops_a, stops_b
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pairs of tokens whose bytes overlap.
 
-        A group with one token on either side links it to all on the other; the rest are walked.
+        A group with one token on either side links it to all on the other. In the rest, each stretch of
+        bytes between two ends of any token lies in one token of each tokenizer and links these.
         """
         starts_a, starts_b = (np.concatenate([[0], stops[:-1]]) for stops in (self.stops_a, self.stops_b))
         many_a, many_b = self.stops_a - starts_a > 1, self.stops_b - starts_b > 1
@@ -100,16 +103,11 @@ class Alignment:
         sizes = np.maximum(self.stops_a - starts_a, self.stops_b - starts_b)[plain]
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         a, b = (np.repeat(starts[plain], sizes) + inside * np.repeat(many[plain], sizes) for starts, many in ((starts_a, many_a), (starts_b, many_b)))
-        at_a, at_b = [], []
-        for g in np.flatnonzero(~plain).tolist():
-            i, j, stop = int(starts_a[g]), int(starts_b[g]), int(self.stops_a[g])
-            while i < stop:
-                at_a.append(i)
-                at_b.append(j)
-                end_a, end_b = self.ends_a[i], self.ends_b[j]
-                i += end_a <= end_b
-                j += end_b <= end_a
-        return self.a[np.concatenate([a, np.array(at_a, int)])], self.b[np.concatenate([b, np.array(at_b, int)])]
+        mixed_a, mixed_b = (np.flatnonzero(np.repeat(~plain, stops - starts)) for stops, starts in ((self.stops_a, starts_a), (self.stops_b, starts_b)))
+        ends_a, ends_b = self.ends_a[mixed_a], self.ends_b[mixed_b]
+        ends = np.union1d(ends_a, ends_b)
+        return (self.a[np.concatenate([a, mixed_a[np.searchsorted(ends_a, ends)]])],
+                self.b[np.concatenate([b, mixed_b[np.searchsorted(ends_b, ends)]])])
 
 
 def read_aligner(folder: str | None = None, bytes_file: str = "byte_bpe_50k.json", pieces_file: str = "piece_bpe_32k.model") -> Aligner:
