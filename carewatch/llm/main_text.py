@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 WINDOW = 3   # lines summed
 SURGE = 86   # characters within a window that mark running text
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_TAG_START = re.compile(r"<(?=[A-Za-z/!?])")
+# A quote opens only right after "=". It must close before a space or the tag's end, or else before any ">";
+# otherwise its end is missing and the value ends like an unquoted one.
+_VALUE = r"""=\s*(?:"[^">]*"|'[^'>]*'|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|[^\s>]+)"""
+_TAG = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![A-Za-z]))[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:{_VALUE}|[^>])*+)>", re.S)
+_ATTRIBUTE = re.compile(rf"([^\s/=]+)\s*({_VALUE})?", re.S)
+_HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.I)
+_LINK_EDGE = re.compile(r"<(/?)a(?=[\s/>])", re.I)
 _SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/$")  # a slash that ends an unquoted value closes nothing
 _WORD = re.compile(r"[a-z0-9]+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -30,6 +36,7 @@ _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"
 _BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html",
           "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+_BOX = {"article", "aside", "body", "center", "div", "main", "section", "td"}
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th"}
 _ENDS_PARAGRAPH = _BLOCK - {"body", "html"}
 _OUTSIDE = {"head", "nav", "footer", "aside", "form", "dialog", "menu"}
@@ -40,6 +47,9 @@ _OUTSIDE_WORDS = {
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# A notice speaks of cookies and asks to agree, in any of these languages (English, German, French, Spanish).
+_COOKIES = re.compile(r"\bcookies?\b", re.I)
+_AGREEING = re.compile(r"accept|agree|consent|privacy|akzeptier|zustimm|datenschutz|acceptez|confidentialité|acept|privacidad", re.I)
 _BARE = _OUTSIDE_WORDS | {"header", "hidden", "<form>"}
 
 
@@ -49,6 +59,18 @@ class Line(NamedTuple):
     marks: tuple[str, ...]  # what speaks for its lying outside the article
     top: int                # outermost article or main element around it, or -1
     near: tuple[int, ...]   # its block element and that one's parent
+    box: int                # innermost element around it that can hold several paragraphs
+
+
+class Element(NamedTuple):
+    name: str
+    marks: tuple[str, ...]
+    top: int
+    near: tuple[int, ...]
+    box: int
+
+
+_PAGE = Element("", (), -1, (0,), 0)
 
 
 def _marks(name: str, attributes: str, in_article: bool) -> tuple[str, ...]:
@@ -59,8 +81,8 @@ def _marks(name: str, attributes: str, in_article: bool) -> tuple[str, ...]:
     found = [f"<{name}>"] if name in _OUTSIDE or (name == "header" and not in_article) else []
     if name in ("html", "body", "main") or not attributes:
         return tuple(found)
-    for key, value in _NAMES.findall(attributes):
-        value, key = value.strip("\"'").lower(), key.lower()
+    for key, value in _ATTRIBUTE.findall(attributes):
+        value, key = value[1:].strip().strip("\"'").lower(), key.lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true"):
             found.append("hidden")
         elif key == "role" and value in _OUTSIDE_ROLES:
@@ -77,42 +99,52 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
     """Lines of a page, and for each outermost article or main element the marks around it and its own."""
     lines: list[Line] = []
     tops: list[tuple[tuple[str, ...], tuple[str, ...]]] = []
-    stack: list[tuple[str, tuple[str, ...], int, int]] = []  # element, marks, outermost article, number
+    stack = [_PAGE]
+    depth = Counter()            # open elements of each name
+    endless: set[str] = set()    # elements whose end tag does not occur any more
     parts: list[str] = []
     plain = at = number = 0
+    link = loose = False         # within a link; within one that is never closed
 
     def flush() -> None:
         nonlocal parts, plain
         text = " ".join("".join(parts).split())
         if text:
-            _, marks, top, _ = stack[-1] if stack else ("", (), -1, 0)
-            blocks = [s[3] for s in stack if s[0] in _BLOCK][-2:]
-            lines.append(Line(text, plain, marks, top, (0, *blocks)[-2:]))
+            _, marks, top, near, box = stack[-1]
+            lines.append(Line(text, plain, marks, top, near, box))
         parts, plain = [], 0
 
     def close(name: str) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == name:
-                if stack[-1][1] != (stack[i - 1][1] if i else ()):
-                    flush()
-                    lines.append(Line("", 0, stack[-1][1], -1, ()))
-                del stack[i:]
-                return
+        if not depth[name]:
+            return
+        marks = stack[-1].marks
+        i = next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name)
+        if marks != stack[i - 1].marks:
+            flush()
+            lines.append(Line("", 0, marks, -1, (), 0))
+        depth.subtract(element.name for element in stack[i:])
+        del stack[i:]
 
     def say(text: str) -> None:
         nonlocal plain
         if text:
             text = html.unescape(text)
             parts.append(text)
-            if not any(s[0] == "a" for s in stack):
+            if not link:
                 plain += len(text.strip())
 
-    while tag := _TAG.search(page, at):
+    while start := _TAG_START.search(page, at):
+        tag = _TAG.match(page, start.start())
+        if not tag:  # the page breaks off within a tag
+            break
         say(page[at:tag.start()])
         at = tag.end()
         if not tag[2]:
             continue
         name, ending = tag[2].lower(), bool(tag[1])
+        if name == "a" or (loose and name in _BLOCK):
+            close("a")
+            link = loose = False
         if name in _BLOCK:
             flush()
         elif name == "br":
@@ -120,19 +152,30 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
         if ending:
             close(name)
             continue
-        if name in _RAW and not _SELF_CLOSED.search(tag[3]):
-            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+        closed = bool(_SELF_CLOSED.search(tag[3]))
+        if name in _RAW and not closed:
+            end = None if name in endless else re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif name in ("script", "style"):
+                at = len(page)
+            else:
+                endless.add(name)
             continue
-        if name in _VOID or tag[3].endswith("/"):
+        if name in _VOID or closed:
             continue
+        if name == "a":
+            edge = _LINK_EDGE.search(page, at)
+            link = bool(_HREF.search(tag[3]))
+            loose = not edge or not edge[1]
         if name == "body":
-            stack.clear()
-        if name in _ENDS_PARAGRAPH and any(s[0] == "p" for s in stack):
+            del stack[1:]
+            depth.clear()
+        if name in _ENDS_PARAGRAPH and depth["p"]:
             close("p")
-        elif name in _CLOSES_ITSELF and stack and stack[-1][0] == name:
+        elif name in _CLOSES_ITSELF and stack[-1].name == name:
             close(name)
-        _, above, top, _ = stack[-1] if stack else ("", (), -1, 0)
+        _, above, top, near, box = stack[-1]
         own = _marks(name, tag[3], top >= 0)
         if own:
             flush()
@@ -140,13 +183,34 @@ def page_lines(page: str) -> tuple[list[Line], list[tuple[tuple[str, ...], tuple
             top = len(tops)
             tops.append((above, own))
         number += 1
-        stack.append((name, above + own, top, number))
-    rest = page[at:]
-    say(rest if not re.match(r"<[A-Za-z/!]", rest[rest.rfind("<"):] if "<" in rest else "") else rest[:rest.rfind("<")])
+        depth[name] += 1
+        stack.append(Element(name, above + tuple(mark for mark in own if mark not in above), top,
+                             (*near, number)[-2:] if name in _BLOCK else near, number if name in _BOX else box))
+    say(page[at:start.start()] if start else page[at:])
     flush()
     return lines, tops
 
 
+def _mark_notices(lines: list[Line]) -> list[Line]:
+    """Mark cookie notices before the first and after the last running text outside article elements.
+
+    A box in between may be a paragraph about cookies, so it stays.
+    """
+    marked = list(lines)
+    boxes = [list(run) for _, run in groupby((i for i, line in enumerate(lines) if line.text), lambda i: (lines[i].top, lines[i].box))]
+    for order in (boxes, boxes[::-1]):
+        for box in order:
+            text = " ".join(lines[i].text for i in box)
+            if lines[box[0]].top >= 0:
+                break
+            if _COOKIES.search(text) and _AGREEING.search(text):
+                for i in box:
+                    marked[i] = lines[i]._replace(marks=(*lines[i].marks, "notice"))
+            elif not lines[box[0]].marks and sum(lines[i].plain for i in box) >= SURGE:
+                break
+    return marked
+
+
 def _wrapping(lines: list[Line], tops: list[tuple[tuple[str, ...], tuple[str, ...]]]) -> set[str]:
     """Marks that say nothing on this page, since what they cover is its article or most of its text.
 
@@ -198,6 +262,7 @@ def main_text(page: str | None) -> str:
     A short stretch also counts beside one that does, if both lie in the same parent element.
     """
     lines, tops = page_lines(page or "")
+    lines = _mark_notices(lines)
     found = _stretches(lines, _wrapping(lines, tops))
     marked = {run[0].top for _, run in found} - {-1}
     surging = {run[0].top for peak, run in found if peak >= SURGE}
