@@ -15,6 +15,7 @@ from carewatch.config import Params
 from carewatch.operators.hierarchy import org_paths
 from carewatch.plans import event_reports as E
 from carewatch.plans import forecast as FC
+from carewatch.plans import journeys as J
 from carewatch.plans import metrics as M
 from carewatch.plans import overviews as O
 from carewatch.plans import people as P
@@ -565,3 +566,23 @@ def registration_forecast(spark: SparkSession, location: str, as_of=None, months
     """Expected registrations per province in the coming months, with the error of past forecasts."""
     t, p = _ctx(spark, location, as_of, None)
     return FC.registration_forecast(t, p, months=months)
+
+
+def stage_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """Which event follows which within enrollments, how often and after how many days."""
+    return J.stage_transitions(Tables(spark, location))
+
+
+def subscription_survival(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Share of each province's subscribers who still subscribe after each week."""
+    return J.subscription_survival(*_ctx(spark, location, as_of, None))
+
+
+def registered_pregnancies(spark: SparkSession, location: str) -> DataFrame:
+    """Pregnancies per person, each with the registrations that belong to it."""
+    return J.registered_pregnancies(Tables(spark, location))
+
+
+def suspect_antenatal_inputs(spark: SparkSession, location: str) -> DataFrame:
+    """Stored antenatal inputs far from the unit's usual value, or that contradict each other."""
+    return Q.suspect_antenatal_inputs(Tables(spark, location))

@@ -6,14 +6,16 @@ reduced by partial aggregation before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewatch import config as C
 from carewatch.functions.dates import ISO_DATE
+from carewatch.functions.values import stored_number
 from carewatch.sources.tables import SCHEMAS, Tables
 
 SENTINEL_DATE = "0000-00-00"
+VISITS = ("first_visits", "visits_before_20w", "visits_from_20w")  # the first is the sum of the others
 
 
 def field_completeness(t: Tables) -> DataFrame:
@@ -168,3 +170,27 @@ def shared_person_keys(t: Tables, attributes=("phone", "nurse_key")) -> DataFram
              .groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("forms")))
     return people.join(forms, ["attribute", "value"], "inner").select(
         "attribute", "value", *[F.col(c).cast("bigint") for c in ("people", "forms", "mothers", "nurses")])
+
+
+def suspect_antenatal_inputs(t: Tables) -> DataFrame:
+    """Stored antenatal inputs that are probably entry errors, since targets are computed from them.
+
+    ``outlier``: further from the unit's median (``usual``) than five times the median distance from it,
+    and than 5. ``mismatch``: first visits differ from the sum of those before and from 20 weeks.
+    Values that are no plain decimal number are ignored. A group holds one unit's inputs, so it is as
+    long as the calendar.
+    """
+    inputs = t.metric_catalog.where(F.col("family") == "antenatal_inputs").select("metric").distinct()
+    exact = F.when(F.trim("value").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), stored_number("value"))
+    key = ["metric", "category", "period_type", "period_start", "org_unit_id"]
+    stored = t.metric_values.join(F.broadcast(inputs), "metric", "left_semi").select(*key, exact.alias("exact")).where("exact is not null")
+    series = Window.partitionBy("metric", "category", "period_type", "org_unit_id")
+    value = F.col("exact").cast("double")
+    rated = (stored.withColumn("value", value).withColumn("usual", F.median("value").over(series))
+             .withColumn("distance", F.abs(F.col("value") - F.col("usual"))).withColumn("spread", F.median("distance").over(series)))
+    period = Window.partitionBy("category", "period_type", "period_start", "org_unit_id")
+    first, early, late = (F.max(F.when(F.col("metric") == name, F.col("exact"))).over(period) for name in VISITS)
+    outlier = F.col("distance") > F.when(F.col("spread") < 1, 5.0).otherwise(5 * F.col("spread"))
+    mismatch = F.col("metric").isin(list(VISITS)) & F.coalesce(first != early + late, F.lit(False))
+    return (rated.select(*key, "value", "usual", outlier.alias("outlier"), mismatch.alias("mismatch"))
+            .where("outlier or mismatch"))
