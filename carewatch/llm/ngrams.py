@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 START, END = "\x02", "\x03"
 BLOCK_CHARS = 1 << 20
+BROADCAST_LABELS = 2_000_000  # about 150 MB in memory
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _KIND = 0xC2B2AE3D27D4EB4F  # sets lengths and contexts apart by more than a change of characters does
@@ -71,16 +72,14 @@ class Windows:
         return np.add.reduceat(values, self.ends - self.lengths) / self.lengths
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text, ...) with their label from ``labels`` (doc_id once each): all, or about ``most`` if there are more.
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows of ``docs`` (doc_id, text, ...) that have a label, with it; ``labels`` holds each doc_id once.
 
-    The sample is drawn by a hash of doc_id, so reruns agree. Its ids are few enough to be broadcast, and
-    no text moves to meet its label.
+    Up to ``BROADCAST_LABELS`` labels are broadcast, so no text moves to meet its label. More are joined
+    as Spark sees fit.
     """
-    known = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    share = min(1.0, most / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return docs.join(F.broadcast(drawn), "doc_id")
+    few = labels.count() <= BROADCAST_LABELS
+    return docs.join(F.broadcast(labels) if few else labels, "doc_id")
 
 
 def count_ngrams(docs: DataFrame, order: int, lower: bool) -> DataFrame:

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewatch.llm.gram_table import GramTable, split_table
-from carewatch.llm.ngrams import (Windows, all_orders, count_ngrams, interpolated, keyed, labelled_sample, string_hashes,
-                                  table_keys, text_blocks, with_discounts)
+from carewatch.llm.ngrams import (Windows, all_orders, count_ngrams, interpolated, keyed, string_hashes, table_keys,
+                                  text_blocks, with_discounts, with_labels)
 from carewatch.operators.components import checkpointed
 
 ORDER = 5
 SLOTS = 1 << 22           # n-grams and contexts that are broadcast, the most frequent ones; all others are joined
-TRUSTED_ROWS = 200_000    # trusted texts that the model learns from at most
 SHORT = 30                # characters added to every length, so a text of few letters is not rejected by chance
 LANGUAGES = 10_000        # languages with a limit of their own at most; each holds that share of the trusted texts
 HIGH, SPREAD = 0.99, 1.0  # the limit lies above the HIGH quantile by SPREAD times its distance from the median
@@ -153,15 +152,15 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add log_perplexity, limit and kept to every row of ``docs`` (doc_id, text, lang, ...).
 
     ``labels`` (doc_id, quality) marks trusted texts with 1. Four fifths of the documents, by a hash of
-    doc_id, train the model with their trusted texts, about ``TRUSTED_ROWS`` at most. All trusted texts
-    of the other fifth set the limits. A language with fewer than 20 such texts, or less
-    than one in ``LANGUAGES`` of them, uses the limit of all languages together. Empty and null texts are not kept. Without trusted texts every other
+    doc_id, train the model with all their trusted texts. All trusted texts of the other fifth set the
+    limits. A language with fewer than 20 such texts, or less than one in ``LANGUAGES`` of them, uses the
+    limit of all languages together. Empty and null texts are not kept. Without trusted texts every other
     document is kept, since there is nothing to compare with.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     texts = docs.select("doc_id", "text", "lang").where("length(text) > 0")
     spare = F.expr("pmod(xxhash64(doc_id, 'limit'), 5)") == 0
-    model = fit(labelled_sample(texts.where(~spare), good, TRUSTED_ROWS))
+    model = fit(with_labels(texts.where(~spare), good))
     # Measured before they meet their labels, so only numbers move.
     measured = with_perplexity(texts.where(spare), model).select("doc_id", "lang", "log_perplexity").join(good, "doc_id")
     limits = checkpointed(language_limits(measured))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewatch.llm.gram_table import GramTable, split_table
-from carewatch.llm.ngrams import labelled_sample
+from carewatch.llm.ngrams import with_labels
 from carewatch.operators.components import checkpointed
 
 WORD = re.compile(r"[^\W\d_]{1,10}")
@@ -34,7 +34,6 @@ CHANCE = 2.0        # log-likelihood difference per word that is put down to cha
 SHORT = 20          # words added to every length, so a short text needs more than one odd word
 SLOTS = 1 << 22     # word beginnings that are broadcast, the most frequent ones; all others are joined
 CALIBRATION_ROWS = 20_000
-LABELLED_ROWS = 100_000  # labelled texts that a model learns from at most
 
 
 def _beginnings(word: str) -> list[str]:
@@ -82,9 +81,9 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return rows.join(totals, "ctx").select("gram", "n", value.alias("value"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text) with toxic (0/1) from ``labels``, at most about ``most`` of them."""
-    return labelled_sample(docs, labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), most)
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows of ``docs`` (doc_id, text) with toxic (0/1) from ``labels``."""
+    return with_labels(docs, labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
 
 
 class _WordValues(dict):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carewatch.llm import embeddings, fingerprints, language_id, main_text, mixing, packing, pii, quality, simhash, toxicity
+from carewatch.llm import embeddings, fingerprints, language_id, main_text, mixing, ngrams, packing, pii, quality, simhash, toxicity
 from carewatch.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -208,6 +208,18 @@ def test_quality_keeps_clean_and_drops_shouted_texts(spark, empty):
     assert quality.rate_quality(empty, rows.select("doc_id", "quality")).count() == 0
 
 
+def test_models_learn_from_all_labelled_texts(spark, monkeypatch):
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    seen, fit = [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda trusted: seen.append(trusted.count()) or fit(trusted.limit(10)))
+    quality.rate_quality(docs, labels)
+    assert seen == [docs.where("pmod(xxhash64(doc_id, 'limit'), 5) <> 0").count()]
+    assert toxicity.labelled_texts(docs, labels).count() == docs.count()
+    monkeypatch.setattr(ngrams, "BROADCAST_LABELS", 10)
+    assert toxicity.labelled_texts(docs, labels).count() == docs.count()
+
+
 def test_perplexity_uses_every_ngram(spark, monkeypatch):
     rows = _labelled(spark, 60)
 
