@@ -1,9 +1,8 @@
 """Counting event pairs inside an enrollment without materialising the pairs.
 
 A registration converts every subscription event of the same enrollment, so the number of pairs
-is a product of per-enrollment counts. Both sides are first reduced to counts per distinct key
-and only those counts are joined: a heavy enrollment contributes a few aggregated rows, never the
-cross product of its events.
+is a product of per-enrollment counts. Events are reduced to counts or running counts inside their enrollment: a
+heavy enrollment contributes a few aggregated rows, never the cross product of its events.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.sql import functions as F
 
 from carewatch.functions.dates import MICROS_PER_DAY, month_index, offset_in_month
 
+CROWDED = 100_000 # events of one enrollment above which they are spread over tasks
+MONTH_BITS = 42   # a month has fewer than 2^42 microseconds
 BLOCK_BITS = 13   # a block of time holds 2^13 smaller ones
 BLOCK_SIZES = 3   # microseconds, blocks of 8 ms and of 67 s; a day has fewer than 2^13 of the largest
 
@@ -97,3 +98,59 @@ def lag_threshold_counts(targets: DataFrame, origins: DataFrame, channels: list[
     return counted.select("enrollment_id", "t_month", "t_offset", "k",
                           *[(F.col(f"b_{ch}") + F.col(f"c_{ch}")).cast("bigint").alias(f"n_{ch}")
                             for ch in channels])
+
+
+def crowded_enrollments(events: DataFrame) -> DataFrame:
+    """Enrollments with more than ``CROWDED`` events: (enrollment_id). They are few, since each has so many."""
+    return events.groupBy("enrollment_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED).select("enrollment_id")
+
+
+def lag_counts(targets: DataFrame, origins: DataFrame, channels: list[str], crowded: DataFrame,
+               cuts: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """For each target and ``k``, how many origins of its enrollment lie ``k`` or more whole months before.
+
+    ``targets``: (enrollment_id, ts, other columns); ``origins``: (enrollment_id, channel, ts). Row
+    ``k = 0`` counts all origins of the enrollment, later ones too. Every event moves once, to its
+    enrollment, where a running count answers all cuts. Enrollments in ``crowded`` are counted by
+    ``spread_lag_counts``, so none of them has to fit one task.
+
+    Returns (other columns, k, n_<channel> for each channel); equal targets may be one row with summed counts.
+    """
+    if not crowded.count():
+        return _running_lag_counts(targets, origins, channels, cuts)
+    crowded = F.broadcast(crowded)
+    few = [df.join(crowded, "enrollment_id", "left_anti") for df in (targets, origins)]
+    many = [df.join(crowded, "enrollment_id", "left_semi") for df in (targets, origins)]
+    return _running_lag_counts(*few, channels, cuts).unionByName(spread_lag_counts(*many, channels, cuts))
+
+
+def _running_lag_counts(targets: DataFrame, origins: DataFrame, channels: list[str], cuts: tuple[int, ...]) -> DataFrame:
+    others = [c for c in targets.columns if c not in ("enrollment_id", "ts")]
+    rows = (targets.unionByName(origins, allowMissingColumns=True).filter(F.col("enrollment_id").isNotNull())
+            .repartition("enrollment_id"))
+    # Months first, then the time within the month, in one number: k months earlier is a subtraction.
+    at = F.shiftleft(month_index("ts").cast("bigint"), MONTH_BITS) + offset_in_month("ts")
+
+    def asked(k, place):
+        return F.struct(F.lit(k).cast("int").alias("k"), place.cast("bigint").alias("at"))
+
+    probes = F.array(asked(0, F.lit((1 << 63) - 1)), *[asked(k, F.col("at") - F.lit(k << MONTH_BITS)) for k in cuts])
+    points = (rows.select("enrollment_id", *others, "channel", at.alias("at"))
+              .select("enrollment_id", *others, "channel",
+                      F.explode(F.when(F.col("channel").isNull(), probes).otherwise(F.array(asked(None, F.col("at"))))).alias("p"))
+              .select("enrollment_id", *others, "channel", "p.*"))
+    until = Window.partitionBy("enrollment_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (points.select(*others, "k", *[F.count_if(F.col("channel") == ch).over(until).alias(f"n_{ch}") for ch in channels])
+            .filter(F.col("k").isNotNull()))
+
+
+def spread_lag_counts(targets: DataFrame, origins: DataFrame, channels: list[str], cuts: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """The rows of ``lag_counts`` for enrollments of any size, at the price of many more shuffles."""
+    others = [c for c in targets.columns if c not in ("enrollment_id", "ts")]
+    grouped = (targets.groupBy("enrollment_id", *others, month_index("ts").alias("t_month"), offset_in_month("ts").alias("t_offset"))
+               .agg(F.count(F.lit(1)).alias("r"), F.first("ts").alias("ts")))
+    totals = origins.groupBy("enrollment_id").agg(*[F.count_if(F.col("channel") == ch).alias(f"n_{ch}") for ch in channels])
+    counts = lag_threshold_counts(grouped.select("enrollment_id", "ts"), origins, channels, cuts)
+    cols = [*others, "k", *[(F.col(f"n_{ch}") * F.col("r")).alias(f"n_{ch}") for ch in channels]]
+    return (grouped.join(totals, "enrollment_id").withColumn("k", F.lit(0)).select(*cols)
+            .unionByName(grouped.join(counts, ["enrollment_id", "t_month", "t_offset"]).select(*cols)))

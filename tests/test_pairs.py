@@ -67,6 +67,24 @@ def test_conversions_and_lag_bands_match_pairs(spark):
     assert _as_counter(M.conversion_lags(t, p)) == +bands
 
 
+def test_crowded_enrollments_are_counted_alike(spark, monkeypatch):
+    from carewatch.operators import pairs
+
+    rows = _events(5)
+    t = tables(spark, program_events=rows)
+    p = Params(as_of=AS_OF, days=2300)
+    monkeypatch.setattr(pairs, "CROWDED", 3)
+    assert 0 < pairs.crowded_enrollments(t.program_events).count() < 39
+    assert _as_counter(M.conversion_lags(t, p)) == +_brute(rows, p)[1]
+
+
+def test_lag_bands_move_events_few_times(spark):
+    t = tables(spark, program_events=_events())
+    plan = M.conversion_lags(t, Params(as_of=AS_OF, days=2300))._jdf.queryExecution().executedPlan().toString()
+    # Copies of registrations and of subscriptions, events to their enrollment, counts to their unit and day.
+    assert 0 < plan.count("Exchange hashpartitioning") <= 4
+
+
 def test_per_band_lookback_equals_a_run_with_that_lookback(spark, sf001):
     from pyspark.sql import functions as F
 
