@@ -123,8 +123,8 @@ def merge(spark: SparkSession, path: str, tally: DataFrame, series: DataFrame, r
     else:
         existing = spark.createDataFrame([], SCHEMAS["metric_values"])
     staging = scratch_path(spark, "merge")
-    (_with_month(classify(existing, staged_tally, run_ts, stored_by))
-     .write.mode("errorifexists").partitionBy(MONTH_COL).parquet(staging))
+    # Not split by month: every task holds keys of all months and would write a file for each.
+    _with_month(classify(existing, staged_tally, run_ts, stored_by)).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     result = audit(staged.filter(F.col("status") != "untouched"), series, run_ts).checkpoint(eager=True)
     changed_months = [r[0] for r in staged.filter((F.col("status") == "inserted") | F.col("rewritten"))

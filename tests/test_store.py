@@ -61,6 +61,23 @@ def test_merge_audits_then_writes_and_reruns_cleanly(spark):
     assert sorted(map(tuple, S.read_store(spark, path).collect())) == sorted(map(tuple, after.values()))
 
 
+def test_merge_stages_no_file_per_month(spark, monkeypatch):
+    files, remove = [], S.remove_scratch
+
+    def counted(session, path):
+        files.append(session.read.option("recursiveFileLookup", "true").parquet(path).select(F.input_file_name()).distinct().count())
+        remove(session, path)
+
+    monkeypatch.setattr(S, "remove_scratch", counted)
+    months = [dt.date(2015 + i // 12, 1 + i % 12, 1) for i in range(48)]
+    tally = spark.createDataFrame([("registrations", "default", "day", m, 10, 1.0) for m in months],
+                                  "metric string, category string, period_type string, period_start date, org_unit_id long, value double")
+    path = os.path.join(tempfile.mkdtemp(), "store")
+    assert [r.inserted for r in S.merge(spark, path, tally, _series(spark), RUN).collect() if r.metric == "registrations"] == [48]
+    assert S.read_store(spark, path, months[:2]).count() == 2
+    assert len(files) == 1 and files[0] <= 8
+
+
 def test_remove_and_replace_series(spark):
     stored = _stored(spark)
     purged = S.remove_series(stored, spark.createDataFrame([("opt_outs_total",)], "metric string"))
