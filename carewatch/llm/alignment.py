@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,10 +25,23 @@ from carewatch.operators.components import checkpointed
 from carewatch.session import scratch_path
 
 NEAR = 1 << 20  # linked id pairs whose counts are broadcast (16 bytes each); the others are joined
+CUT = re.compile(r" (?<=\S )(?! *\Z)")  # a space after a word, unless only spaces follow
+KNOWN, LONG = 40_000, 40  # parts of texts remembered twice over (about 300 bytes each), and their most characters
+
+
+def _steps(totals: np.ndarray) -> np.ndarray:
+    """What each running total adds to the one before it."""
+    steps = totals.copy()
+    steps[1:] -= totals[:-1]
+    return steps
 
 
 class Aligner:
-    """A byte-level BPE vocabulary (the JSON text of its file) and a sentencepiece model (its bytes)."""
+    """A byte-level BPE vocabulary (the JSON text of its file) and a sentencepiece BPE model (its bytes).
+
+    Both start a new token at a space that follows a word, so the parts between such spaces are aligned
+    on their own. Those of common words are remembered.
+    """
 
     def __init__(self, bytes_file: str, pieces_file: bytes):
         self.files = bytes_file, pieces_file
@@ -47,67 +60,81 @@ class Aligner:
         most = max(len(self._bytes_b), max(ranks.values()) + 1)
         self._sizes_a, self._sizes_b = np.zeros(most, np.int64), np.array([len(b) for b in self._bytes_b])
         self._sizes_a[list(ranks.values())] = [len(token) for token in ranks]
-        # Every id as text, with the mark that follows it inside a group and, further on, at the end of one.
-        self._text_a, self._text_b = (np.array([f"{i}{mark}" for mark in marks for i in range(most)], object) for marks in (",|", ",;"))
+        # Every id in digits, with the mark that follows it inside a group and, further on, at the end of one (and of a part).
+        # Eight bytes hold both, filled up with zeros.
+        self._text_a, self._text_b = (np.array([f"{i}{mark}" for mark in marks for i in range(most)], "S8").view(np.int64) for marks in (",|", ",;\n"))
         self._most = most
+        self._cuts = not any(b" " in piece.lstrip(b" ") for piece in self._bytes_b)  # a piece over two words rules out parts
+        self._known: dict[str, tuple[bytes, int, int, bytes]] = {}
+        self._older = self._known  # filled up before; parts that occur again move from here to the newer ones
         self._made = True
 
     def _piece(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str | None) -> Alignment | None:
-        """Tokens and groups of a text, or None if it is empty or a tokenizer changes its bytes."""
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray] | None:
+        """Numbers of tokens, groups as text and linked pairs (see ``align_tokens``), a pair as often as it is linked.
+
+        None if the text is empty or a tokenizer changes its bytes.
+        """
         if not text:
             return None
         if not self._made:
             self._make()
-        a, b = self._a.encode_to_numpy(" " + text).astype(np.int64), self._b.encode(text)
-        if b"".join([self._bytes_b[i] for i in b]) != (" " + text).encode():
+        parts, known, older = CUT.split(text) if self._cuts else [text], self._known, self._older
+        missing = dict.fromkeys([p for p in parts if p not in known])
+        new = [p for p in missing if p not in older]
+        known.update([(p, older[p]) for p in missing if p in older])
+        if new:
+            found = self._align_parts(new)
+            if found is None:
+                return None
+            known.update(zip(new, found))
+        groups, n_a, n_b, pairs = zip(*map(known.__getitem__, parts))
+        for p in [p for p in new if len(p) > LONG]:
+            del known[p]
+        if len(known) > KNOWN:
+            self._known, self._older = {}, known
+        return sum(n_a), sum(n_b), b";".join(groups).decode(), np.frombuffer(b"".join(pairs), np.int64)
+
+    def _align_parts(self, parts: list[str]) -> Iterator[tuple[bytes, int, int, bytes]] | None:
+        """Groups, numbers of tokens and linked pairs of each part, or None if a tokenizer changes their bytes."""
+        text = " ".join(parts)
+        whole = (" " + text).encode()
+        b = self._b.encode(text)
+        if b"".join(map(self._bytes_b.__getitem__, b)) != whole:
             return None
-        b = np.array(b)
-        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
-        upto_b = dict(zip(ends_b.tolist(), range(1, len(b) + 1)))  # number of tokens up to each end
-        stops = np.fromiter(map(upto_b.get, ends_a.tolist(), repeat(0)), np.int64, len(a))  # 0: no token of b ends there
-        return Alignment(a, b, ends_a, ends_b, np.flatnonzero(stops) + 1, stops[stops > 0])
-
-    def written(self, found: Alignment) -> str:
-        """Groups as text: ids of both tokenizers by number, ``a1,a2|b1;a3|b2,b3``."""
-        out = np.empty(len(found.a) + len(found.b), object)
-        counts_a, counts_b = (np.diff(stops, prepend=0) for stops in (found.stops_a, found.stops_b))
+        a, b = self._a.encode_to_numpy(" " + text).astype(np.int64), np.array(b)
+        # For every byte offset: whether a token ends there, and how many end up to there.
+        end_a, end_b = np.zeros((2, len(whole) + 1), bool)
+        end_a[np.cumsum(self._sizes_a[a])] = end_b[np.cumsum(self._sizes_b[b])] = True
+        upto_a, upto_b = np.cumsum(end_a), np.cumsum(end_b)
+        # Each stretch of bytes between two ends of any token lies in one token of each tokenizer and links these.
+        at = np.flatnonzero(end_a | end_b)
+        pairs = ((a[upto_a[at] - end_a[at]] << 32) + b[upto_b[at] - end_b[at]]).tobytes()
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
+        if len(whole) > len(text) + 1:  # from characters to bytes
+            ends = np.append(np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80), len(whole))[ends]
+        both = np.flatnonzero(end_a & end_b)
+        groups = self._written(a, b, upto_a[both], upto_b[both], upto_b[ends])
+        stops = (8 * np.searchsorted(at, ends) + 8).tolist()
+        return zip(groups, *(_steps(upto[ends]).tolist() for upto in (upto_a, upto_b)),
+                   [pairs[i:j] for i, j in zip([0, *stops], stops)])
+
+    def _written(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, parts_b: np.ndarray) -> list[bytes]:
+        """Groups of each part as text; the last three count the tokens up to the end of each group and part."""
+        out = np.empty(len(a) + len(b), np.int64)
+        counts_a, counts_b = _steps(stops_a), _steps(stops_b)
         # Before an id stand all ids of its own tokenizer up to it and those of the other one in earlier groups (for b: in this one too).
-        at_a = np.arange(len(found.a)) + np.repeat(found.stops_b - counts_b, counts_a)
-        at_b = np.arange(len(found.b)) + np.repeat(found.stops_a, counts_b)
-        for at, ids, stops, text in ((at_a, found.a, found.stops_a, self._text_a), (at_b, found.b, found.stops_b, self._text_b)):
-            marked = ids.copy()
-            marked[stops - 1] += self._most
-            out[at] = text[marked]
-        return "".join(out.tolist())[:-1]
-
-
-class Alignment:
-    """Ids of both tokenizers, the byte each token ends at, and how many tokens lie up to the end of each group."""
-
-    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray):
-        self.a, self.b, self.ends_a, self.ends_b, self.stops_a, self.stops_b = a, b, ends_a, ends_b, stops_a, stops_b
-
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pairs of tokens whose bytes overlap.
-
-        A group with one token on either side links it to all on the other. In the rest, each stretch of
-        bytes between two ends of any token lies in one token of each tokenizer and links these.
-        """
-        starts_a, starts_b = (np.concatenate([[0], stops[:-1]]) for stops in (self.stops_a, self.stops_b))
-        many_a, many_b = self.stops_a - starts_a > 1, self.stops_b - starts_b > 1
-        plain = ~(many_a & many_b)
-        sizes = np.maximum(self.stops_a - starts_a, self.stops_b - starts_b)[plain]
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        a, b = (np.repeat(starts[plain], sizes) + inside * np.repeat(many[plain], sizes) for starts, many in ((starts_a, many_a), (starts_b, many_b)))
-        mixed_a, mixed_b = (np.flatnonzero(np.repeat(~plain, stops - starts)) for stops, starts in ((self.stops_a, starts_a), (self.stops_b, starts_b)))
-        ends_a, ends_b = self.ends_a[mixed_a], self.ends_b[mixed_b]
-        ends = np.union1d(ends_a, ends_b)
-        return (self.a[np.concatenate([a, mixed_a[np.searchsorted(ends_a, ends)]])],
-                self.b[np.concatenate([b, mixed_b[np.searchsorted(ends_b, ends)]])])
+        at_a = np.arange(len(a)) + np.repeat(stops_b - counts_b, counts_a)
+        at_b = np.arange(len(b)) + np.repeat(stops_a, counts_b)
+        marked_a, marked_b = a.copy(), b.copy()
+        marked_a[stops_a - 1] += self._most
+        marked_b[stops_b - 1] += self._most
+        marked_b[parts_b - 1] += self._most
+        out[at_a], out[at_b] = self._text_a[marked_a], self._text_b[marked_b]
+        return out.tobytes().replace(b"\0", b"").split(b"\n")[:-1]
 
 
 def read_aligner(folder: str | None = None, bytes_file: str = "byte_bpe_50k.json", pieces_file: str = "piece_bpe_32k.model") -> Aligner:
@@ -120,7 +147,7 @@ def read_aligner(folder: str | None = None, bytes_file: str = "byte_bpe_50k.json
 def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
     """One row per document (doc_id, text): doc_id, n_a, n_b, n_groups, groups, pairs, times.
 
-    ``groups`` is the alignment as text (see ``Aligner.written``). ``pairs`` holds every linked pair of
+    ``groups`` holds the ids of both tokenizers by number, ``a1,a2|b1;a3|b2,b3``. ``pairs`` holds every linked pair of
     ids once, as the first tokenizer's id times 2^32 plus the other's, and ``times`` how often it is
     linked. Null and empty texts, and texts whose bytes a tokenizer changes, have no tokens. Repeated
     rows stay.
@@ -131,9 +158,9 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
         found = shared.value.align(text)
         if found is None:
             return 0, 0, 0, "", [], []
-        a, b = found.links()
-        pairs, times = np.unique((a.astype(np.int64) << 32) + b, return_counts=True)
-        return len(found.a), len(found.b), len(found.stops_a), shared.value.written(found), pairs, times
+        n_a, n_b, groups, linked = found
+        pairs, times = np.unique(linked, return_counts=True)
+        return n_a, n_b, groups.count(";") + 1, groups, pairs, times
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

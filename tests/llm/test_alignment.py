@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carewatch.llm import alignment
 from carewatch.llm.alignment import align_tokens, read_aligner, score_links, stored
 from carewatch.llm.packing import byte_symbols
 
@@ -75,3 +76,25 @@ def test_empty_table_and_rows_without_ids(spark):
     assert score_links(stored(align_tokens(table.limit(0), read_aligner()))).collect() == []
     rows = score_links(stored(align_tokens(table, read_aligner())), near=0).select(F.struct("n_links", "count_sum").alias("r")).collect()
     assert len(rows) == 3 and len({r.r for r in rows}) == 1 and rows[0].r.count_sum == 3 * rows[0].r.n_links
+
+
+def test_parts_of_texts_align_like_whole_texts(monkeypatch):
+    texts = [t for t in TEXTS if t] + ["a  b", "a \n b", "end \n", "x;\r y", "it 's", "a\x1c b", "a\u00a0 b", "  two", "two  ", "naïve naïve café"]
+    whole = read_aligner()
+    whole.align("a")
+    whole._cuts = False
+    for known in (3, 40_000):  # words forgotten soon, and remembered
+        monkeypatch.setattr(alignment, "KNOWN", known)
+        parts = read_aligner()
+        for text in texts * 2:
+            a, b = parts.align(text), whole.align(text)
+            assert (a is None) == (b is None) and (a is None or a[:3] == b[:3] and a[3].tolist() == b[3].tolist())
+
+
+def test_words_seen_before_are_not_tokenized_again(monkeypatch):
+    aligner, cut = read_aligner(), []
+    aligner.align("The quick brown fox")
+    align_parts = aligner._align_parts
+    monkeypatch.setattr(aligner, "_align_parts", lambda parts: cut.append(parts) or align_parts(parts))
+    aligner.align("The brown fox is quick")
+    assert cut == [["is"]]
