@@ -55,6 +55,13 @@ class Windows:
         self.at = np.arange(self.ends[-1]) + np.repeat((order - 1) * np.arange(1, len(texts) + 1), lengths)
 
     def _ending(self, at: np.ndarray, k: int) -> np.ndarray:
+        if 2 * len(at) > len(self.codes):  # hashing at every position in turn is faster than picking most of them
+            starts = len(self.codes) - k + 1
+            out = np.zeros(starts, np.uint64)
+            for i in range(k):
+                out *= _BASE
+                out += self.codes[i:starts + i]
+            return out[at - (k - 1)]
         out = np.zeros(len(at), np.uint64)
         for back in range(k - 1, -1, -1):
             out *= _BASE

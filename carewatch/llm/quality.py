@@ -1,8 +1,9 @@
 """Text quality by perplexity under a modified Kneser-Ney model of trusted text.
 
-The model holds character n-grams of texts labelled as good. Their counts are summed and joined with
+The model holds character n-grams of all texts labelled as good. Their counts are summed and joined with
 context totals and shorter n-grams in Spark, split by n-gram. A document is kept if its perplexity is
-at most its language's limit, which is set from quantiles of trusted texts that the model did not see.
+at most its language's limit. Limits are set from quantiles over all trusted texts, each measured by a
+model of other texts, since a model finds the texts it holds too likely.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ HIGH, SPREAD = 0.99, 1.0  # the limit lies above the HIGH quantile by SPREAD tim
 class PerplexityModel:
     """Log-probabilities per n-gram and backoff weights per context.
 
-    ``rest`` holds the rows (hash, value) that ``table`` has no room for; it stays with the driver.
+    ``rest`` holds the rows (hash, value) that ``table`` has no room for, ``grams`` the counts (gram, n) that
+    the model was made of; both stay with the driver.
     """
 
-    def __init__(self, table: GramTable, rest: DataFrame | None, order: int, unseen: float):
-        self.table, self.rest, self.order, self.unseen = table, rest, order, unseen
+    def __init__(self, table: GramTable, rest: DataFrame | None, order: int, unseen: float, grams: DataFrame | None = None):
+        self.table, self.rest, self.order, self.unseen, self.grams = table, rest, order, unseen, grams
 
     def __reduce__(self):
         return PerplexityModel, (self.table, None, self.order, self.unseen)
@@ -88,15 +90,24 @@ class PerplexityModel:
 
 def fit(trusted: DataFrame, order: int = ORDER) -> PerplexityModel:
     """Model of the column ``text`` of all rows of ``trusted``."""
-    grams = checkpointed(count_ngrams(trusted.select(F.lit(0).alias("cls"), "text"), order, lower=False))
+    return smoothed(checkpointed(count_ngrams(trusted.select(F.lit(0).alias("cls"), "text"), order, lower=False).select("gram", "n")), order)
+
+
+def together(first: PerplexityModel, second: PerplexityModel) -> PerplexityModel:
+    """Model of the texts of two models."""
+    return smoothed(checkpointed(first.grams.unionByName(second.grams).groupBy("gram").agg(F.sum("n").alias("n"))), first.order)
+
+
+def smoothed(grams: DataFrame, order: int) -> PerplexityModel:
+    """Model of n-gram counts (gram, n) of the highest order."""
     terms = checkpointed(with_discounts(all_orders(grams, order)))
     levels = interpolated(terms, order)
     contexts = terms.where("k > 1").groupBy("ctx").agg(F.log(F.max("rest")).alias("value"), F.sum("a").alias("weight"))
     first = terms.where("k = 1").agg(F.max("rest").alias("rest"), F.count(F.lit(1)).alias("kinds")).first()
     unseen = float(np.log((first["rest"] or 1.0) / ((first["kinds"] or 0) + 1)))
-    grams = keyed(levels.select("gram", F.log("p").alias("value"), F.col("a").alias("weight")), context=False)
-    rows = checkpointed(grams.unionByName(keyed(contexts.withColumnRenamed("ctx", "gram"), context=True)))
-    return PerplexityModel(*split_table(rows, SLOTS), order, unseen)
+    probable = keyed(levels.select("gram", F.log("p").alias("value"), F.col("a").alias("weight")), context=False)
+    rows = checkpointed(probable.unionByName(keyed(contexts.withColumnRenamed("ctx", "gram"), context=True)))
+    return PerplexityModel(*split_table(rows, SLOTS), order, unseen, grams)
 
 
 def with_perplexity(docs: DataFrame, model: PerplexityModel) -> DataFrame:
@@ -151,18 +162,20 @@ def language_limits(measured: DataFrame) -> DataFrame:
 def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add log_perplexity, limit and kept to every row of ``docs`` (doc_id, text, lang, ...).
 
-    ``labels`` (doc_id, quality) marks trusted texts with 1. Four fifths of the documents, by a hash of
-    doc_id, train the model with all their trusted texts. All trusted texts of the other fifth set the
-    limits. A language with fewer than 20 such texts, or less than one in ``LANGUAGES`` of them, uses the
-    limit of all languages together. Empty and null texts are not kept. Without trusted texts every other
+    ``labels`` (doc_id, quality) marks trusted texts with 1. All of them make the model that rates the
+    documents, and all of them set the limits: each half, by a hash of doc_id, is measured by a model of
+    the other half. A language with fewer than 20 trusted texts, or less than one in ``LANGUAGES`` of them,
+    uses the limit of all languages together. Empty and null texts are not kept. Without trusted texts every other
     document is kept, since there is nothing to compare with.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     texts = docs.select("doc_id", "text", "lang").where("length(text) > 0")
-    spare = F.expr("pmod(xxhash64(doc_id, 'limit'), 5)") == 0
-    model = fit(with_labels(texts.where(~spare), good))
-    # Measured before they meet their labels, so only numbers move.
-    measured = with_perplexity(texts.where(spare), model).select("doc_id", "lang", "log_perplexity").join(good, "doc_id")
+    trusted = with_labels(texts, good)
+    halves = [trusted.where(F.expr("pmod(xxhash64(doc_id, 'limit'), 2)") == i) for i in (0, 1)]
+    first, second = (fit(half) for half in halves)
+    measured = with_perplexity(halves[0], second).unionByName(with_perplexity(halves[1], first))
+    measured = measured.where("log_perplexity > 0")  # it is 0 if the other half has no texts to compare with
+    model = together(first, second)
     limits = checkpointed(language_limits(measured))
     overall = limits.where("lang is null").select(F.col("limit").alias("__any"), F.col("texts").alias("__texts"))
     own = (limits.where("lang is not null and texts >= 20").crossJoin(F.broadcast(overall))

@@ -14,4 +14,4 @@ def test_quality_stage_learns_from_all_trusted_texts(spark, tmp_path, monkeypatc
     seen, fit = [], quality.fit
     monkeypatch.setattr(quality, "fit", lambda trusted: seen.append(trusted.count()) or fit(trusted.limit(10)))
     assert corpus_pipeline.good_quality(spark, docs, str(tmp_path)).columns == docs.columns
-    assert seen == [docs.where("pmod(xxhash64(doc_id, 'limit'), 5) <> 0").count()]
+    assert seen == [docs.where(f"pmod(xxhash64(doc_id, 'limit'), 2) = {i}").count() for i in (0, 1)] and sum(seen) == docs.count()

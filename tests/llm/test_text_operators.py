@@ -214,12 +214,24 @@ def test_models_learn_from_all_labelled_texts(spark, monkeypatch):
     seen, fit = [], quality.fit
     monkeypatch.setattr(quality, "fit", lambda trusted: seen.append(trusted.count()) or fit(trusted.limit(10)))
     quality.rate_quality(docs, labels)
-    assert seen == [docs.where("pmod(xxhash64(doc_id, 'limit'), 5) <> 0").count()]
+    assert seen == [docs.where(f"pmod(xxhash64(doc_id, 'limit'), 2) = {i}").count() for i in (0, 1)] and sum(seen) == docs.count()
     assert toxicity.labelled_texts(docs, labels).count() == docs.count()
     monkeypatch.setattr(ngrams, "BROADCAST_LABELS", 10)
     assert toxicity.labelled_texts(docs, labels).count() == docs.count()
 
 
+def test_quality_limits_and_model_use_every_trusted_text(spark, monkeypatch):
+    rows, limits, measured = _labelled(spark, 60), quality.language_limits, []
+    monkeypatch.setattr(quality, "language_limits", lambda m: measured.append(m) or limits(m))
+    rated = quality.rate_quality(rows, rows.select("doc_id", "quality")).orderBy("doc_id").collect()
+    good = rows.where("quality = 1")
+    assert sorted(r.doc_id for r in measured[0].collect()) == sorted(r.doc_id for r in good.collect())
+    whole = quality.with_perplexity(rows, quality.fit(good)).orderBy("doc_id").collect()
+    assert [r.log_perplexity for r in rated] == pytest.approx([r.log_perplexity for r in whole], abs=1e-6)
+    alone = quality.rate_quality(rows, rows.where("doc_id = 1").select("doc_id", "quality"))
+    assert alone.where("kept").count() == rows.count()  # one trusted text sets no limit
+
+
 def test_perplexity_uses_every_ngram(spark, monkeypatch):
     rows = _labelled(spark, 60)
 
