@@ -26,7 +26,7 @@ from carewatch.session import scratch_path
 
 NEAR = 1 << 20  # linked id pairs whose counts are broadcast (16 bytes each); the others are joined
 CUT = re.compile(r" (?<=\S )(?! *\Z)")  # a space after a word, unless only spaces follow
-KNOWN, LONG = 40_000, 40  # parts of texts remembered twice over (about 300 bytes each), and their most characters
+KNOWN, LONG = 20_000, 40  # parts of texts remembered twice over (about 300 bytes each), and their most characters
 
 
 def _steps(totals: np.ndarray) -> np.ndarray:
