@@ -128,17 +128,22 @@ class OpenSequences:
 
 
 def place_pieces(pieces: DataFrame, size: int = SEQUENCE, open_sequences: int = OPEN) -> DataFrame:
-    """Add sequence_id and offset to pieces (doc_id, piece, length, ...); each task fills its own sequences."""
+    """Add sequence_id and offset to pieces (doc_id, piece, length, ...); each task fills its own sequences.
 
-    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Only lengths go to Python. Token ids stay in Spark, since a batch of long pieces takes much memory.
+    """
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def placed(lengths: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bins, first = OpenSequences(size, open_sequences), TaskContext.get().partitionId() << 32
-        for frame in frames:
-            placed = [bins.place(n) for n in frame["length"].tolist()]
-            yield frame.assign(sequence_id=[first + s for s, _ in placed], offset=[o for _, o in placed])
+        for series in lengths:
+            places = [bins.place(n) for n in series.tolist()]
+            yield pd.DataFrame({"sequence_id": [first + s for s, _ in places], "offset": [o for _, o in places]})
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    # A place depends on the pieces before it: as a deterministic function, Spark could drop the order or call it twice.
+    place = placed.asNondeterministic()("length")
     return (pieces.repartition("doc_id", "piece", "ids_crc32").sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-            .mapInPandas(packed, f"{fields}, sequence_id long, offset long"))
+            .withColumn("__place", place).select(*pieces.columns, "__place.sequence_id", "__place.offset"))
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, size: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:

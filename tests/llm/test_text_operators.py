@@ -109,6 +109,17 @@ def test_packing_is_a_round_trip(docs, empty):
     assert packing.read_encoder(path).encode("a<|endoftext|>b") == plain.encode("a<|endoftext|>b").ids
 
 
+def test_placing_sends_no_token_ids_to_python(spark):
+    pieces = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 7 + 1).alias("length"),
+                                    F.col("id").alias("ids_crc32"), F.array(F.col("id").cast("int")).alias("ids"))
+    placed = packing.place_pieces(pieces, 8)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan and "placed(length#" in plan
+    rows = placed.collect()
+    assert all(r.ids == [r.doc_id] for r in rows) and len(rows) == 40
+    assert sum(r.length for r in rows) <= 8 * len({r.sequence_id for r in rows})
+
+
 def test_the_fullest_sequence_closes():
     bins = packing.OpenSequences(10, 2)
     # With two open, the third closes the one with 3 places left, so a piece of 3 goes to the other.
