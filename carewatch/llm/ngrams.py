@@ -89,6 +89,14 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(labels) if few else labels, "doc_id")
 
 
+def block_ngrams(texts: list[str], order: int) -> pd.DataFrame:
+    """Counts (gram, n) of the character n-grams of some texts."""
+    w = Windows(texts, order)
+    _, first, n = np.unique(w.hashed(order), return_index=True, return_counts=True)
+    grams = [w.joined[i - order + 1:i + 1] for i in w.at[first].tolist()]
+    return pd.DataFrame({"gram": pd.Series(grams, dtype=object), "n": n})
+
+
 def count_ngrams(docs: DataFrame, order: int, lower: bool) -> DataFrame:
     """Counts of the character n-grams of ``docs`` (columns text, cls) as (cls, gram, n)."""
 
@@ -96,11 +104,8 @@ def count_ngrams(docs: DataFrame, order: int, lower: bool) -> DataFrame:
         for frame in frames:
             for cls, group in frame.groupby("cls"):
                 texts = [t.lower() if lower else t for t in group["text"]]
-                for a, b in text_blocks(texts, 2 * BLOCK_CHARS):
-                    w = Windows(texts[a:b], order)
-                    _, first, n = np.unique(w.hashed(order), return_index=True, return_counts=True)
-                    grams = [w.joined[i - order + 1:i + 1] for i in w.at[first].tolist()]
-                    yield pd.DataFrame({"cls": cls, "gram": pd.Series(grams, dtype=object), "n": n})
+                for a, b in text_blocks(texts):
+                    yield block_ngrams(texts[a:b], order).assign(cls=cls)
 
     rows = docs.select("cls", "text").dropna().mapInPandas(counted, "cls int, gram string, n long")
     return rows.groupBy("cls", "gram").agg(F.sum("n").alias("n"))

@@ -22,6 +22,7 @@ from carewatch.operators.components import checkpointed
 
 ORDER = 5
 SLOTS = 1 << 22           # n-grams and contexts that are broadcast, the most frequent ones; all others are joined
+SCORED_CHARS = 1 << 18    # characters scored at once, which bounds a task's memory
 SHORT = 30                # characters added to every length, so a text of few letters is not rejected by chance
 LANGUAGES = 10_000        # languages with a limit of their own at most; each holds that share of the trusted texts
 HIGH, SPREAD = 0.99, 1.0  # the limit lies above the HIGH quantile by SPREAD times its distance from the median
@@ -63,7 +64,7 @@ class PerplexityModel:
     def log_perplexity(self, texts: list[str]) -> np.ndarray:
         """Negative log-probability of each text, its end included, per character (``SHORT`` more counted)."""
         out = np.zeros(len(texts))
-        for a, b in text_blocks(texts):
+        for a, b in text_blocks(texts, SCORED_CHARS):
             w = Windows(texts[a:b], self.order)
             out[a:b] = -w.per_text(self._logs(w)[0]) * w.lengths / (w.lengths + SHORT)
         return out
@@ -174,7 +175,8 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     halves = [trusted.where(F.expr("pmod(xxhash64(doc_id, 'limit'), 2)") == i) for i in (0, 1)]
     first, second = (fit(half) for half in halves)
     measured = with_perplexity(halves[0], second).unionByName(with_perplexity(halves[1], first))
-    measured = measured.where("log_perplexity > 0")  # it is 0 if the other half has no texts to compare with
+    # It is 0 if the other half has no texts to compare with. The limits read it twice.
+    measured = checkpointed(measured.select("doc_id", "lang", "log_perplexity").where("log_perplexity > 0"))
     model = together(first, second)
     limits = checkpointed(language_limits(measured))
     overall = limits.where("lang is null").select(F.col("limit").alias("__any"), F.col("texts").alias("__texts"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -243,6 +244,19 @@ def test_quality_limits_and_model_use_every_trusted_text(spark, monkeypatch):
     assert alone.where("kept").count() == rows.count()  # one trusted text sets no limit
 
 
+def test_scoring_holds_few_characters_at_once():
+    texts = [f"text {i} of many " * 60 for i in range(2_000)]
+    table = quality.GramTable(np.arange(1, 9), np.zeros(8, np.float32))
+    model = quality.PerplexityModel(table, None, 5, -1.0)
+    model.log_perplexity(["first"])
+    tracemalloc.start()
+    try:
+        model.log_perplexity(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_perplexity_uses_every_ngram(spark, monkeypatch):
     rows = _labelled(spark, 60)
 
