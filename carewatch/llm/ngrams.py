@@ -12,9 +12,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.operators.components import checkpointed
 
 START, END = "\x02", "\x03"
 BLOCK_CHARS = 1 << 20
@@ -118,47 +119,51 @@ def all_orders(grams: DataFrame, order: int) -> DataFrame:
     it (continuation count), which is what Kneser-Ney smoothing backs off to.
     """
     top = grams.select(F.lit(order).alias("k"), "gram", F.col("n").alias("a"))
-    longer = [grams.select(F.lit(k).alias("k"), F.expr(f"right(gram, {k + 1})").alias("gram"))
-              for k in range(1, order)]
-    lower = (reduce(DataFrame.unionByName, longer).distinct()
-             .groupBy("k", F.expr("right(gram, k)").alias("gram")).agg(F.count(F.lit(1)).alias("a")))
-    return top.unionByName(lower)
+    if order == 1:
+        return top
+    longer = grams.select(F.lit(order - 1).alias("k"), "gram")  # these are different already
+    if order > 2:
+        shorter = grams.select(F.explode(F.sequence(F.lit(1), F.lit(order - 2))).alias("k"), "gram")
+        longer = longer.unionByName(shorter.select("k", F.expr("right(gram, k + 1)").alias("gram")).distinct())
+    return top.unionByName(longer.groupBy("k", F.expr("right(gram, k)").alias("gram")).agg(F.count(F.lit(1)).alias("a")))
 
 
-def with_discounts(counts: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+def with_discounts(counts: DataFrame, order: int) -> DataFrame:
     """Add modified Kneser-Ney terms to (k, gram, a): own = discounted share, rest = context's backoff mass.
 
-    The three discounts of each order (for counts 1, 2 and more) come from the counts of counts. There is
-    one row of them per order (and group), so they are broadcast and no n-gram moves to meet them.
+    ``total`` sums a context's counts, and ``leads`` marks one n-gram of each context. The three discounts
+    of each order (for counts 1, 2 and more) come from the counts of counts, one row per order. N-grams move
+    once, to meet the others of their context.
     """
-    seen = [F.sum((F.col("a") == i).cast("long")).cast("double").alias(f"c{i}") for i in (1, 2, 3, 4)]
-    y = F.coalesce(F.try_divide(F.col("c1"), F.col("c1") + 2 * F.col("c2")), F.lit(0.5))
-
-    def discount(i: int):
-        raw = F.lit(float(i)) - (i + 1) * y * F.try_divide(F.col(f"c{i + 1}"), F.col(f"c{i}"))
-        return F.greatest(F.lit(0.1), F.least(F.coalesce(raw, F.lit(0.5)), F.lit(i - 0.1))).alias(f"d{i}")
-
-    per_order = counts.groupBy(*groups, "k").agg(*seen).select(*groups, "k", *[discount(i) for i in (1, 2, 3)])
-    context = F.expr("left(gram, k - 1)").alias("ctx")
-    taken = F.expr("case when a = 1 then d1 when a = 2 then d2 else d3 end")
-    rows = counts.join(F.broadcast(per_order), [*groups, "k"]).select(*groups, "k", "gram", "a", context, taken.alias("cut"))
-    totals = rows.groupBy(*groups, "k", "ctx").agg(F.sum("a").alias("total"), F.sum("cut").alias("cut_all"))
-    return (rows.join(totals, [*groups, "k", "ctx"])
-            .select(*groups, "k", "gram", "ctx", "a", "total", ((F.col("a") - F.col("cut")) / F.col("total")).alias("own"),
-                    (F.col("cut_all") / F.col("total")).alias("rest")))
+    context = Window.partitionBy("k", "ctx")
+    kinds = {1: F.col("a") == 1, 2: F.col("a") == 2, 3: F.col("a") > 2}
+    met = checkpointed(counts.withColumn("ctx", F.expr("left(gram, k - 1)")).select(
+        "k", "gram", "ctx", "a", F.sum("a").over(context).alias("total"), (F.min("gram").over(context) == F.col("gram")).alias("leads"),
+        *[F.sum(kind.cast("int")).over(context).cast("int").alias(f"n{i}") for i, kind in kinds.items()]))
+    seen = met.groupBy("k").agg(*[F.count_if(F.col("a") == i).alias(f"c{i}") for i in (1, 2, 3, 4)]).collect()
+    cuts = {row["k"]: discounts([row[f"c{i}"] for i in (1, 2, 3, 4)]) for row in seen}
+    cut = F.lit([cuts.get(k, discounts([0] * 4)) for k in range(1, order + 1)])[F.col("k") - 1]
+    rest = sum((cut[i - 1] * F.col(f"n{i}") for i in (2, 3)), cut[0] * F.col("n1")) / F.col("total")
+    own = (F.col("a") - cut[F.least("a", F.lit(3)).cast("int") - 1]) / F.col("total")
+    return met.select("k", "gram", "ctx", "a", "total", "leads", own.alias("own"), rest.alias("rest"))
+
+
+def discounts(seen: list[int]) -> list[float]:
+    """What is taken from counts of 1, 2 and more, given how many n-grams have the counts 1 to 4."""
+    y = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] + seen[1] else 0.5
+    raw = [i - (i + 1) * y * seen[i] / seen[i - 1] if seen[i - 1] else 0.5 for i in (1, 2, 3)]
+    return [max(0.1, min(x, i - 0.1)) for i, x in enumerate(raw, 1)]
 
 
 def interpolated(terms: DataFrame, order: int) -> DataFrame:
-    """Probabilities (k, gram, ctx, a, rest, p) from ``with_discounts``, interpolated from order 1 upwards."""
+    """Probabilities (gram, a, p) from ``with_discounts``, interpolated from order 1 upwards."""
     alphabet = terms.where("k = 1").agg((F.count(F.lit(1)) + 1).alias("size"))
-    cols = ["k", "gram", "ctx", "a", "rest"]
-    level = terms.where("k = 1").crossJoin(alphabet).select(*cols, (F.col("own") + F.col("rest") / F.col("size")).alias("p"))
-    levels = [level]
+    levels = [checkpointed(terms.where("k = 1").crossJoin(F.broadcast(alphabet))
+                           .select("gram", "a", (F.col("own") + F.col("rest") / F.col("size")).alias("p")))]
     for k in range(2, order + 1):
         shorter = levels[-1].select(F.col("gram").alias("tail"), F.col("p").alias("p_tail"))
-        level = (terms.where(F.col("k") == k).withColumn("tail", F.expr(f"right(gram, {k - 1})")).join(shorter, "tail")
-                 .select(*cols, (F.col("own") + F.col("rest") * F.col("p_tail")).alias("p")))
-        levels.append(level.checkpoint())
+        level = terms.where(F.col("k") == k).withColumn("tail", F.expr(f"right(gram, {k - 1})")).join(shorter, "tail")
+        levels.append(checkpointed(level.select("gram", "a", (F.col("own") + F.col("rest") * F.col("p_tail")).alias("p"))))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -179,13 +184,13 @@ def string_hashes(grams: list[str], k: int) -> np.ndarray:
     return hashes
 
 
-def keyed(rows: DataFrame, context: bool) -> DataFrame:
-    """Rows (gram, value, weight) as (hash, value, weight)."""
+def keyed(rows: DataFrame) -> DataFrame:
+    """Rows (gram, context, value, weight) as (hash, value, weight); context tells contexts from n-grams."""
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for k, group in frame.groupby(frame["gram"].str.len()):
-                yield pd.DataFrame({"hash": table_keys(string_hashes(list(group["gram"]), int(k)), int(k), context),
+            for (k, context), group in frame.groupby([frame["gram"].str.len(), "context"]):
+                yield pd.DataFrame({"hash": table_keys(string_hashes(list(group["gram"]), int(k)), int(k), bool(context)),
                                     "value": group["value"].to_numpy(), "weight": group["weight"].to_numpy()})
 
-    return rows.select("gram", "value", "weight").mapInPandas(hashed, "hash long, value double, weight long")
+    return rows.select("gram", "context", "value", "weight").mapInPandas(hashed, "hash long, value double, weight long")

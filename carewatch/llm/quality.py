@@ -101,13 +101,14 @@ def together(first: PerplexityModel, second: PerplexityModel) -> PerplexityModel
 
 def smoothed(grams: DataFrame, order: int) -> PerplexityModel:
     """Model of n-gram counts (gram, n) of the highest order."""
-    terms = checkpointed(with_discounts(all_orders(grams, order)))
-    levels = interpolated(terms, order)
-    contexts = terms.where("k > 1").groupBy("ctx").agg(F.log(F.max("rest")).alias("value"), F.sum("a").alias("weight"))
+    terms = with_discounts(all_orders(grams, order), order)
     first = terms.where("k = 1").agg(F.max("rest").alias("rest"), F.count(F.lit(1)).alias("kinds")).first()
     unseen = float(np.log((first["rest"] or 1.0) / ((first["kinds"] or 0) + 1)))
-    probable = keyed(levels.select("gram", F.log("p").alias("value"), F.col("a").alias("weight")), context=False)
-    rows = checkpointed(probable.unionByName(keyed(contexts.withColumnRenamed("ctx", "gram"), context=True)))
+    probable = interpolated(terms, order).select("gram", F.lit(False).alias("context"), F.log("p").alias("value"), F.col("a").alias("weight"))
+    contexts = terms.where("k > 1 and leads").select(F.col("ctx").alias("gram"), F.lit(True).alias("context"), F.log("rest").alias("value"),
+                                                     F.col("total").alias("weight"))
+    # Every order brings as many partitions as all terms have; together they need no more.
+    rows = checkpointed(keyed(probable.unionByName(contexts).coalesce(max(1, terms.rdd.getNumPartitions()))))
     return PerplexityModel(*split_table(rows, SLOTS), order, unseen, grams)
 
 

@@ -244,6 +244,29 @@ def test_quality_limits_and_model_use_every_trusted_text(spark, monkeypatch):
     assert alone.where("kept").count() == rows.count()  # one trusted text sets no limit
 
 
+def test_quality_model_takes_few_tasks(spark):
+    good, context = _labelled(spark, 60), spark.sparkContext
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        context.setJobGroup("quality model", "fit")
+        quality.fit(good)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("quality model") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert tasks < 45 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_continuation_counts_of_every_order(spark):
+    grams = {"abcde": 3, "xbcde": 1, "xbcdf": 2, "bbbbb": 5}
+    found = ngrams.all_orders(spark.createDataFrame(list(grams.items()), "gram string, n long"), 5).collect()
+    longer = {k: {g[-k - 1:] for g in grams} for k in range(1, 5)}
+    want = {(k, g[1:]): sum(x[1:] == g[1:] for x in longer[k]) for k in longer for g in longer[k]}
+    assert {(r["k"], r["gram"]): r["a"] for r in found} == want | {(5, g): n for g, n in grams.items()} and len(found) == len(want) + 4
+
+
 def test_scoring_holds_few_characters_at_once():
     texts = [f"text {i} of many " * 60 for i in range(2_000)]
     table = quality.GramTable(np.arange(1, 9), np.zeros(8, np.float32))
