@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import tracemalloc
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewatch.llm import embeddings, fingerprints, language_id, main_text, mixing, ngrams, packing, pii, quality, simhash, toxicity
-from carewatch.operators.components import connected_components
+from carewatch.operators.components import checkpointed, connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 # Invented texts: nulls, an empty text, one without words, repeats, equal ids and a long one.
@@ -39,6 +40,17 @@ def test_components_follow_long_chains(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100}
 
 
+def test_checkpoint_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {x for x in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in x}
+    before = shuffled()
+    counts = checkpointed(spark.range(1000).groupBy((F.col("id") % 10).alias("digit")).count())
+    end = time.time() + 20
+    while (left := shuffled() - before) and time.time() < end:
+        time.sleep(0.2)
+    assert not left and {r["count"] for r in counts.collect()} == {100}
+
+
 def test_fingerprint_search_finds_every_link(spark):
     rng = np.random.default_rng(5)
     prints = {int(x) for x in rng.integers(0, 1 << 62, 150)} | {0}
