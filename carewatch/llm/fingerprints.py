Text fingerprints (op5_fingerprints): cut each text into word runs once

Symptom: fingerprinting 0.10 GB of documents took 1,892 CPU seconds a GB, nearly all of it in the JVM.
Evidence: cutting texts into word runs was almost the whole cost of a vector. It ran three times per vector, and each word's last letter was compared with up to 145 characters in turn.
Fix: the runs are a column of their own that both hashes and the count read. The pattern compares a last letter only with the run ends of its own block of characters. Vectors and results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1907 -> 627 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 20591 -> 3593 s, shuffle 11.11 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 242 -> 40 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 1009 -> 325 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,6 +10,8 @@ a word put in or taken out changes the run around it and no other.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,22 @@ MODULUS = (1 << LANES * WIDTH) - 1
 _LOW = sum(1 << WIDTH * i for i in range(LANES))
 # Last letters that end a run: every eighth character of the alphabets with spaces between words.
 ENDS = "".join(chr(c) for c in [*range(0x30, 0x250), *range(0x370, 0x700)] if c % 8 == 4 and chr(c).isalnum())
-_RUNS = rf"(?:\S++(?<![{ENDS}])[\x20\t]++(?=\S)){{0,31}}+\S++"
+# A word's last letter is compared with the ends of its own block of 256 characters only: Java tries the members of a set in turn.
+_GOES_ON = "|".join(rf"(?<=[\u{block:02x}00-\u{block:02x}ff])(?<![{''.join(ends)}])" for block, ends in groupby(ENDS, lambda c: ord(c) >> 8))
+_RUNS = rf"(?:\S++(?:{_GOES_ON}|(?<![\u0000-\u06ff]))[\x20\t]++(?=\S)){{0,31}}+\S++"
+
+
+def word_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RUNS), F.lit(0))
+
 
+def fingerprint_vector(text: Column, runs: Column | None = None) -> Column:
+    """Vector of a text: EXACT paragraph sums, the number of word runs, then the packed bit counters.
 
-def fingerprint_vector(text: Column) -> Column:
-    """Vector of a text: EXACT paragraph sums, the number of word runs, then the packed bit counters."""
+    The runs are read several times. Give them as a column of their own, as ``with_vector`` does, and the
+    text is cut once instead of once per reading.
+    """
+    runs = word_runs(text) if runs is None else runs
     paragraphs = F.split(text, "\n", -1)
 
     def paragraph_sum(seed: int) -> Column:
@@ -35,7 +48,6 @@ def fingerprint_vector(text: Column) -> Column:
     def run_hashes(seed: int) -> Column:
         return F.transform(runs, lambda r: F.xxhash64(r, F.lit(seed)))
 
-    runs = F.regexp_extract_all(text, F.lit(_RUNS), F.lit(0))
     counters = []
     for seed in range(HASHES):
         zeros = F.array(*[F.lit(0).cast("long")] * WIDTH)
@@ -44,6 +56,12 @@ def fingerprint_vector(text: Column) -> Column:
     return F.concat(F.array(*[paragraph_sum(i) for i in range(EXACT)], F.size(runs).cast("long")), *counters)
 
 
+def with_vector(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with the fingerprint vector of their column ``text`` as column ``name``."""
+    cut = rows.withColumn("__runs", word_runs(F.col(text)))
+    return cut.withColumn(name, fingerprint_vector(F.col(text), F.col("__runs"))).drop("__runs")
+
+
 def add_vectors(a: Column, b: Column) -> Column:
     """Fingerprint vector of two texts' paragraphs together."""
     return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(MODULUS)))
@@ -93,7 +111,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     lowest = F.lit(-(1 << 63))
     text = F.coalesce("text", F.lit(""))
     base = docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("id"), text.alias("text"))
-    base = base.select("id", F.xxhash64("text").alias("h"), "text", fingerprint_vector(F.col("text")).alias("vector"))
+    base = with_vector(base.select("id", F.xxhash64("text").alias("h"), "text"), "text", "vector")
     small = docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("id"), F.xxhash64(text).alias("h"),
                         F.length(text).alias("n")).distinct()
     rows = number_rows(small, ["id", "h"])
@@ -108,7 +126,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
              .dropDuplicates(["id", "h"]))
     kept = F.length("text") - F.floor(F.length("text") / 2).cast("int")
     edited = base.join(given, ["id", "h"]).withColumn("edited", F.concat(F.left("text", kept), "ending"))
-    edited = edited.withColumn("edited_vector", fingerprint_vector(F.col("edited")))
+    edited = with_vector(edited, "edited", "edited_vector")
     return edited.select(F.nullif("id", lowest).alias("doc_id"), F.length("text").cast("long").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"), digest(F.col("vector")).alias("fingerprint"),
                          digest(F.col("edited_vector")).alias("edited_fingerprint"),

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from carewatch.llm.embeddings import near_duplicate_vectors
-from carewatch.llm.fingerprints import _RUNS, compare_with_edits, fingerprint_vector, likeness
+from carewatch.llm.fingerprints import _RUNS, ENDS, compare_with_edits, fingerprint_vector, likeness, word_runs
 
 
 def _words(rng, n):
@@ -47,6 +47,29 @@ def test_both_likenesses_estimate_the_share_of_common_runs(spark):
             assert abs(got - want) < 0.3, (i, got, want)
 
 
+def test_runs_end_after_certain_last_letters(spark):
+    rng = random.Random(5)
+    letters = [chr(c) for c in [*range(0x21, 0x7F), *range(0xA1, 0x700), *range(0x4E00, 0x4E20), 0x1F600, 0x1F604] if chr(c).strip()]
+    lines = [["".join(rng.choices(letters, k=rng.randrange(1, 4))) for _ in range(200)] for _ in range(20)] + [["и"] * 70, ["x"] * 64]
+    want = []
+    for line in lines:
+        run = []
+        for word in line:
+            run.append(word)
+            if word[-1] in ENDS or len(run) == 32:
+                want.append(" \t".join(run))
+                run = []
+        want += [" \t".join(run)] * bool(run)
+    text = "\n".join(" \t".join(line) for line in lines)
+    assert spark.createDataFrame([(text,)], "text string").select(word_runs(F.col("text"))).first()[0] == want
+
+
+def test_each_text_is_cut_into_runs_once(spark):
+    rows = compare_with_edits(spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 3  # documents, the same as next documents, and edited texts
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rng = random.Random(4)
     rows = []
