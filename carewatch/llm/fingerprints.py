Text fingerprints (op5_fingerprints): unpack the counters of each vector once

Symptom: after texts were cut only once, comparing fingerprints was a large part of what remained: JVM CPU of 737 seconds a GB on 0.10 GB.
Evidence: in a local run, comparing one pair of vectors for 10,000 texts took 1.2 s. Each comparison unpacked its two vectors' 120 counters three times each, so a document unpacked twelve times.
Fix: the counters of a text, its edited version and the next text are columns of their own, unpacked once each. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1907 -> 627 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 20591 -> 3593 s, shuffle 11.11 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 242 -> 40 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 1009 -> 325 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -72,25 +72,31 @@ def subtract_vectors(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(F.lit(MODULUS)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of common word runs, 0 to 1, estimated from two fingerprint vectors; equal ones give 1.
+def centred_counters(v: Column) -> Column:
+    """Bit counters of a fingerprint vector, one number each: twice the counter less the number of runs.
 
-    Twice a counter less the number of runs is a random projection of the text's runs (a small number, so
-    its remainder is enough), so the cosine between these estimates the cosine between the texts.
+    Each is a random projection of the text's runs (a small number, so its remainder is enough).
     """
     size, full = EXACT + 1, F.lit(1 << WIDTH)
 
-    def centred(v: Column) -> Column:
-        def lane(shift: int) -> Column:
-            return F.transform(F.slice(v, size + 1, HASHES * WIDTH),
-                               lambda x: F.pmod(2 * F.shiftright(x, shift) - v[size - 1] + full, 2 * full) - full + 0.0)
+    def lane(shift: int) -> Column:
+        return F.transform(F.slice(v, size + 1, HASHES * WIDTH),
+                           lambda x: F.pmod(2 * F.shiftright(x, shift) - v[size - 1] + full, 2 * full) - full + 0.0)
+
+    return F.concat(*[lane(k * WIDTH) for k in range(LANES)])
+
+
+def likeness(a: Column, b: Column, x: Column | None = None, y: Column | None = None) -> Column:
+    """Share of common word runs, 0 to 1, estimated from two fingerprint vectors; equal ones give 1.
 
-        return F.concat(*[lane(k * WIDTH) for k in range(LANES)])
+    The cosine between the vectors' centred counters estimates the cosine between the texts. The counters are
+    read several times; give them as the columns ``x`` and ``y``, and they are unpacked once.
+    """
+    x, y = centred_counters(a) if x is None else x, centred_counters(b) if y is None else y
 
-    def dot(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
+    def dot(p: Column, q: Column) -> Column:
+        return F.aggregate(F.zip_with(p, q, lambda i, j: i * j), F.lit(0.0), lambda s, i: s + i)
 
-    x, y = centred(a), centred(b)
     cosine = F.try_divide(dot(x, y), F.sqrt(dot(x, x) * dot(y, y)))
     return F.when(a == b, 1.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(cosine, F.lit(0.0)))))
 
@@ -127,8 +133,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     kept = F.length("text") - F.floor(F.length("text") / 2).cast("int")
     edited = base.join(given, ["id", "h"]).withColumn("edited", F.concat(F.left("text", kept), "ending"))
     edited = with_vector(edited, "edited", "edited_vector")
+    edited = edited.withColumns({f"{name}_counters": centred_counters(F.col(name))
+                                 for name in ("vector", "edited_vector", "next_vector")})
+
+    def near(name: str) -> Column:
+        return likeness(F.col("vector"), F.col(name), F.col("vector_counters"), F.col(f"{name}_counters"))
+
     return edited.select(F.nullif("id", lowest).alias("doc_id"), F.length("text").cast("long").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"), digest(F.col("vector")).alias("fingerprint"),
                          digest(F.col("edited_vector")).alias("edited_fingerprint"),
-                         likeness(F.col("vector"), F.col("edited_vector")).alias("near_edited"),
-                         likeness(F.col("vector"), F.col("next_vector")).alias("near_next"), "vector")
+                         near("edited_vector").alias("near_edited"),
+                         near("next_vector").alias("near_next"), "vector")

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from carewatch.llm.embeddings import near_duplicate_vectors
-from carewatch.llm.fingerprints import _RUNS, ENDS, compare_with_edits, fingerprint_vector, likeness, word_runs
+from carewatch.llm.fingerprints import _RUNS, ENDS, LANES, compare_with_edits, fingerprint_vector, likeness, word_runs
 
 
 def _words(rng, n):
@@ -70,6 +70,12 @@ def test_each_text_is_cut_into_runs_once(spark):
     assert plan.count("regexp_extract_all(") == 3  # documents, the same as next documents, and edited texts
 
 
+def test_counters_of_each_vector_are_unpacked_once(spark):
+    rows = compare_with_edits(spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("slice(") == 3 * LANES  # of a text, its edited version and the next text
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rng = random.Random(4)
     rows = []
