Near-duplicate embeddings (op9_embeddings): bound pairs within the matrix product

Symptom: comparing 51,282 vectors took 1,516 CPU seconds a GB, most of it in Python.
Evidence: the stage that compares tiles took 25 of the seconds spent in tasks. Adding the bound for the remaining dimensions to every pair, and copying the sums between steps, cost more than the products.
Fix: the length of the remaining dimensions is one more column of the leading ones, so one product gives the bound. Rows are compared 256 at a time instead of 1,024, which holds less memory. Every pair is still decided as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 272 -> 232 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7530 -> 3191 s, shuffle 16.00 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 281 -> 273 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,7 +22,7 @@ from carewatch.operators.ordering import number_rows
 
 TILE = 8192
 STEPS = (16, 32)   # dimensions after which hopeless pairs are dropped
-ROWS = 1024        # rows of a tile multiplied at a time, which bounds memory
+ROWS = 256         # rows of a tile multiplied at a time, which bounds memory
 SLACK = 1e-9
 
 
@@ -50,24 +50,24 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh((total + total.T) / 2)[1][:, ::-1].copy()
 
 
+def _bounded(turned: np.ndarray, stop: int) -> np.ndarray:
+    """The leading dimensions, and the length of all others as one more: products of these are never too low."""
+    return np.column_stack([turned[:, :stop], np.sqrt((turned[:, stop:] ** 2).sum(axis=1))])
+
+
 def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers (in a, in b) of all pairs of unit vectors with cosine >= ``least``, in portions."""
     turned_a, turned_b = a @ axes, b @ axes
-    stops = [s for s in STEPS if s < a.shape[1]] + [a.shape[1]]
+    bounds = [(_bounded(turned_a, stop), _bounded(turned_b, stop)) for stop in STEPS if stop < a.shape[1]]
     for first in range(0, len(a), ROWS):
         rows, columns = np.arange(first, min(first + ROWS, len(a))), np.arange(len(b))
-        done, total = 0, np.zeros((len(rows), len(columns)))
-        for stop in stops:
-            total += turned_a[rows, done:stop] @ turned_b[columns, done:stop].T
-            rest_a = np.sqrt((turned_a[rows, stop:] ** 2).sum(axis=1))
-            rest_b = np.sqrt((turned_b[columns, stop:] ** 2).sum(axis=1))
-            possible = total + np.outer(rest_a, rest_b) >= least - SLACK
-            keep_rows, keep_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns, total = rows[keep_rows], columns[keep_columns], total[np.ix_(keep_rows, keep_columns)]
-            done = stop
+        for bound_a, bound_b in bounds:
+            possible = bound_a[rows] @ bound_b[columns].T >= least - SLACK
+            rows, columns = rows[possible.any(axis=1)], columns[possible.any(axis=0)]
             if not len(rows):
                 break
         if len(rows):
+            total = turned_a[rows] @ turned_b[columns].T
             i, j = np.nonzero(total >= least - SLACK)
             edge = np.abs(total[i, j] - least) <= SLACK  # decided by the vectors as they came
             sure = np.ones(len(i), bool)

@@ -353,3 +353,18 @@ def test_embedding_links_match_plain_products(spark):
     assert all(found[i]["n_links"] == links[i].sum() - 1 for i in range(120))
     assert all(found[i]["component_id"] <= i and (found[i]["component_id"] == found[j]["component_id"]) for i in range(120) for j in np.flatnonzero(links[i]))
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(200, 205))
+
+
+def test_tiles_are_compared_in_little_memory():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 40)) * np.linspace(3, 0.2, 40)
+    x[1::3] = x[::3] + rng.normal(size=(2000, 40)) * 0.3
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = np.argwhere(x[:3000] @ x.T >= 0.9)
+    tracemalloc.start()
+    found = list(embeddings.linked_pairs(x[:3000], x, np.eye(40), 0.9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    got = np.concatenate([np.column_stack(pair) for pair in found])
+    assert len(want) > 3000 and sorted(map(tuple, got.tolist())) == sorted(map(tuple, want.tolist()))
+    assert peak < 40e6, peak
